@@ -51,3 +51,27 @@ def span_gap_totals(df: DataFrame, key: str, ts: str) -> DataFrame:
     return per_key.agg(F.coalesce(F.sum(F.col("span").cast("decimal(38,0)")),
                                   F.lit(0).cast("decimal(38,0)")).alias("gap_seconds"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("gaps"))
+
+
+def running_total(df: DataFrame, key: str, order: list[str], value: str, out: str,
+                  bucket_col: str, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``key`` up to and including
+    this one, in ``order``. ``key`` may be NULL (NULL is a group of its own).
+
+    As in ``previous_time``, the window runs per ``(key, time bucket)`` and each bucket adds the
+    totals of the key's earlier buckets, taken from a small per-bucket aggregate, so a dominant
+    key is spread over many tasks. ``bucket_col`` is a time column that ``order`` sorts by first.
+    """
+    bucketed = df.withColumn("_bucket", F.floor(F.col(bucket_col) / F.lit(bucket_seconds)))
+    w = (Window.partitionBy(key, "_bucket").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = bucketed.withColumn("_within", F.sum(value).over(w))
+    earlier = (bucketed.groupBy(key, "_bucket").agg(F.sum(value).alias("_bucket_total"))
+               .withColumn("_before", F.coalesce(F.sum("_bucket_total").over(
+                   Window.partitionBy(key).orderBy("_bucket")
+                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .select(F.col(key).alias("_k"), F.col("_bucket").alias("_b"), "_before"))
+    cond = [F.col(key).eqNullSafe(F.col("_k")), F.col("_bucket") == F.col("_b")]
+    return (within.join(earlier, cond, "left")
+            .withColumn(out, F.col("_within") + F.col("_before"))
+            .drop("_bucket", "_within", "_k", "_b", "_before"))

@@ -19,12 +19,13 @@ def pct_sql(num: str, den: str, scale: int = 2, factor: int = 100) -> str:
 
 
 def json_values_sql(table: str, column: str, keep: str = "") -> str:
-    """Rows ``(<keep columns>, val)``: one per value of the JSON text in ``column``.
+    """Rows ``(<keep columns>, val)``: one per value of the JSON text in ``column``; ``keep`` is a
+    comma-separated list of columns of ``table`` to carry along.
 
     Arrays give elements, objects values, scalars themselves; JSON null gives NULL; booleans read
     as 1 and 0; nested arrays and objects as JSON text. Invalid text gives nothing.
     """
-    keep_cols = f"{keep}, " if keep else ""
+    keep_cols = "".join(f"src.{c.strip()}, " for c in keep.split(",")) if keep else ""
     return f"""
       SELECT {keep_cols}CASE j.type
                WHEN 'VARCHAR' THEN j.value ->> '$'
