@@ -177,18 +177,16 @@ def merged_cores(history: DataFrame, store: Store, high_water: DataFrame | None
         F.col("_seq").alias("seq"), "id", "cores")
     fresh = flatten.explode_cores(fresh_src, keep=("seq",))
     base = high_water if high_water is not None else core_id_base(store.launch_cores)
-    span = fresh_src.agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"),
-                         F.coalesce(F.max(F.size("cores")), F.lit(1)).alias("_width"))
-    # Both frames hold exactly one row, so broadcasting them is safe at any scale.
-    params = F.broadcast(base).crossJoin(F.broadcast(span))
+    span = fresh_src.agg(F.struct(F.min("seq").alias("first"), F.max("seq").alias("last"),
+                                  F.coalesce(F.max(F.size("cores")), F.lit(1)).alias("width")))
+    # Both are one-row aggregates, evaluated once as scalar subqueries.
+    hw, s = base.select("high_water").scalar(), span.scalar()
     limit = F.lit(2 ** 62)
-    new_id = (F.col("high_water") + 1 + (F.col("seq") - F.col("_first")) * F.col("_width")
-              + F.col("core_pos"))
-    overflow = (F.col("_last") - F.col("_first")) >= (limit - F.col("high_water")) / F.col("_width")
-    fresh = (fresh.crossJoin(params)
-             .withColumn("id", F.when(overflow, F.raise_error(F.lit("core id range exhausted")))
-                         .otherwise(new_id).cast("long"))
-             .drop("seq", "high_water", "_first", "_last", "_width"))
+    new_id = hw + 1 + (F.col("seq") - s["first"]) * s["width"] + F.col("core_pos")
+    overflow = (s["last"] - s["first"]) >= (limit - hw) / s["width"]
+    fresh = (fresh.withColumn("id", F.when(overflow, F.raise_error(F.lit("core id range exhausted")))
+                              .otherwise(new_id).cast("long"))
+             .drop("seq"))
     return kept.select(*flatten.CORE_COLUMNS, "id").unionByName(fresh.select(*flatten.CORE_COLUMNS, "id")) \
         .select("id", *flatten.CORE_COLUMNS)
 

@@ -45,15 +45,12 @@ def shares_with_other(counts: DataFrame, token: str, n: int = 8, count: str = "p
     """
     head = top_k(counts, token, n, count).withColumn("is_other", F.lit(False))
     totals = counts.agg(F.count(F.lit(1)).alias("_tokens"), F.sum(count).alias("_total"))
-    head_total = head.agg(F.coalesce(F.sum(count), F.lit(0)).alias("_head_total"))
-    # One-row frames: their size is fixed, so broadcasting them is safe.
-    other = (F.broadcast(totals).crossJoin(F.broadcast(head_total))
-             .where(F.col("_tokens") > n)
+    head_total = head.agg(F.coalesce(F.sum(count), F.lit(0))).scalar()
+    other = (totals.where(F.col("_tokens") > n)
              .select(F.lit(n + 1).alias("rank"), F.lit(other_label).alias(token),
-                     (F.col("_total") - F.col("_head_total")).cast("long").alias(count),
+                     (F.col("_total") - head_total).cast("long").alias(count),
                      F.lit(True).alias("is_other")))
-    slices = head.unionByName(other)
-    return (slices.crossJoin(F.broadcast(totals.select("_total")))
-            .select(F.col("rank").cast("int"), token, count,
-                    ratio_half_up(count, "_total", 1, factor=100).alias("share_pct"), "is_other")
+    slices = head.unionByName(other).withColumn("_total", totals.select("_total").scalar())
+    return (slices.select(F.col("rank").cast("int"), token, count,
+                          ratio_half_up(count, "_total", 1, factor=100).alias("share_pct"), "is_other")
             .orderBy("rank"))

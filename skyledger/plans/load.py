@@ -30,10 +30,6 @@ from skyledger.sources.store import (StoreFiles, Version, commit, committed_vers
 
 TABLES = ("rockets", "launches", "launch_dates", "launch_cores", "payloads")
 
-SUMMARY_SCHEMA = ("batch bigint, status string, rockets_fetched bigint, launches_fetched bigint, "
-                  "payloads_fetched bigint, payloads_accepted bigint, payloads_rejected bigint")
-
-
 def _store_at(spark: SparkSession, tables_dir: str) -> Store:
     return Store(*[read_table(spark, tables_dir, t) for t in TABLES])
 
@@ -74,6 +70,12 @@ def run_load(spark: SparkSession, feeds_dir: str, initial_tables_dir: str, store
     ``initial_tables_dir`` holds the tables before the first batch; ``feeds_dir`` holds the three
     feed tables. Returns all committed versions.
     """
+    return run_load_feeds(spark, _feeds(spark, feeds_dir), initial_tables_dir, store_root)
+
+
+def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str,
+                   store_root: str) -> list[Version]:
+    """As ``run_load``, for feed records given as DataFrames (every batch in them is complete)."""
     files = StoreFiles(spark, store_root)
     owner = uuid.uuid4().hex
     files.acquire_lock(owner)
@@ -84,7 +86,6 @@ def run_load(spark: SparkSession, feeds_dir: str, initial_tables_dir: str, store
         high_water = (done[-1].high_water if done else
                       read_table(spark, initial_tables_dir, "launch_cores").agg(
                           F.coalesce(F.max("id"), F.lit(0))).first()[0])
-        feeds = _feeds(spark, feeds_dir)
         records = feed_records(feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)
         pending = records.select("batch").distinct()
         if last_batch is not None:

@@ -187,11 +187,9 @@ def approx_top_manufacturers(spark: SparkSession, tables_dir: str) -> DataFrame:
     already sketch-sized, so the counts here are exact and trivially within any error bound."""
     counts = token_counts(read_table(spark, tables_dir, "payloads").select("manufacturers_json"),
                           "manufacturers_json", "manufacturer")
-    total = counts.agg(F.sum("payload_count").alias("_n"))
-    # The total is one row, so broadcasting it is safe.
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("payload_count") * 100 >= F.col("_n"))
-            .select("manufacturer", "payload_count").orderBy(F.desc("payload_count"), "manufacturer"))
+    total = counts.agg(F.sum("payload_count")).scalar()
+    return (counts.where(F.col("payload_count") * 100 >= total)
+            .orderBy(F.desc("payload_count"), "manufacturer"))
 
 
 def approx_distinct_customers_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

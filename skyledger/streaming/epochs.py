@@ -1,0 +1,74 @@
+"""Exactly-once outputs for ``foreachBatch`` sinks, as a log of committed micro-batches.
+
+Each micro-batch (epoch) writes its outputs to folders of its own, then commits one small
+marker naming them. A micro-batch replayed after a failure finds its marker and does nothing, so
+outputs are neither lost nor repeated. Readers take only committed folders. A keyed table is the
+union of its committed epochs with the newest epoch winning per key (merge on read), which keeps
+each micro-batch's write proportional to what changed rather than to the whole table.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from skyledger.sources.store import StoreFiles
+
+MARKERS = "_epochs"
+
+
+class EpochLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.files = StoreFiles(spark, self.root)
+
+    def _marker(self, epoch: int) -> str:
+        return f"{self.root}/{MARKERS}/{epoch:012d}.json"
+
+    def committed(self, epoch: int) -> bool:
+        return self.files.exists(self._marker(epoch))
+
+    def write_epoch(self, epoch: int, outputs: dict[str, DataFrame]) -> None:
+        """Write each output under a new folder and commit them together as ``epoch``."""
+        if self.committed(epoch):
+            return
+        token = uuid.uuid4().hex[:12]
+        paths = {}
+        for name, df in outputs.items():
+            path = f"{self.root}/{name}/epoch={epoch:012d}-{token}"
+            df.write.mode("errorifexists").parquet(path)
+            paths[name] = path
+        self.files.write_new(self._marker(epoch), json.dumps({"epoch": epoch, "paths": paths}))
+
+    def _paths(self, name: str) -> list[tuple[int, str]]:
+        out = []
+        marker_dir = f"{self.root}/{MARKERS}"
+        if not self.files.exists(marker_dir):
+            return out
+        for status in self.files.fs.listStatus(self.files._path(marker_dir)):
+            m = json.loads(self.files.read_text(str(status.getPath())))
+            if name in m["paths"]:
+                out.append((m["epoch"], m["paths"][name]))
+        return sorted(out)
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """All committed rows of one output, with the ``_epoch`` that wrote them."""
+        parts = [self.spark.read.schema(schema).parquet(p).withColumn("_epoch", F.lit(e).cast("long"))
+                 for e, p in self._paths(name)]
+        if not parts:
+            return self.spark.createDataFrame([], schema).withColumn("_epoch", F.lit(0).cast("long"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def read_keyed(self, name: str, schema: str, key: str) -> DataFrame:
+        """The newest committed row per key (merge on read)."""
+        rows = self.read(name, schema)
+        w = Window.partitionBy(key).orderBy(F.col("_epoch").desc())
+        return (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+                .drop("_rn", "_epoch"))
