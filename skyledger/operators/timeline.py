@@ -53,25 +53,36 @@ def span_gap_totals(df: DataFrame, key: str, ts: str) -> DataFrame:
                        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("gaps"))
 
 
-def running_total(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                  bucket_col: str, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def running_total(df: DataFrame, key: str, order: list[str], value: str | list[str],
+                  out: str | list[str], bucket_col: str,
+                  bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same ``key`` up to and including
-    this one, in ``order``. ``key`` may be NULL (NULL is a group of its own).
+    this one, in ``order``. ``key`` may be NULL (NULL is a group of its own). Several value
+    columns may be summed at once by passing lists.
 
     As in ``previous_time``, the window runs per ``(key, time bucket)`` and each bucket adds the
     totals of the key's earlier buckets, taken from a small per-bucket aggregate, so a dominant
-    key is spread over many tasks. ``bucket_col`` is a time column that ``order`` sorts by first.
+    key is spread over many tasks. ``bucket_col`` is a non-null time column that ``order`` sorts by
+    first.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     bucketed = df.withColumn("_bucket", F.floor(F.col(bucket_col) / F.lit(bucket_seconds)))
     w = (Window.partitionBy(key, "_bucket").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = bucketed.withColumn("_within", F.sum(value).over(w))
-    earlier = (bucketed.groupBy(key, "_bucket").agg(F.sum(value).alias("_bucket_total"))
-               .withColumn("_before", F.coalesce(F.sum("_bucket_total").over(
-                   Window.partitionBy(key).orderBy("_bucket")
-                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .select(F.col(key).alias("_k"), F.col("_bucket").alias("_b"), "_before"))
+    within = bucketed
+    for i, v in enumerate(values):
+        within = within.withColumn(f"_within{i}", F.sum(v).over(w))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = bucketed.groupBy(key, "_bucket").agg(
+        *[F.sum(v).alias(f"_total{i}") for i, v in enumerate(values)])
+    earlier = earlier.select(
+        F.col(key).alias("_k"), F.col("_bucket").alias("_b"),
+        *[F.coalesce(F.sum(f"_total{i}").over(before), F.lit(0)).alias(f"_before{i}")
+          for i in range(len(values))])
     cond = [F.col(key).eqNullSafe(F.col("_k")), F.col("_bucket") == F.col("_b")]
-    return (within.join(earlier, cond, "left")
-            .withColumn(out, F.col("_within") + F.col("_before"))
-            .drop("_bucket", "_within", "_k", "_b", "_before"))
+    joined = within.join(earlier, cond, "left")
+    for i, o in enumerate(outs):
+        joined = joined.withColumn(o, F.col(f"_within{i}") + F.col(f"_before{i}"))
+    return joined.drop("_bucket", "_k", "_b", *[f"_within{i}" for i in range(len(values))],
+                       *[f"_before{i}" for i in range(len(values))])

@@ -184,3 +184,13 @@ def approx_distinct_cores_by_year(spark: SparkSession, tables_dir: str) -> DataF
     return cores.join(years, "launch_id", "inner").groupBy("year").agg(
         F.approx_count_distinct("core_id", 0.01).alias("distinct_cores"),
         F.count(F.lit(1)).alias("flights"))
+
+
+def core_cluster_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booster cores grouped into clusters that flew together on a launch, directly or through
+    other cores: each core with the least core id of its cluster and the cluster's size."""
+    from skyledger.operators.graph import connected_components
+    cores = read_table(spark, tables_dir, "launch_cores").select("launch_id", "core_id")
+    comps = connected_components(cores, "launch_id", "core_id")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comps.join(sizes, "component").select("core_id", "component", "component_size")
