@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,11 @@ def apply_batch(spark: SparkSession, store: Store, feeds: Feeds, high_water: int
                 out_dir: str) -> tuple[int, int, int]:
     """Merge one loadable batch into ``store`` and write the five tables and the payload rejects
     under ``out_dir``. Returns (new core-id high-water mark, payloads accepted, rejected)."""
-    history = merge.conflict_history(merge.launch_candidates(store, feeds))
-    classified = merge.classify_payload_records(history, feeds)
+    # The launch history and the payload verdicts feed several outputs; keep them for the batch
+    # (spilling to disk if needed) instead of recomputing their window shuffles per output.
+    history = merge.conflict_history(merge.launch_candidates(store, feeds)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    classified = merge.classify_payload_records(history, feeds).persist(StorageLevel.MEMORY_AND_DISK)
     hw = spark.range(1).select(F.lit(high_water).cast("long").alias("high_water"))
     outputs = {
         "rockets": merge.merged_rockets(store, feeds),
@@ -57,6 +61,8 @@ def apply_batch(spark: SparkSession, store: Store, feeds: Feeds, high_water: int
     }
     for name, df in outputs.items():
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
+    history.unpersist()
+    classified.unpersist()
     cores_hw = (spark.read.parquet(f"{out_dir}/launch_cores.parquet")
                 .agg(F.max("id")).first()[0])
     rejected = spark.read.parquet(f"{out_dir}/payload_rejects.parquet").count()

@@ -1,20 +1,25 @@
 """Learned reports: booster landing outcomes and launch outcomes, trained with Spark ML.
 
-Both models are gradient-boosted trees over features built with DataFrame joins and
-aggregations (a launch's cores are aggregated per launch before the join), so training and
-scoring are distributed like every other job here.
+Features are built with DataFrame joins and aggregations (a launch's cores are aggregated per
+launch before the join), and both models train and score as distributed Spark ML pipelines.
+
+Landing outcomes are mostly explained by how the launch itself went and by the era of the launch;
+a regularised logistic regression over those generalises better than a tree ensemble over every
+column, which fits noise. Launch outcomes use gradient-boosted trees over rocket, pad, date and
+the flight and landing history of the launch's cores.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.json_values import parse_json_value
 from skyledger.operators.timeline import running_total
 from skyledger.sources import read_table
 
@@ -25,39 +30,51 @@ def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipelin
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
     assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in categorical] + numeric,
                                 outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=4,
+    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=15, maxDepth=4,
                         maxBins=64, seed=SEED)
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
+def json_array_length(text) -> F.Column:
+    """Number of elements of JSON array text; NULL for anything that is not a valid array."""
+    v = parse_json_value(text)
+    return F.when(F.schema_of_variant(v).startswith("ARRAY"), F.array_size(
+        F.try_variant_get(v, "$", "array<variant>")))
+
+
 def _probability(scored: DataFrame) -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
 
 # Landing outcomes ---------------------------------------------------------------------------------
 
-LANDING_CATEGORICAL = ["landing_type", "landpad", "rocket", "launchpad"]
-LANDING_NUMERIC = ["year", "flight", "reused", "legs", "gridfins", "launch_success", "upcoming",
-                   "date_days"]
+LANDING_FEATURES = ["launch_success", "year", "failures"]
 
 
 def landing_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attempted landings with their features and ``label`` (NULL when the outcome is unknown)."""
+    """Attempted landings with their launch's features and ``label`` (NULL when the outcome is
+    unknown): the launch outcome (0, 1 or unknown), its launch year and its failure records."""
     cores = read_table(spark, tables_dir, "launch_cores").where(F.col("landing_attempt") == 1)
     launches = read_table(spark, tables_dir, "launches").select(
-        F.col("id").alias("launch_id"), "year", "rocket", "launchpad",
-        F.col("success").alias("launch_success"), "upcoming", "date_unix")
+        F.col("id").alias("launch_id"), "year", F.col("success").alias("launch_success"),
+        json_array_length(F.col("failures_json")).alias("failures"))
     rows = cores.join(launches, "launch_id", "left")
-    numeric = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c)
-               for c in ("year", "flight", "reused", "legs", "gridfins", "launch_success", "upcoming")]
     return rows.select(
-        "id", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in LANDING_CATEGORICAL], *numeric,
-        F.coalesce(F.col("date_unix") / F.lit(86400.0), F.lit(-1.0)).alias("date_days"),
+        "id", F.coalesce(F.col("launch_success").cast("string"), F.lit("unknown")).alias("launch_success"),
+        F.coalesce(F.col("year").cast("string"), F.lit("unknown")).alias("year"),
+        F.coalesce(F.col("failures"), F.lit(0)).cast("double").alias("failures"),
         F.col("landing_success").cast("double").alias("label"))
 
 
 def _landing_model(labelled: DataFrame):
-    return _pipeline(LANDING_CATEGORICAL, LANDING_NUMERIC, "label").fit(labelled)
+    categorical = ["launch_success", "year"]
+    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
+                                outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + ["failures"],
+                                  outputCol="features"))
+    stages.append(LogisticRegression(labelCol="label", featuresCol="features", regParam=0.1))
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def landing_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
