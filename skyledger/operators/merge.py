@@ -102,9 +102,11 @@ def conflict_history(cands: DataFrame, id_col: str = "id", name_col: str = "name
     ``evicted`` when it shares only the name; ``_del_by``: its id.
     Rows with equal ``_seq`` (stored rows) never delete each other.
     """
-    later = (1, Window.unboundedFollowing)
-    w_id = Window.partitionBy(*_salted(id_col)).orderBy("_seq").rangeBetween(*later)
-    w_name = Window.partitionBy(*_salted(name_col)).orderBy("_seq").rangeBetween(*later)
+    # Rows with a strictly greater seq, as a running frame over seq descending: Spark grows such
+    # a frame incrementally, where a frame ending at "unbounded following" is re-aggregated per row.
+    later = (Window.unboundedPreceding, -1)
+    w_id = Window.partitionBy(*_salted(id_col)).orderBy(F.col("_seq").desc()).rangeBetween(*later)
+    w_name = Window.partitionBy(*_salted(name_col)).orderBy(F.col("_seq").desc()).rangeBetween(*later)
     next_id = F.min(F.struct(F.col("_seq").alias("seq"), F.col("_batch").alias("batch"))).over(w_id)
     next_name = F.min(F.struct(F.col("_seq").alias("seq"), F.col("_batch").alias("batch"),
                                F.col(id_col).alias("id"))).over(w_name)
@@ -160,35 +162,44 @@ def core_id_base(launch_cores: DataFrame) -> DataFrame:
     return launch_cores.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("high_water"))
 
 
+def fresh_core_rows(records: DataFrame, high_water: Column) -> DataFrame:
+    """Exploded cores of feed launch records (``seq``, ``id``, ``cores``, ``_from`` = batch) with new
+    ids, dense per batch: batch ``b`` owns the range after the ranges of earlier batches,
+    ``start_b + (seq - first seq of b) * width_b + core_pos`` with ``width_b`` its longest cores
+    list. Ids are unique, above ``high_water`` and increase with ``(seq, core_pos)``. The offsets
+    come from a table with one row per batch number, which is broadcast."""
+    per_batch = records.groupBy("_from").agg(
+        F.min("seq").alias("_first"), F.max("seq").alias("_last"),
+        F.coalesce(F.max(F.size("cores")), F.lit(1)).alias("_width"))
+    span = (F.col("_last") - F.col("_first") + 1) * F.col("_width")
+    before = Window.orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_batch.withColumn(
+        "_start", high_water + 1 + F.coalesce(F.sum(span).over(before), F.lit(0)))
+    keep = tuple(c for c in records.columns if c not in ("id", "cores"))
+    return (flatten.explode_cores(records, keep=keep)
+            .join(F.broadcast(offsets), "_from")
+            .withColumn("id", F.when(F.col("_start") + span >= F.lit(2 ** 62),
+                                     F.raise_error(F.lit("core id range exhausted")))
+                        .otherwise(F.col("_start") + (F.col("seq") - F.col("_first")) * F.col("_width")
+                                   + F.col("core_pos")).cast("long"))
+            .drop("_first", "_last", "_width", "_start"))
+
+
 def merged_cores(history: DataFrame, store: Store, high_water: DataFrame | None = None) -> DataFrame:
     """Cores after the merge: stored rows of surviving stored launches keep their ids (with
-    ``core_pos`` = rank of id within the launch from 0); cores of surviving feed records get new ids.
-
-    New ids are ``high_water + 1 + (seq - first seq) * width + core_pos`` with ``width`` the longest
-    cores list: unique, above every id ever issued, increasing with ``(seq, core_pos)``, and computed
-    per row from two scalars, without a global sort.
-    """
+    ``core_pos`` = rank of id within the launch from 0); cores of surviving feed records get new
+    ids (see ``fresh_core_rows``), computed per row without a global sort."""
     alive = survivors(history)
     stored_ids = alive.where(F.col("_seq") == STORED_SEQ).select(F.col("id").alias("launch_id"))
     kept = (store.launch_cores.join(stored_ids, "launch_id", "left_semi")
             .withColumn("core_pos", (F.row_number().over(
                 Window.partitionBy("launch_id").orderBy("id")) - 1).cast("int")))
-    fresh_src = alive.where(F.col("_seq") != STORED_SEQ).select(
-        F.col("_seq").alias("seq"), "id", "cores")
-    fresh = flatten.explode_cores(fresh_src, keep=("seq",))
+    records = alive.where(F.col("_seq") != STORED_SEQ).select(
+        F.col("_seq").alias("seq"), "id", "cores", F.col("_batch").alias("_from"))
     base = high_water if high_water is not None else core_id_base(store.launch_cores)
-    span = fresh_src.agg(F.struct(F.min("seq").alias("first"), F.max("seq").alias("last"),
-                                  F.coalesce(F.max(F.size("cores")), F.lit(1)).alias("width")))
-    # Both are one-row aggregates, evaluated once as scalar subqueries.
-    hw, s = base.select("high_water").scalar(), span.scalar()
-    limit = F.lit(2 ** 62)
-    new_id = hw + 1 + (F.col("seq") - s["first"]) * s["width"] + F.col("core_pos")
-    overflow = (s["last"] - s["first"]) >= (limit - hw) / s["width"]
-    fresh = (fresh.withColumn("id", F.when(overflow, F.raise_error(F.lit("core id range exhausted")))
-                              .otherwise(new_id).cast("long"))
-             .drop("seq"))
-    return kept.select(*flatten.CORE_COLUMNS, "id").unionByName(fresh.select(*flatten.CORE_COLUMNS, "id")) \
-        .select("id", *flatten.CORE_COLUMNS)
+    fresh = fresh_core_rows(records, base.select("high_water").scalar())
+    cols = ["id", *flatten.CORE_COLUMNS]
+    return kept.select(*cols).unionByName(fresh.select(*cols))
 
 
 def launch_presence(history: DataFrame) -> DataFrame:
@@ -329,3 +340,90 @@ def date_slips(store: Store, feeds: Feeds) -> DataFrame:
             .select(F.col("id").alias("launch_id"), "versions", "first_date_unix", "last_date_unix",
                     ((F.col("last_date_unix") - F.col("first_date_unix")) / F.lit(86400.0))
                     .alias("slip_days")))
+
+
+# Tables as of any batch -----------------------------------------------------------------------
+#
+# Each builder below gives every row version the batches during which it is in the table:
+# ``_from`` (the batch that wrote it, 0 for stored rows) up to ``_to`` (the batch that removed or
+# replaced it, NULL while it stays). The table as it stands after batch ``b`` is then the rows
+# with ``_from <= b < _to``, so one merge pass serves every version a batch-at-a-time load
+# publishes.
+
+def _later_by(key: str) -> Window:
+    return (Window.partitionBy(*_salted(key)).orderBy(F.col("_seq").desc())
+            .rangeBetween(Window.unboundedPreceding, -1))
+
+
+def as_of(timeline: DataFrame, batch: int) -> DataFrame:
+    """Rows of a timeline present right after ``batch`` was applied."""
+    return timeline.where((F.col("_from") <= batch) & (F.col("_to").isNull() | (F.col("_to") > batch)))
+
+
+def two_key_timeline(history: DataFrame) -> DataFrame:
+    """Rockets or launches: a row stays until its deleter's batch."""
+    return history.withColumn("_from", F.col("_batch")).withColumn("_to", F.col("_del_batch"))
+
+
+def launch_dates_timeline(store: Store, feeds: Feeds) -> DataFrame:
+    """Date rows: a row stays until the next record for the same launch id."""
+    stored = _stored(store.launch_dates, flatten.DATE_COLUMNS)
+    feed = (flatten.split_launch_dates(feeds.launch_feed, keep=("batch", "seq"))
+            .withColumnRenamed("batch", "_batch").withColumnRenamed("seq", "_seq"))
+    nxt = F.min(F.struct(F.col("_seq").alias("seq"), F.col("_batch").alias("batch"))).over(_later_by("launch_id"))
+    return (stored.unionByName(feed).withColumn("_next", nxt)
+            .withColumn("_from", F.col("_batch")).withColumn("_to", F.col("_next.batch")).drop("_next"))
+
+
+def cores_timeline(history: DataFrame, store: Store, high_water: int) -> DataFrame:
+    """Core rows: stored cores stay while their stored launch row does; the cores of every feed
+    launch record (not only final survivors) stay while that record's row does. New ids as in
+    ``fresh_core_rows``."""
+    stored_launches = history.where(F.col("_seq") == STORED_SEQ).select(
+        F.col("id").alias("launch_id"), F.col("_del_batch").alias("_to"))
+    kept = (store.launch_cores.join(stored_launches, "launch_id", "inner")
+            .withColumn("core_pos", (F.row_number().over(
+                Window.partitionBy("launch_id").orderBy("id")) - 1).cast("int"))
+            .withColumn("_from", F.lit(STORED_BATCH).cast("long")))
+    records = history.where(F.col("_seq") != STORED_SEQ).select(
+        F.col("_seq").alias("seq"), "id", "cores", F.col("_batch").alias("_from"),
+        F.col("_del_batch").alias("_to"))
+    fresh = fresh_core_rows(records, F.lit(high_water).cast("long"))
+    cols = ["id", *flatten.CORE_COLUMNS, "_from", "_to"]
+    return kept.select(*cols).unionByName(fresh.select(*cols))
+
+
+def payloads_timeline(store: Store, history: DataFrame, classified: DataFrame) -> DataFrame:
+    """Payload rows: a stored row or accepted record stays until the next accepted record with the
+    same non-null id. ``_clear_from`` is the first batch after the row was written in which its
+    launch was replaced or evicted; from then on the row's link reads NULL."""
+    accepted = classified.where(F.col("_reason").isNull()).drop("_reason")
+    stored = _stored(store.payloads, flatten.PAYLOAD_COLUMNS)
+    rows = stored.unionByName(accepted)
+    nxt = F.min(F.struct(F.col("_seq").alias("seq"), F.col("_batch").alias("batch"))).over(_later_by("id"))
+    rows = (rows.withColumn("_next", nxt).withColumn("_from", F.col("_batch"))
+            .withColumn("_to", F.col("_next.batch")).drop("_next"))
+    deletions = history.where(F.col("_del_batch").isNotNull()).select(
+        F.col("id").alias("_launch"), "_del_batch")
+    first_deletion = deletions.groupBy("_launch").agg(F.min("_del_batch").alias("_first_del"))
+    # Stored rows were written before every batch: their link clears at the launch's first
+    # displacement. Accepted records (unique seq) clear at the first displacement after their batch.
+    stored_all = rows.where(F.col("_seq") == STORED_SEQ)
+    stored_rows = (stored_all.where(F.col("launch_id").isNotNull())
+                   .join(first_deletion, F.col("launch_id") == F.col("_launch"), "left")
+                   .withColumn("_clear_from", F.col("_first_del")).drop("_launch", "_first_del")
+                   .unionByName(stored_all.where(F.col("launch_id").isNull())
+                                .withColumn("_clear_from", F.lit(None).cast("long"))))
+    feed_rows = rows.where(F.col("_seq") != STORED_SEQ)
+    later_del = (feed_rows.select("_seq", "launch_id", "_batch")
+                 .join(deletions, (F.col("launch_id") == F.col("_launch")) & (F.col("_del_batch") > F.col("_batch")))
+                 .groupBy("_seq").agg(F.min("_del_batch").alias("_clear_from")))
+    feed_rows = feed_rows.join(later_del, "_seq", "left")
+    return stored_rows.unionByName(feed_rows)
+
+
+def payloads_as_of(timeline: DataFrame, batch: int) -> DataFrame:
+    rows = as_of(timeline, batch)
+    cleared = F.col("_clear_from").isNotNull() & (F.col("_clear_from") <= batch)
+    return rows.withColumn("launch_id", F.when(cleared, F.lit(None).cast("string"))
+                           .otherwise(F.col("launch_id")))

@@ -7,19 +7,20 @@ date rows and cores), then payloads, by the rules in ``skyledger.operators.merge
 published as a new table version (see ``skyledger.sources.store``). A restart resumes at the
 first batch without a committed version, so no batch applies twice.
 
-Each batch is one set of distributed jobs that reads the previous version from storage, so the
-lineage never grows with the number of batches.
+All pending batches are merged in one set-based pass whose result records, for every row
+version, the batches during which it is in the table; each batch's version is a filter of that
+result. The pass is written to a work folder first, so lineage stays short and a lost executor
+recomputes from stored files only.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import merge
+from skyledger.operators import flatten, merge
 from skyledger.operators.integrity import bad_batches
 from skyledger.operators.merge import Feeds, Store
 from skyledger.plans import reports
@@ -39,35 +40,8 @@ def _feeds(spark: SparkSession, feeds_dir: str) -> Feeds:
     return Feeds(*[read_table(spark, feeds_dir, t) for t in ("rocket_feed", "launch_feed", "payload_feed")])
 
 
-def apply_batch(spark: SparkSession, store: Store, feeds: Feeds, high_water: int,
-                out_dir: str) -> tuple[int, int, int]:
-    """Merge one loadable batch into ``store`` and write the five tables and the payload rejects
-    under ``out_dir``. Returns (new core-id high-water mark, payloads accepted, rejected)."""
-    # The launch history and the payload verdicts feed several outputs; keep them for the batch
-    # (spilling to disk if needed) instead of recomputing their window shuffles per output.
-    history = merge.conflict_history(merge.launch_candidates(store, feeds)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    classified = merge.classify_payload_records(history, feeds).persist(StorageLevel.MEMORY_AND_DISK)
-    hw = spark.range(1).select(F.lit(high_water).cast("long").alias("high_water"))
-    outputs = {
-        "rockets": merge.merged_rockets(store, feeds),
-        "launches": merge.merged_launches(history),
-        "launch_dates": merge.merged_launch_dates(store, feeds),
-        "launch_cores": merge.merged_cores(history, store, high_water=hw),
-        "payloads": merge.merged_payloads(store, history, classified),
-        "payload_rejects": classified.where(F.col("_reason").isNotNull()).select(
-            F.col("_seq").alias("seq"), F.col("_batch").alias("batch"),
-            F.col("id").alias("payload_id"), "launch_id", F.col("_reason").alias("reason")),
-    }
-    for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
-    history.unpersist()
-    classified.unpersist()
-    cores_hw = (spark.read.parquet(f"{out_dir}/launch_cores.parquet")
-                .agg(F.max("id")).first()[0])
-    rejected = spark.read.parquet(f"{out_dir}/payload_rejects.parquet").count()
-    accepted = feeds.payload_feed.count() - rejected
-    return max(high_water, cores_hw or 0), accepted, rejected
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
 
 
 def run_load(spark: SparkSession, feeds_dir: str, initial_tables_dir: str, store_root: str) -> list[Version]:
@@ -81,7 +55,13 @@ def run_load(spark: SparkSession, feeds_dir: str, initial_tables_dir: str, store
 
 def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str,
                    store_root: str) -> list[Version]:
-    """As ``run_load``, for feed records given as DataFrames (every batch in them is complete)."""
+    """As ``run_load``, for feed records given as DataFrames (every batch in them is complete).
+
+    The merge of all pending batches is computed once, as per-row ``[from, to)`` batch ranges
+    (see ``skyledger.operators.merge``), and written to a work folder under the store root; each
+    batch's version is then a filter of those work tables. Versions are committed strictly in
+    batch order, so a run stopped at any point resumes after its last committed batch.
+    """
     files = StoreFiles(spark, store_root)
     owner = uuid.uuid4().hex
     files.acquire_lock(owner)
@@ -92,30 +72,83 @@ def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str,
         high_water = (done[-1].high_water if done else
                       read_table(spark, initial_tables_dir, "launch_cores").agg(
                           F.coalesce(F.max("id"), F.lit(0))).first()[0])
-        records = feed_records(feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)
-        pending = records.select("batch").distinct()
         if last_batch is not None:
-            pending = pending.where(F.col("batch") > last_batch)
-        # One row per batch number: a handful of values to drive the batch loop.
-        batches = sorted(r.batch for r in pending.collect())
+            feeds = Feeds(*[f.where(F.col("batch") > last_batch)
+                            for f in (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)])
+        records = feed_records(feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)
+        # Batch numbers and per-batch figures are a few rows each; they drive the commit loop.
+        batches = sorted(r.batch for r in records.select("batch").distinct().collect())
         rejected_batches = {r.batch for r in bad_batches(feeds.rocket_feed, feeds.launch_feed).collect()}
+        if not batches:
+            return committed_versions(files)
+        work = f"{store_root}/work-{owner}"
+        timelines, outcomes, marks = _merge_pending(spark, _store_at(spark, tables_dir),
+                                                    feeds.loadable(), high_water, work)
         for b in batches:
             out_dir = new_version_dir(store_root, b)
             if b in rejected_batches:
                 version = Version(b, "rejected", tables_dir, high_water, None, None)
             else:
-                one = Feeds(*[f.where(F.col("batch") == b) for f in
-                              (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)])
-                high_water, accepted, rejected = apply_batch(
-                    spark, _store_at(spark, tables_dir), one, high_water, out_dir)
+                for name, (timeline, cols) in timelines.items():
+                    rows = (merge.payloads_as_of(timeline, b) if name == "payloads"
+                            else merge.as_of(timeline, b))
+                    _write(rows.select(*cols), f"{out_dir}/{name}.parquet")
+                _write(spark.read.parquet(f"{work}/payload_rejects").where(F.col("batch") == b),
+                       f"{out_dir}/payload_rejects.parquet")
+                high_water = max(high_water, marks.get(b, high_water))
+                accepted, rejected = outcomes.get(b, (0, 0))
                 tables_dir = out_dir
                 version = Version(b, "applied", out_dir, high_water, accepted, rejected)
             commit(files, out_dir, version)
+        files.remove_own_folder(work)
         return committed_versions(files)
     finally:
         files.release_lock(owner)
 
 
+def _merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water: int, work: str):
+    """Merge every loadable pending batch at once and write the per-table timelines under
+    ``work`` (written tables cut the lineage and survive lost executors).
+
+    Returns ``{table: (timeline, columns)}``, ``{batch: (payloads accepted, rejected)}`` and
+    ``{batch: highest core id issued up to that batch}``.
+    """
+    history_path = f"{work}/launch_history"
+    _write(merge.conflict_history(merge.launch_candidates(store, feeds)), history_path)
+    history = spark.read.parquet(history_path)
+    classified_path = f"{work}/classified_payloads"
+    _write(merge.classify_payload_records(history, feeds), classified_path)
+    classified = spark.read.parquet(classified_path)
+    _write(classified.where(F.col("_reason").isNotNull()).select(
+        F.col("_seq").alias("seq"), F.col("_batch").alias("batch"), F.col("id").alias("payload_id"),
+        "launch_id", F.col("_reason").alias("reason")), f"{work}/payload_rejects")
+    built = {
+        "rockets": (merge.two_key_timeline(merge.conflict_history(merge.rocket_candidates(store, feeds))),
+                    flatten.ROCKET_COLUMNS),
+        "launches": (merge.two_key_timeline(history), flatten.LAUNCH_COLUMNS),
+        "launch_dates": (merge.launch_dates_timeline(store, feeds), flatten.DATE_COLUMNS),
+        "launch_cores": (merge.cores_timeline(history, store, high_water),
+                         ("id", *flatten.CORE_COLUMNS)),
+        "payloads": (merge.payloads_timeline(store, history, classified), flatten.PAYLOAD_COLUMNS),
+    }
+    timelines = {}
+    for name, (timeline, cols) in built.items():
+        path = f"{work}/{name}"
+        keep = [*cols, "_from", "_to"] + (["_clear_from"] if name == "payloads" else [])
+        _write(timeline.select(*keep), path)
+        timelines[name] = (spark.read.parquet(path), cols)
+    outcomes = {r._batch: (r.accepted, r.rejected) for r in classified.groupBy("_batch").agg(
+        F.count_if(F.col("_reason").isNull()).alias("accepted"),
+        F.count_if(F.col("_reason").isNotNull()).alias("rejected")).collect()}
+    issued = {r._from: r.top for r in timelines["launch_cores"][0].where(F.col("_from") > 0)
+              .groupBy("_from").agg(F.max("id").alias("top")).collect()}
+    marks, running = {}, high_water
+    for b in sorted(issued):
+        running = max(running, issued[b])
+        marks[b] = running
+    return timelines, outcomes, marks
+
+
 def batch_summary(spark: SparkSession, feeds: Feeds, versions: list[Version]) -> DataFrame:
     """Per batch: status, records fetched per feed (every record counted) and payload outcomes."""
     records = feed_records(feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)

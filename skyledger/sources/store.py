@@ -74,6 +74,10 @@ class StoreFiles:
             return []
         return [str(s.getPath().getName()) for s in self.fs.listStatus(self._path(p)) if s.isDirectory()]
 
+    def remove_own_folder(self, p: str) -> None:
+        """Delete a scratch folder that the caller created earlier in the same run."""
+        self.fs.delete(self._path(p), True)
+
     def acquire_lock(self, owner: str) -> None:
         """Take the single-writer lock; fails if another writer holds it."""
         self.fs.mkdirs(self._path(self.root))

@@ -88,3 +88,29 @@ def test_second_writer_is_refused(spark, tmp_path):
         StoreFiles(spark, root).acquire_lock("second")
     files.release_lock("first")
     assert committed_versions(files) == []
+
+
+def test_every_version_equals_the_merge_of_its_batches(spark, small_dir, loaded):
+    from pyspark.sql import functions as F
+    from skyledger.operators import merge
+    from skyledger.operators.merge import Feeds
+    store = upserts.read_store(spark, small_dir)
+    feeds = upserts.read_feeds(spark, small_dir)
+    for v in loaded[1]:
+        if v.status != "applied":
+            continue
+        upto = Feeds(*[f.where(F.col("batch") <= v.batch)
+                       for f in (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)]).loadable()
+        history = merge.conflict_history(merge.launch_candidates(store, upto))
+        classified = merge.classify_payload_records(history, upto)
+        want = {
+            "launches": merge.merged_launches(history),
+            "rockets": merge.merged_rockets(store, upto),
+            "launch_dates": merge.merged_launch_dates(store, upto),
+            "payloads": merge.merged_payloads(store, history, classified),
+        }
+        for table, df in want.items():
+            assert _rows(read_table(spark, v.tables_dir, table)) == _rows(df), (v.batch, table)
+        got_cores = read_table(spark, v.tables_dir, "launch_cores")
+        assert _rows(got_cores, drop=("id", "core_pos")) == \
+            _rows(merge.merged_cores(history, store), drop=("id", "core_pos"))
