@@ -16,6 +16,9 @@ recomputes from stored files only.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +56,23 @@ def run_load(spark: SparkSession, feeds_dir: str, initial_tables_dir: str, store
     return run_load_feeds(spark, _feeds(spark, feeds_dir), initial_tables_dir, store_root)
 
 
+def _in_parallel(jobs: dict[str, Callable[[], None]], workers: int = 8) -> None:
+    """Run independent Spark write jobs from several threads, so their small stages share the
+    cluster instead of queueing; raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
+        for future in [pool.submit(fn) for fn in jobs.values()]:
+            future.result()
+
+
 def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str,
                    store_root: str) -> list[Version]:
     """As ``run_load``, for feed records given as DataFrames (every batch in them is complete).
 
     The merge of all pending batches is computed once, as per-row ``[from, to)`` batch ranges
     (see ``skyledger.operators.merge``), and written to a work folder under the store root; each
-    batch's version is then a filter of those work tables. Versions are committed strictly in
-    batch order, so a run stopped at any point resumes after its last committed batch.
+    batch's version is then a filter of those work tables. Versions are written concurrently but
+    committed strictly in batch order, so a run stopped at any point resumes after its last
+    committed batch and never exposes a later batch without the earlier ones.
     """
     files = StoreFiles(spark, store_root)
     owner = uuid.uuid4().hex
@@ -82,24 +94,27 @@ def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str,
         if not batches:
             return committed_versions(files)
         work = f"{store_root}/work-{owner}"
-        timelines, outcomes, marks = _merge_pending(spark, _store_at(spark, tables_dir),
-                                                    feeds.loadable(), high_water, work)
+        timelines, rejects, outcomes, marks = _merge_pending(
+            spark, _store_at(spark, tables_dir), feeds.loadable(), high_water, work)
+        applied = [b for b in batches if b not in rejected_batches]
+        out_dirs = {b: new_version_dir(store_root, b) for b in batches}
+        writes = {}
+        for b in applied:
+            for name, (timeline, cols) in timelines.items():
+                rows = merge.payloads_as_of(timeline, b) if name == "payloads" else merge.as_of(timeline, b)
+                writes[f"{b}/{name}"] = partial(_write, rows.select(*cols), f"{out_dirs[b]}/{name}.parquet")
+            writes[f"{b}/payload_rejects"] = partial(
+                _write, rejects.where(F.col("batch") == b), f"{out_dirs[b]}/payload_rejects.parquet")
+        _in_parallel(writes)
         for b in batches:
-            out_dir = new_version_dir(store_root, b)
             if b in rejected_batches:
                 version = Version(b, "rejected", tables_dir, high_water, None, None)
             else:
-                for name, (timeline, cols) in timelines.items():
-                    rows = (merge.payloads_as_of(timeline, b) if name == "payloads"
-                            else merge.as_of(timeline, b))
-                    _write(rows.select(*cols), f"{out_dir}/{name}.parquet")
-                _write(spark.read.parquet(f"{work}/payload_rejects").where(F.col("batch") == b),
-                       f"{out_dir}/payload_rejects.parquet")
                 high_water = max(high_water, marks.get(b, high_water))
                 accepted, rejected = outcomes.get(b, (0, 0))
-                tables_dir = out_dir
-                version = Version(b, "applied", out_dir, high_water, accepted, rejected)
-            commit(files, out_dir, version)
+                tables_dir = out_dirs[b]
+                version = Version(b, "applied", tables_dir, high_water, accepted, rejected)
+            commit(files, out_dirs[b], version)
         files.remove_own_folder(work)
         return committed_versions(files)
     finally:
@@ -110,33 +125,43 @@ def _merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water:
     """Merge every loadable pending batch at once and write the per-table timelines under
     ``work`` (written tables cut the lineage and survive lost executors).
 
-    Returns ``{table: (timeline, columns)}``, ``{batch: (payloads accepted, rejected)}`` and
-    ``{batch: highest core id issued up to that batch}``.
+    Returns ``{table: (timeline, columns)}``, the payload rejects, ``{batch: (payloads accepted,
+    rejected)}`` and ``{batch: highest core id issued up to that batch}``.
     """
-    history_path = f"{work}/launch_history"
-    _write(merge.conflict_history(merge.launch_candidates(store, feeds)), history_path)
-    history = spark.read.parquet(history_path)
-    classified_path = f"{work}/classified_payloads"
-    _write(merge.classify_payload_records(history, feeds), classified_path)
-    classified = spark.read.parquet(classified_path)
-    _write(classified.where(F.col("_reason").isNotNull()).select(
-        F.col("_seq").alias("seq"), F.col("_batch").alias("batch"), F.col("id").alias("payload_id"),
-        "launch_id", F.col("_reason").alias("reason")), f"{work}/payload_rejects")
-    built = {
-        "rockets": (merge.two_key_timeline(merge.conflict_history(merge.rocket_candidates(store, feeds))),
-                    flatten.ROCKET_COLUMNS),
+    def path(name: str) -> str:
+        return f"{work}/{name}"
+
+    _in_parallel({
+        "launch_history": lambda: _write(merge.conflict_history(merge.launch_candidates(store, feeds)),
+                                         path("launch_history")),
+        "rockets": lambda: _write(merge.two_key_timeline(merge.conflict_history(
+            merge.rocket_candidates(store, feeds))).select(*flatten.ROCKET_COLUMNS, "_from", "_to"),
+            path("rockets")),
+        "launch_dates": lambda: _write(merge.launch_dates_timeline(store, feeds).select(
+            *flatten.DATE_COLUMNS, "_from", "_to"), path("launch_dates")),
+    })
+    history = spark.read.parquet(path("launch_history"))
+    _in_parallel({
+        "classified": lambda: _write(merge.classify_payload_records(history, feeds), path("classified")),
+        "launch_cores": lambda: _write(merge.cores_timeline(history, store, high_water),
+                                       path("launch_cores")),
+    })
+    classified = spark.read.parquet(path("classified"))
+    _in_parallel({
+        "payloads": lambda: _write(merge.payloads_timeline(store, history, classified).select(
+            *flatten.PAYLOAD_COLUMNS, "_from", "_to", "_clear_from"), path("payloads")),
+        "payload_rejects": lambda: _write(classified.where(F.col("_reason").isNotNull()).select(
+            F.col("_seq").alias("seq"), F.col("_batch").alias("batch"),
+            F.col("id").alias("payload_id"), "launch_id", F.col("_reason").alias("reason")),
+            path("payload_rejects")),
+    })
+    timelines = {
+        "rockets": (spark.read.parquet(path("rockets")), flatten.ROCKET_COLUMNS),
         "launches": (merge.two_key_timeline(history), flatten.LAUNCH_COLUMNS),
-        "launch_dates": (merge.launch_dates_timeline(store, feeds), flatten.DATE_COLUMNS),
-        "launch_cores": (merge.cores_timeline(history, store, high_water),
-                         ("id", *flatten.CORE_COLUMNS)),
-        "payloads": (merge.payloads_timeline(store, history, classified), flatten.PAYLOAD_COLUMNS),
+        "launch_dates": (spark.read.parquet(path("launch_dates")), flatten.DATE_COLUMNS),
+        "launch_cores": (spark.read.parquet(path("launch_cores")), ("id", *flatten.CORE_COLUMNS)),
+        "payloads": (spark.read.parquet(path("payloads")), flatten.PAYLOAD_COLUMNS),
     }
-    timelines = {}
-    for name, (timeline, cols) in built.items():
-        path = f"{work}/{name}"
-        keep = [*cols, "_from", "_to"] + (["_clear_from"] if name == "payloads" else [])
-        _write(timeline.select(*keep), path)
-        timelines[name] = (spark.read.parquet(path), cols)
     outcomes = {r._batch: (r.accepted, r.rejected) for r in classified.groupBy("_batch").agg(
         F.count_if(F.col("_reason").isNull()).alias("accepted"),
         F.count_if(F.col("_reason").isNotNull()).alias("rejected")).collect()}
@@ -146,7 +171,7 @@ def _merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water:
     for b in sorted(issued):
         running = max(running, issued[b])
         marks[b] = running
-    return timelines, outcomes, marks
+    return timelines, spark.read.parquet(path("payload_rejects")), outcomes, marks
 
 
 def batch_summary(spark: SparkSession, feeds: Feeds, versions: list[Version]) -> DataFrame:

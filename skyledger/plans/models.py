@@ -3,18 +3,18 @@
 Features are built with DataFrame joins and aggregations (a launch's cores are aggregated per
 launch before the join), and both models train and score as distributed Spark ML pipelines.
 
-Landing outcomes are mostly explained by how the launch itself went and by the era of the launch;
-a regularised logistic regression over those generalises better than a tree ensemble over every
-column, which fits noise. Launch outcomes use gradient-boosted trees over rocket, pad, date and
-the flight and landing history of the launch's cores.
+Both are regularised logistic regressions over one-hot categories and scaled numbers: landing
+outcomes are mostly explained by how the launch itself went and by its era, and a tree ensemble
+over every column fitted noise and scored lower on held-out rows. Launch outcomes use rocket,
+pad, year and the flight and landing history of the launch's cores.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +23,19 @@ from skyledger.functions.json_values import parse_json_value
 from skyledger.operators.timeline import running_total
 from skyledger.sources import read_table
 
-SEED = 7
-
-
 def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in categorical] + numeric,
-                                outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=15, maxDepth=4,
-                        maxBins=64, seed=SEED)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    """One-hot categories plus standardised numbers into an L2-regularised logistic regression."""
+    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
+                                outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"))
+    inputs = [f"{c}_oh" for c in categorical]
+    if numeric:
+        stages.append(VectorAssembler(inputCols=numeric, outputCol="_numeric", handleInvalid="keep"))
+        stages.append(StandardScaler(inputCol="_numeric", outputCol="_scaled"))
+        inputs.append("_scaled")
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
+    stages.append(LogisticRegression(labelCol=label, featuresCol="features", regParam=0.1))
+    return Pipeline(stages=stages)
 
 
 def json_array_length(text) -> F.Column:
@@ -48,9 +51,6 @@ def _probability(scored: DataFrame) -> F.Column:
 
 # Landing outcomes ---------------------------------------------------------------------------------
 
-LANDING_FEATURES = ["launch_success", "year", "failures"]
-
-
 def landing_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempted landings with their launch's features and ``label`` (NULL when the outcome is
     unknown): the launch outcome (0, 1 or unknown), its launch year and its failure records."""
@@ -67,14 +67,7 @@ def landing_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _landing_model(labelled: DataFrame):
-    categorical = ["launch_success", "year"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
-                                outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + ["failures"],
-                                  outputCol="features"))
-    stages.append(LogisticRegression(labelCol="label", featuresCol="features", regParam=0.1))
-    return Pipeline(stages=stages).fit(labelled)
+    return _pipeline(["launch_success", "year"], ["failures"], "label").fit(labelled)
 
 
 def landing_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,9 +95,9 @@ def landing_model_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Launch outcomes ----------------------------------------------------------------------------------
 
-OUTCOME_CATEGORICAL = ["rocket", "launchpad"]
-OUTCOME_NUMERIC = ["year", "month", "cores", "max_core_flight", "reused_cores", "landing_attempts",
-                   "core_prior_flights", "core_prior_landing_rate", "date_days"]
+OUTCOME_CATEGORICAL = ["rocket", "launchpad", "year_label"]
+OUTCOME_NUMERIC = ["month", "cores", "max_core_flight", "reused_cores", "landing_attempts",
+                   "core_prior_flights", "core_prior_landing_rate"]
 
 
 def launch_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,11 +131,12 @@ def launch_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = (launches.select(F.col("id").alias("launch_id"), "name", "rocket", "launchpad", "year",
                             "month", "date_unix", "upcoming", "success")
             .join(per_launch, "launch_id", "left").join(per_launch_hist, "launch_id", "left"))
-    numeric = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in OUTCOME_NUMERIC[:-1]]
+    numeric = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in OUTCOME_NUMERIC]
     return rows.select(
         "launch_id", "name", "date_unix", "upcoming",
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in OUTCOME_CATEGORICAL], *numeric,
-        F.coalesce(F.col("date_unix") / F.lit(86400.0), F.lit(-1.0)).alias("date_days"),
+        F.coalesce(F.col("rocket"), F.lit("unknown")).alias("rocket"),
+        F.coalesce(F.col("launchpad"), F.lit("unknown")).alias("launchpad"),
+        F.coalesce(F.col("year").cast("string"), F.lit("unknown")).alias("year_label"), *numeric,
         F.col("success").cast("double").alias("label"))
 
 
