@@ -56,24 +56,23 @@ def flag_domain(table: DataFrame, table_name: str) -> DataFrame:
     return wide.select(F.lit(table_name).alias("table_name"), F.inline(entries))
 
 
-def null_profile(table: DataFrame, table_name: str) -> DataFrame:
-    """Per column: rows, SQL nulls, blank strings (empty or only white space) and distinct
-    non-null values, all from one aggregation over the table."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(table.schema.fields):
+def column_cells(table: DataFrame, table_name: str) -> DataFrame:
+    """Every cell of a table as ``(table_name, column_name, value, is_null, is_blank)``, the value as
+    text (distinct texts are distinct values for every stored column type)."""
+    cells = []
+    for field in table.schema.fields:
         c = F.col(f"`{field.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        if isinstance(field.dataType, StringType):
-            aggs.append(F.count_if(c.rlike(r"^\s*$")).alias(f"b{i}"))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(f"b{i}"))
-        aggs.append(F.countDistinct(c).alias(f"d{i}"))
-    wide = table.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                                 F.col(f"n{i}").alias("nulls"),
-                                 F.col(f"b{i}").cast("long").alias("blanks"),
-                                 F.col(f"d{i}").alias("distinct_values"))
-                        for i, f in enumerate(table.schema.fields)])
-    return wide.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("rows"),
-                       F.inline(entries)).select(
-        "table_name", "column_name", "rows", "nulls", "blanks", "distinct_values")
+        blank = c.rlike(r"^\s*$") if isinstance(field.dataType, StringType) else F.lit(False)
+        cells.append(F.struct(F.lit(field.name).alias("column_name"), c.cast("string").alias("value"),
+                              c.isNull().alias("is_null"), F.coalesce(blank, F.lit(False)).alias("is_blank")))
+    return table.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*cells)))
+
+
+def null_profile(cells: DataFrame) -> DataFrame:
+    """Per (table, column): rows, SQL nulls, blank strings (empty or only white space) and distinct
+    non-null values, as one grouped aggregation over the cells of any number of tables. The
+    distinct count is planned as a partial aggregation on (table, column, value), so each task
+    only ships the distinct values it saw."""
+    return cells.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("is_null").alias("nulls"),
+        F.count_if("is_blank").alias("blanks"), F.countDistinct("value").alias("distinct_values"))

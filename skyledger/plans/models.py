@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.json_values import parse_json_value
 from skyledger.operators.timeline import running_total
+from skyledger.session import scratch_root
 from skyledger.sources import read_table
 
 def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
@@ -34,7 +35,7 @@ def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipelin
         stages.append(StandardScaler(inputCol="_numeric", outputCol="_scaled"))
         inputs.append("_scaled")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    stages.append(LogisticRegression(labelCol=label, featuresCol="features", regParam=0.1))
+    stages.append(LogisticRegression(labelCol=label, featuresCol="features", regParam=0.1, maxIter=30))
     return Pipeline(stages=stages)
 
 
@@ -73,7 +74,10 @@ def _landing_model(labelled: DataFrame):
 def landing_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of a successful landing for every attempted landing whose outcome is unknown,
     from a model trained on all attempted landings with a known outcome."""
-    rows = landing_attempts(spark, tables_dir)
+    # Checkpointed once: every pipeline stage and optimiser pass then reads stored features
+    # instead of re-running the joins that build them.
+    scratch_root(spark)
+    rows = landing_attempts(spark, tables_dir).checkpoint()
     labelled = rows.where(F.col("label").isin(0.0, 1.0))
     model = _landing_model(labelled)
     scored = model.transform(rows.where(F.col("label").isNull()))
@@ -83,7 +87,8 @@ def landing_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_model_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of the landing model: trained without the labelled rows whose id is divisible by 5,
     its ROC AUC on exactly those rows. One row: ``auc``, ``train_rows``, ``test_rows``."""
-    labelled = landing_attempts(spark, tables_dir).where(F.col("label").isin(0.0, 1.0))
+    scratch_root(spark)
+    labelled = landing_attempts(spark, tables_dir).where(F.col("label").isin(0.0, 1.0)).checkpoint()
     held = (F.col("id") % 5) == 0
     train, test = labelled.where(~held), labelled.where(held)
     model = _landing_model(train)
@@ -143,7 +148,8 @@ def launch_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def launch_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each upcoming launch succeeds, from a model trained on completed launches
     (rocket, pad, date and the flight and landing history of the launch's cores)."""
-    rows = launch_features(spark, tables_dir)
+    scratch_root(spark)
+    rows = launch_features(spark, tables_dir).checkpoint()
     trained = rows.where((F.col("upcoming") == 0) & F.col("label").isin(0.0, 1.0))
     model = _pipeline(OUTCOME_CATEGORICAL, OUTCOME_NUMERIC, "label").fit(trained)
     scored = model.transform(rows.where(F.col("upcoming") == 1))

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.integrity import flag_domain, null_profile
-from skyledger.schemas import FLAG_COLUMNS, STORED_TABLES
+from skyledger.operators.integrity import column_cells, flag_domain, null_profile
+from skyledger.schemas import FLAG_COLUMNS, SCHEMAS, STORED_TABLES
 from skyledger.sources import read_table
 
 
@@ -20,8 +20,9 @@ def check_flag_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column of every stored table: rows, nulls, blank strings and distinct values."""
-    parts = [null_profile(read_table(spark, tables_dir, t), t) for t in STORED_TABLES]
-    return reduce(DataFrame.unionByName, parts)
+    cells = reduce(DataFrame.unionByName,
+                   [column_cells(read_table(spark, tables_dir, t), t) for t in STORED_TABLES])
+    return null_profile(cells)
 
 
 def dangling_payload_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,3 +68,28 @@ WHERE rocket IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM rockets AS r WHERE r.id IS NOT NULL AND r.id = l.rocket)
 GROUP BY rocket
 """
+
+
+def _stored_columns(table: str) -> list[tuple[str, str]]:
+    """(name, type) of a stored table's columns, read from its DDL (stored tables are flat)."""
+    out = []
+    for part in SCHEMAS[table].split(", "):
+        name, typ = part.strip().split(" ", 1)
+        out.append((name.strip("`"), typ.strip().upper()))
+    return out
+
+
+def _profile_sql(table: str) -> str:
+    parts = []
+    for name, typ in _stored_columns(table):
+        col = f'"{name}"'
+        blank = (f"count(*) FILTER (WHERE regexp_matches({col}, '^\\s*$'))" if typ == "STRING"
+                 else "CAST(0 AS BIGINT)")
+        parts.append(f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {col} IS NULL) AS nulls, {blank} AS blanks,
+       count(DISTINCT {col}) AS distinct_values
+FROM {table}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_NULL_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t) for t in STORED_TABLES)

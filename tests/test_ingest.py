@@ -16,6 +16,7 @@ CASES = [
     (ingest.check_required_fields, ingest.CHECK_REQUIRED_FIELDS_SQL),
     (ingest.feed_record_counts, ingest.FEED_RECORD_COUNTS_SQL),
     (quality.check_flag_domain, quality.CHECK_FLAG_DOMAIN_SQL),
+    (quality.table_null_profile, quality.TABLE_NULL_PROFILE_SQL),
     (quality.dangling_payload_links, quality.DANGLING_PAYLOAD_LINKS_SQL),
     (quality.orphan_launch_rockets, quality.ORPHAN_LAUNCH_ROCKETS_SQL),
 ]
