@@ -120,22 +120,37 @@ def gaps_with_year(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(years, "launch_id", "left").select("year", "gap_days"))
 
 
-def nearest_rank(values: DataFrame, keys: list[str], value: str, fractions: dict[str, float]) -> DataFrame:
+def nearest_rank(values: DataFrame, keys: list[str], value: str, fractions: dict[str, float],
+                 bucket_width: float = 1.0) -> DataFrame:
     """Exact nearest-rank percentiles per group: the smallest value v such that at least the given
-    fraction of the group's values are <= v.
+    fraction of the group's values are <= v. Columns: ``keys``, ``_total`` and one per fraction.
 
-    Values are first counted per distinct ``(group, value)`` with map-side combining, and the
-    running counts are taken over those distinct values only, so no task ever holds a whole group.
+    Two-pass selection, so no task holds a whole group: first count values per
+    ``(group, bucket of width bucket_width)`` (map-side combined) and find, from that small table,
+    the bucket holding each target rank; then rank only the distinct values inside those buckets.
     """
-    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (counted.withColumn("_cum", F.sum("_n").over(w))
-           .withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys))))
-    aggs = [F.first("_total").alias("_total")]
+    bucketed = values.withColumn("_bucket", F.floor(F.col(value) / F.lit(bucket_width)))
+    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bucket = (per_bucket.withColumn("_cum", F.sum("_n").over(upto))
+                  .withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys))))
+    targets = None
     for name, p in fractions.items():
-        aggs.append(F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(p)), F.col(value)))
-                    .alias(name))
-    return cum.groupBy(*keys).agg(*aggs)
+        rank = F.ceil(F.col("_total") * F.lit(p))
+        hit = (per_bucket.where((F.col("_cum") >= rank) & (F.col("_cum") - F.col("_n") < rank))
+               .select(*keys, "_bucket", "_total", F.lit(name).alias("_q"),
+                       (rank - (F.col("_cum") - F.col("_n"))).alias("_rank_in_bucket")))
+        targets = hit if targets is None else targets.unionByName(hit)
+    key_match = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys]
+    t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_bucket").alias("_t_bucket"),
+                       "_total", "_q", "_rank_in_bucket")
+    inside = (bucketed.join(t, [*key_match, F.col("_bucket") == F.col("_t_bucket")])
+              .groupBy(*keys, "_q", "_rank_in_bucket", "_total", value).agg(F.count(F.lit(1)).alias("_m")))
+    within = Window.partitionBy(*keys, "_q").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = (inside.withColumn("_c", F.sum("_m").over(within))
+              .where(F.col("_c") >= F.col("_rank_in_bucket"))
+              .groupBy(*keys, "_total").pivot("_q", list(fractions)).agg(F.min(value)))
+    return picked
 
 
 def gap_days_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

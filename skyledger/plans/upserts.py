@@ -175,3 +175,12 @@ SELECT id AS launch_id, count(*) AS versions, arg_min_null(date_unix, s) AS firs
        (arg_max_null(date_unix, s) - arg_min_null(date_unix, s)) / 86400.0 AS slip_days
 FROM cands GROUP BY id HAVING bool_or(s <> -1) AND count(*) >= 2
 """
+
+
+def payload_rejects_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skipped payload records per loadable batch and reason, with how many distinct launch ids
+    they named: the feed-quality figure to watch from one load to the next."""
+    rejects = payload_link_rejects(spark, tables_dir)
+    return (rejects.groupBy("batch", "reason")
+            .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("launch_id").alias("launch_ids"))
+            .orderBy("batch", "reason"))

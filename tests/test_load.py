@@ -114,3 +114,16 @@ def test_every_version_equals_the_merge_of_its_batches(spark, small_dir, loaded)
         got_cores = read_table(spark, v.tables_dir, "launch_cores")
         assert _rows(got_cores, drop=("id", "core_pos")) == \
             _rows(merge.merged_cores(history, store), drop=("id", "core_pos"))
+
+
+def test_load_on_odd_tables_equals_the_one_shot_merge(spark, odd_dir):
+    root = fresh_dir(spark, "test-store")
+    versions = load.run_load(spark, odd_dir, odd_dir, root)
+    current = latest_tables(spark, root)
+    for table, job in (("rockets", upserts.upsert_rockets), ("launches", upserts.upsert_launches),
+                       ("launch_dates", upserts.upsert_launch_dates), ("payloads", upserts.upsert_payloads)):
+        assert _rows(read_table(spark, current, table)) == _rows(job(spark, odd_dir)), table
+    got = read_table(spark, current, "launch_cores")
+    want = upserts.replace_launch_cores(spark, odd_dir)
+    assert _rows(got, drop=("id", "core_pos")) == _rows(want, drop=("id", "core_pos"))
+    assert [v.batch for v in versions] == sorted({v.batch for v in versions})

@@ -126,3 +126,11 @@ def test_two_key_rule_on_a_made_up_case(spark):
     cands = spark.createDataFrame(rows, "id string, name string, _batch long, _seq long")
     left = survivors(conflict_history(cands)).select("id", "name").collect()
     assert sorted((r.id or "", r.name) for r in left) == [("", "C"), ("", "D"), ("R2", "B")]
+
+
+def test_rejects_by_batch_sum_to_the_rejects(spark, case):
+    tables, _, model = case
+    got = upserts.payload_rejects_by_batch(spark, tables).toPandas()
+    want = pd.DataFrame(model["rejects"], columns=["seq", "batch", "payload_id", "launch_id", "reason"])
+    counts = want.groupby(["batch", "reason"]).size()
+    assert {(r.batch, r.reason): r.records for r in got.itertuples()} == counts.to_dict()
