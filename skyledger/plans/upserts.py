@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import merge
+from skyledger.operators import flatten, merge
 from skyledger.operators.merge import Feeds, Store
+from skyledger.plans.ingest import FLATTEN_LAUNCH_FEED_SQL
 from skyledger.sources import read_table
 
 
@@ -184,3 +185,57 @@ def payload_rejects_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (rejects.groupBy("batch", "reason")
             .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("launch_id").alias("launch_ids"))
             .orderBy("batch", "reason"))
+
+
+PAYLOAD_LINK_REJECTS_SQL = f"""
+{_LAUNCH_CANDS},
+presence AS (
+  SELECT n.id, n.b AS from_b,
+         (SELECT d.b FROM cands AS d WHERE d.s = least(n.next_id, n.next_name)) AS to_b
+  FROM nexts AS n
+)
+SELECT p.seq, p.batch, p.id AS payload_id, p.launch AS launch_id,
+       CASE WHEN p.launch IS NULL OR p.launch = '' THEN 'no launch' ELSE 'missing launch' END AS reason
+FROM payload_feed AS p
+WHERE p.batch NOT IN (SELECT batch FROM bad)
+  AND (p.launch IS NULL OR p.launch = ''
+       OR NOT EXISTS (SELECT 1 FROM presence AS e
+                      WHERE e.id = p.launch AND e.from_b <= p.batch
+                        AND (e.to_b IS NULL OR e.to_b > p.batch)))
+"""
+
+PAYLOAD_REJECTS_BY_BATCH_SQL = f"""
+SELECT batch, reason, count(*) AS records, count(DISTINCT launch_id) AS launch_ids
+FROM ({PAYLOAD_LINK_REJECTS_SQL}) AS r
+GROUP BY batch, reason ORDER BY batch, reason
+"""
+
+
+_LAUNCH_COLUMN_LIST = ", ".join(f'"{c}"' for c in flatten.LAUNCH_COLUMNS)
+
+UPSERT_LAUNCHES_SQL = f"""
+WITH {_GOOD_BATCH},
+flat AS ({FLATTEN_LAUNCH_FEED_SQL.replace("FROM launch_feed", "FROM launch_feed WHERE batch NOT IN (SELECT batch FROM bad)")}),
+cands AS (
+  SELECT {_LAUNCH_COLUMN_LIST}, -1 AS s FROM launches
+  UNION ALL
+  SELECT {_LAUNCH_COLUMN_LIST}, seq FROM flat
+)
+SELECT {_LAUNCH_COLUMN_LIST} FROM cands AS c
+WHERE NOT EXISTS (SELECT 1 FROM cands AS d WHERE d.s > c.s AND (d.id = c.id OR d.name = c.name))
+"""
+
+UPSERT_LAUNCH_DATES_SQL = f"""
+WITH {_GOOD_BATCH},
+cands AS (
+  SELECT launch_id, date_utc, date_local, date_precision, static_fire_date_utc,
+         static_fire_date_unix, -1 AS s
+  FROM launch_dates
+  UNION ALL
+  SELECT id, date_utc, date_local, date_precision, static_fire_date_utc, static_fire_date_unix, seq
+  FROM launch_feed WHERE batch NOT IN (SELECT batch FROM bad)
+)
+SELECT launch_id, date_utc, date_local, date_precision, static_fire_date_utc, static_fire_date_unix
+FROM cands
+QUALIFY row_number() OVER (PARTITION BY launch_id ORDER BY s DESC) = 1
+"""

@@ -113,6 +113,10 @@ def test_unlinked(spark, case):
     (upserts.displaced_launches, upserts.DISPLACED_LAUNCHES_SQL),
     (upserts.name_eviction_audit, upserts.NAME_EVICTION_AUDIT_SQL),
     (upserts.launch_date_slips, upserts.LAUNCH_DATE_SLIPS_SQL),
+    (upserts.payload_link_rejects, upserts.PAYLOAD_LINK_REJECTS_SQL),
+    (upserts.upsert_launches, upserts.UPSERT_LAUNCHES_SQL),
+    (upserts.upsert_launch_dates, upserts.UPSERT_LAUNCH_DATES_SQL),
+    (upserts.payload_rejects_by_batch, upserts.PAYLOAD_REJECTS_BY_BATCH_SQL),
 ])
 def test_reference_sql(spark, case, job, sql):
     tables = case[0]
