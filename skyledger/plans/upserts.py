@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import flatten, merge
 from skyledger.operators.merge import Feeds, Store
-from skyledger.plans.ingest import FLATTEN_LAUNCH_FEED_SQL
+from skyledger.plans.ingest import FLATTEN_LAUNCH_FEED_SQL, FLATTEN_PAYLOAD_FEED_SQL
 from skyledger.sources import read_table
 
 
@@ -239,3 +239,54 @@ SELECT launch_id, date_utc, date_local, date_precision, static_fire_date_utc, st
 FROM cands
 QUALIFY row_number() OVER (PARTITION BY launch_id ORDER BY s DESC) = 1
 """
+
+
+_PAYLOAD_COLUMN_LIST = ", ".join(flatten.PAYLOAD_COLUMNS)
+
+_PAYLOAD_VERSIONS = f"""
+{_LAUNCH_CANDS},
+presence AS (
+  SELECT n.id, n.b AS from_b,
+         (SELECT d.b FROM cands AS d WHERE d.s = least(n.next_id, n.next_name)) AS to_b
+  FROM nexts AS n
+),
+flat AS ({FLATTEN_PAYLOAD_FEED_SQL.replace("FROM payload_feed", ", batch FROM payload_feed")}),
+accepted AS (
+  SELECT f.* FROM flat AS f
+  WHERE f.batch NOT IN (SELECT batch FROM bad) AND f.launch_id <> ''
+    AND EXISTS (SELECT 1 FROM presence AS e WHERE e.id = f.launch_id AND e.from_b <= f.batch
+                AND (e.to_b IS NULL OR e.to_b > f.batch))
+),
+newest AS (
+  SELECT * FROM accepted WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+  UNION ALL SELECT * FROM accepted WHERE id IS NULL
+),
+versions AS (
+  SELECT {_PAYLOAD_COLUMN_LIST}, 0 AS w, launch_id AS old_launch_id, true AS is_stored
+  FROM payloads AS p
+  WHERE p.id IS NULL OR p.id NOT IN (SELECT id FROM newest WHERE id IS NOT NULL)
+  UNION ALL
+  SELECT {_PAYLOAD_COLUMN_LIST}, batch, NULL, false FROM newest
+),
+final AS (
+  SELECT v.* REPLACE (CASE WHEN EXISTS (SELECT 1 FROM presence AS e
+                                        WHERE e.id = v.launch_id AND e.to_b > v.w)
+                           THEN NULL ELSE v.launch_id END AS launch_id)
+  FROM versions AS v
+)"""
+
+UPSERT_PAYLOADS_SQL = f"""
+{_PAYLOAD_VERSIONS}
+SELECT {_PAYLOAD_COLUMN_LIST} FROM final
+"""
+
+UNLINKED_PAYLOADS_SQL = f"""
+{_PAYLOAD_VERSIONS}
+SELECT id, old_launch_id FROM final
+WHERE is_stored AND old_launch_id IS NOT NULL AND launch_id IS NULL
+UNION ALL
+SELECT p.id, p.launch_id AS old_launch_id
+FROM payloads AS p JOIN final AS f ON f.id = p.id AND NOT f.is_stored
+WHERE p.launch_id IS NOT NULL AND f.launch_id IS NULL
+"""

@@ -116,6 +116,8 @@ def test_unlinked(spark, case):
     (upserts.payload_link_rejects, upserts.PAYLOAD_LINK_REJECTS_SQL),
     (upserts.upsert_launches, upserts.UPSERT_LAUNCHES_SQL),
     (upserts.upsert_launch_dates, upserts.UPSERT_LAUNCH_DATES_SQL),
+    (upserts.upsert_payloads, upserts.UPSERT_PAYLOADS_SQL),
+    (upserts.unlinked_payloads, upserts.UNLINKED_PAYLOADS_SQL),
     (upserts.payload_rejects_by_batch, upserts.PAYLOAD_REJECTS_BY_BATCH_SQL),
 ])
 def test_reference_sql(spark, case, job, sql):
