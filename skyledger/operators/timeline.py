@@ -16,17 +16,18 @@ DAY_SECONDS = 86400
 
 
 def previous_time(df: DataFrame, key: str, ts: str, out: str = "prev_ts",
-                  bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                  bucket_seconds: int = DAY_SECONDS, tie_break: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out``: the ``ts`` of the row just before, among rows of the same non-null ``key``.
 
-    Rows are ordered by ``ts``. Rows with NULL ``ts`` get NULL and are never a predecessor; the
-    first dated row of a key gets NULL. Among rows with equal ``ts`` one gets the earlier time and
-    the others that same ``ts`` (a gap of zero). Rows with a NULL key get NULL.
+    Rows are ordered by ``ts`` (then ``tie_break``). Rows with NULL ``ts`` get NULL and are never a
+    predecessor; the first dated row of a key gets NULL. Among rows with equal ``ts`` the first
+    gets the earlier time and the others that same ``ts`` (a gap of zero). Rows with a NULL key
+    get NULL.
     """
     bucket = F.floor(F.col(ts) / F.lit(bucket_seconds))
     dated = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_bucket", bucket)
     within = dated.withColumn(
-        "_prev_in_bucket", F.lag(ts).over(Window.partitionBy(key, "_bucket").orderBy(ts)))
+        "_prev_in_bucket", F.lag(ts).over(Window.partitionBy(key, "_bucket").orderBy(ts, *tie_break)))
     ends = (dated.groupBy(key, "_bucket").agg(F.max(ts).alias("_bucket_end"))
             .withColumn("_prev_bucket_end",
                         F.lag("_bucket_end").over(Window.partitionBy(key).orderBy("_bucket")))

@@ -87,7 +87,7 @@ FROM launch_cores WHERE landing_attempt = 1 GROUP BY reused
 def reuse_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every flight of a known core with the time of that core's previous dated flight."""
     flights = core_flight_times(spark, tables_dir).where(F.col("core_id").isNotNull())
-    with_prev = previous_time(flights, "core_id", "date_unix", out="prev_date_unix")
+    with_prev = previous_time(flights, "core_id", "date_unix", out="prev_date_unix", tie_break=("id",))
     return with_prev.withColumn(
         "gap_days", (F.col("date_unix") - F.col("prev_date_unix")) / F.lit(DAY))
 

@@ -28,6 +28,7 @@ from skyledger.operators.integrity import bad_batches
 from skyledger.operators.merge import Feeds, Store
 from skyledger.plans import reports
 from skyledger.plans.ingest import feed_records
+from skyledger.plans.upserts import PAYLOAD_LINK_REJECTS_SQL
 from skyledger.session import fresh_dir
 from skyledger.sources import read_table
 from skyledger.sources.store import (StoreFiles, Version, commit, committed_versions,
@@ -216,3 +217,31 @@ def refresh_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("top_customers").alias("report"), F.col("customer").alias("label"),
         F.col("payload_count").alias("count"), F.col("rank").cast("double").alias("value"))
     return q1.unionByName(q2).unionByName(q3).unionByName(q4)
+
+
+LOAD_FEEDS_SQL = f"""
+WITH bad AS (
+  SELECT batch FROM launch_feed
+  WHERE id IS NULL OR name IS NULL OR flight_number IS NULL OR upcoming IS NULL
+  UNION SELECT batch FROM rocket_feed WHERE name IS NULL
+),
+records AS (
+  SELECT 'rockets' AS feed, batch FROM rocket_feed
+  UNION ALL SELECT 'launches', batch FROM launch_feed
+  UNION ALL SELECT 'payloads', batch FROM payload_feed
+),
+fetched AS (
+  SELECT batch, count(*) FILTER (WHERE feed = 'rockets') AS rockets_fetched,
+         count(*) FILTER (WHERE feed = 'launches') AS launches_fetched,
+         count(*) FILTER (WHERE feed = 'payloads') AS payloads_fetched
+  FROM records GROUP BY batch
+),
+rejected AS (SELECT batch, count(*) AS n FROM ({PAYLOAD_LINK_REJECTS_SQL}) AS r GROUP BY batch)
+SELECT f.batch, CASE WHEN f.batch IN (SELECT batch FROM bad) THEN 'rejected' ELSE 'applied' END AS status,
+       f.rockets_fetched, f.launches_fetched, f.payloads_fetched,
+       CASE WHEN f.batch NOT IN (SELECT batch FROM bad) THEN f.payloads_fetched - coalesce(r.n, 0) END
+         AS payloads_accepted,
+       CASE WHEN f.batch NOT IN (SELECT batch FROM bad) THEN coalesce(r.n, 0) END AS payloads_rejected
+FROM fetched AS f LEFT JOIN rejected AS r ON r.batch = f.batch
+ORDER BY f.batch
+"""

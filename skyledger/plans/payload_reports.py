@@ -91,6 +91,19 @@ def heaviest_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rank", "launch_id", "name", "year", "total_mass_kg", "payloads").orderBy("rank")
 
 
+HEAVIEST_LAUNCHES_SQL = """
+WITH m AS (
+  SELECT launch_id, count(*) AS payloads, count(mass_kg) AS with_mass, sum(mass_kg) AS total_mass_kg
+  FROM payloads WHERE launch_id IS NOT NULL GROUP BY launch_id
+)
+SELECT CAST(row_number() OVER (ORDER BY m.total_mass_kg DESC, l.id) AS INTEGER) AS rank,
+       l.id AS launch_id, l.name, l.year, m.total_mass_kg, m.payloads
+FROM m JOIN launches AS l ON l.id = m.launch_id
+WHERE m.with_mass > 0
+ORDER BY rank LIMIT 25
+"""
+
+
 def payload_mass_by_orbit_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload count and mass per orbit and launch year, for payloads linked to a known launch."""
     payloads = read_table(spark, tables_dir, "payloads").select("launch_id", "orbit", "mass_kg")

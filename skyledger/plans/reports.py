@@ -169,3 +169,35 @@ ORDER BY payload_count DESC, {name}
 
 TOP_MANUFACTURERS_SQL = _token_count_sql("manufacturers_json", "manufacturer")
 TOP_CUSTOMERS_SQL = _token_count_sql("customers_json", "customer")
+
+
+def _top_sql(column: str, name: str, k: int) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY payload_count DESC, {name}) AS INTEGER) AS rank, {name}, payload_count
+FROM ({_token_count_sql(column, name)}) AS c
+ORDER BY rank
+LIMIT {k}
+"""
+
+
+def _shares_sql(column: str, name: str, n: int) -> str:
+    return f"""
+WITH c AS ({_token_count_sql(column, name)}),
+r AS (SELECT row_number() OVER (ORDER BY payload_count DESC, {name}) AS rank, {name}, payload_count FROM c),
+t AS (SELECT count(*) AS tokens, sum(payload_count) AS total FROM c),
+slices AS (
+  SELECT rank, {name}, payload_count, false AS is_other FROM r WHERE rank <= {n}
+  UNION ALL
+  SELECT {n + 1}, 'other', CAST(sum(payload_count) AS BIGINT), true FROM r
+  WHERE rank > {n} HAVING count(*) > 0
+)
+SELECT CAST(rank AS INTEGER) AS rank, {name}, payload_count,
+       {pct_sql("payload_count", "(SELECT total FROM t)", 1)} AS share_pct, is_other
+FROM slices ORDER BY rank
+"""
+
+
+TOP_MANUFACTURERS_25_SQL = _top_sql("manufacturers_json", "manufacturer", 25)
+TOP_CUSTOMERS_25_SQL = _top_sql("customers_json", "customer", 25)
+MANUFACTURER_SHARES_TOP8_SQL = _shares_sql("manufacturers_json", "manufacturer", 8)
+CUSTOMER_SHARES_TOP8_SQL = _shares_sql("customers_json", "customer", 8)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from skyledger.functions.columns import date_parts, is_blank, normalize_token, pct_half_up
 from skyledger.operators.merge import Feeds
 from skyledger.plans import load
+from skyledger.plans.sql_snippets import pct_sql
 from skyledger.schemas import FEED_TABLES, struct_type
 from skyledger.session import fresh_dir
 from skyledger.sources import stream_table
@@ -331,3 +332,51 @@ def stream_load_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run_to_end(start_load_feeds(spark, streams, tables_dir, root))
     return finish_load(spark, tables_dir, root)
 
+
+
+# Reference SQL: what each streaming job holds once the whole input has arrived.
+
+STREAM_LATEST_LAUNCHES_SQL = """
+SELECT id, max(seq) AS seq, arg_max(batch, seq) AS batch, arg_max_null(name, seq) AS name,
+       arg_max_null(date_unix, seq) AS date_unix, arg_max_null(upcoming, seq) AS upcoming,
+       arg_max_null(success, seq) AS success, count(*) AS versions
+FROM launch_feed WHERE id IS NOT NULL GROUP BY id
+"""
+
+STREAM_FAILURE_RATE_BY_YEAR_SQL = f"""
+WITH cur AS (
+  SELECT * FROM launch_feed WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+), y AS (
+  SELECT CASE WHEN regexp_matches(date_utc, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN CAST(substr(date_utc, 1, 4) AS INTEGER) END AS year, success
+  FROM cur WHERE upcoming = false AND success IS NOT NULL
+)
+SELECT year, count(*) FILTER (WHERE NOT success) AS failures,
+       count(*) FILTER (WHERE success) AS successes, count(*) AS total,
+       {pct_sql("count(*) FILTER (WHERE NOT success)", "count(*)")} AS failure_rate_pct
+FROM y GROUP BY year ORDER BY year NULLS FIRST
+"""
+
+STREAM_MANUFACTURER_COUNTS_SQL = """
+SELECT trim(translate(m, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ') AS manufacturer,
+       count(*) AS payload_count
+FROM (SELECT unnest(manufacturers) AS m FROM payload_feed)
+WHERE m IS NOT NULL AND trim(m, ' ') <> ''
+GROUP BY 1
+"""
+
+STREAM_DAILY_FETCH_COUNTS_SQL = f"""
+WITH r AS (
+  SELECT 'launches' AS feed, batch, fetched_at FROM launch_feed
+  UNION ALL SELECT 'payloads', batch, fetched_at FROM payload_feed
+), marks AS (
+  SELECT batch, max(max(fetched_at)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                - INTERVAL {LATE_AFTER_SECONDS} SECOND AS watermark
+  FROM r GROUP BY batch
+)
+SELECT r.feed, CAST(r.fetched_at AS DATE) AS day, count(*) AS records
+FROM r JOIN marks USING (batch)
+WHERE marks.watermark IS NULL OR r.fetched_at >= marks.watermark
+GROUP BY 1, 2
+"""

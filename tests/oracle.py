@@ -22,6 +22,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, pd.Timestamp) and v == v.normalize():
+        return v.date()
     if v is None:
         return None
     if isinstance(v, float):
