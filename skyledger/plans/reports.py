@@ -91,7 +91,7 @@ def mean_gap_days(flights: DataFrame) -> DataFrame:
 
 def avg_days_between_core_reuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean days between consecutive flights of the same core, all rows with an unknown core
-    treated as one core, as the original report computes it."""
+    treated as one core."""
     return mean_gap_days(core_flight_times(spark, tables_dir))
 
 

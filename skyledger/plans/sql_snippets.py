@@ -1,6 +1,6 @@
-"""Pieces shared by the DuckDB reference queries that sit beside the Spark jobs.
+"""Pieces shared by the DuckDB statements that sit beside the Spark jobs.
 
-The reference queries are plain SQL text over tables registered under their own names; tests
+Each statement says in plain SQL what its job returns, over tables registered under their own names; tests
 run them in DuckDB and compare with the Spark result.
 """
 

@@ -107,7 +107,7 @@ def launch_date_slips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.date_slips(store, feeds)
 
 
-# Reference SQL: the same rules written as DuckDB window queries over the raw tables.
+# The same rules stated as DuckDB window queries over the raw tables, for checking the jobs.
 
 _GOOD_BATCH = """
 bad AS (

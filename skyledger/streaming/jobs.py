@@ -334,7 +334,7 @@ def stream_load_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL: what each streaming job holds once the whole input has arrived.
+# What each streaming job holds once the whole input has arrived, stated in DuckDB SQL.
 
 STREAM_LATEST_LAUNCHES_SQL = """
 SELECT id, max(seq) AS seq, arg_max(batch, seq) AS batch, arg_max_null(name, seq) AS name,

@@ -1,4 +1,4 @@
-"""Launch, core and payload reports against DuckDB reference queries; approximate reports
+"""Launch, core and payload reports against DuckDB statements of the same results; approximate reports
 against exact answers computed in DuckDB."""
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), duck(tables, sql))
 

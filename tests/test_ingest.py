@@ -1,4 +1,4 @@
-"""Feed flattening, batch checks and stored-table audits against DuckDB reference queries."""
+"""Feed flattening, batch checks and stored-table audits against DuckDB statements of the same results."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), duck(tables, sql))
 

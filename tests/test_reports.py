@@ -1,4 +1,4 @@
-"""The standing reports against their DuckDB reference queries, on the sample and odd tables."""
+"""The standing reports against DuckDB statements of the same results, on the sample and odd tables."""
 
 from __future__ import annotations
 
@@ -19,6 +19,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_report_matches_reference_sql(spark, request, which, job, sql, ordered):
+def test_report_matches_duckdb_sql(spark, request, which, job, sql, ordered):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), duck(tables, sql), ordered=ordered)

@@ -120,7 +120,7 @@ def test_unlinked(spark, case):
     (upserts.unlinked_payloads, upserts.UNLINKED_PAYLOADS_SQL),
     (upserts.payload_rejects_by_batch, upserts.PAYLOAD_REJECTS_BY_BATCH_SQL),
 ])
-def test_reference_sql(spark, case, job, sql):
+def test_duckdb_sql(spark, case, job, sql):
     tables = case[0]
     assert_same_rows(job(spark, tables), duck(tables, sql))
 
