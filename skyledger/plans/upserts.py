@@ -290,3 +290,38 @@ SELECT p.id, p.launch_id AS old_launch_id
 FROM payloads AS p JOIN final AS f ON f.id = p.id AND NOT f.is_stored
 WHERE p.launch_id IS NOT NULL AND f.launch_id IS NULL
 """
+
+
+def _changed_column_sql(column: str) -> str:
+    def text(side: str) -> str:
+        return f'CAST({side}."{column}" AS VARCHAR)'
+
+    def value(side: str) -> str:
+        if column in merge.JSON_LAUNCH_COLUMNS:
+            return (f'CASE WHEN json_valid({side}."{column}") THEN CAST(json({side}."{column}") AS VARCHAR) '
+                    f'ELSE {side}."{column}" END')
+        return text(side)
+    return f"""SELECT c.s AS seq, c.id AS launch_id, '{column}' AS column_name,
+       {text('e')} AS old_value, {text('c')} AS new_value
+FROM pairs WHERE {value('e')} IS DISTINCT FROM {value('c')}"""
+
+
+FEED_CHANGE_LOG_SQL = f"""
+WITH {_GOOD_BATCH},
+flat AS ({FLATTEN_LAUNCH_FEED_SQL.replace("FROM launch_feed", "FROM launch_feed WHERE batch NOT IN (SELECT batch FROM bad)")}),
+cands AS (
+  SELECT {_LAUNCH_COLUMN_LIST}, -1 AS s FROM launches
+  UNION ALL
+  SELECT {_LAUNCH_COLUMN_LIST}, seq FROM flat
+),
+nexts AS (
+  SELECT c.*,
+    (SELECT min(d.s) FROM cands d WHERE d.s > c.s AND d.id = c.id) AS next_id,
+    (SELECT min(d.s) FROM cands d WHERE d.s > c.s AND d.name = c.name) AS next_name
+  FROM cands c
+),
+pairs AS (
+  SELECT e, c FROM nexts AS e JOIN cands AS c ON c.s = e.next_id
+  WHERE e.next_name IS NULL OR e.next_id <= e.next_name
+)
+""" + "\nUNION ALL\n".join(_changed_column_sql(c) for c in merge.CHANGE_COLUMNS)

@@ -118,6 +118,7 @@ def test_unlinked(spark, case):
     (upserts.upsert_launch_dates, upserts.UPSERT_LAUNCH_DATES_SQL),
     (upserts.upsert_payloads, upserts.UPSERT_PAYLOADS_SQL),
     (upserts.unlinked_payloads, upserts.UNLINKED_PAYLOADS_SQL),
+    (upserts.feed_change_log, upserts.FEED_CHANGE_LOG_SQL),
     (upserts.payload_rejects_by_batch, upserts.PAYLOAD_REJECTS_BY_BATCH_SQL),
 ])
 def test_duckdb_sql(spark, case, job, sql):
