@@ -5,12 +5,18 @@ marker naming them. A micro-batch replayed after a failure finds its marker and
 outputs are neither lost nor repeated. Readers take only committed folders. A keyed table is the
 union of its committed epochs with the newest epoch winning per key (merge on read), which keeps
 each micro-batch's write proportional to what changed rather than to the whole table.
+
+Every so many epochs an output is compacted: its rows up to that epoch are reduced (newest row
+per key, sums per group, or kept as they are) into one snapshot, committed with its own marker.
+Readers start from the newest snapshot and add only the epochs after it, so reading stays
+proportional to the table, not to the length of the stream's history.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +24,7 @@ from pyspark.sql import functions as F
 from skyledger.sources.store import StoreFiles
 
 MARKERS = "_epochs"
+SNAPSHOTS = "_snapshots"
 
 
 class EpochLog:
@@ -44,17 +51,51 @@ class EpochLog:
             paths[name] = path
         self.files.write_new(self._marker(epoch), json.dumps({"epoch": epoch, "paths": paths}))
 
+    def _latest_snapshot(self, name: str) -> tuple[int, str] | None:
+        folder = f"{self.root}/{SNAPSHOTS}/{name}"
+        if not self.files.exists(folder):
+            return None
+        names = sorted(str(st.getPath().getName()) for st in self.files.fs.listStatus(self.files._path(folder)))
+        if not names:
+            return None
+        m = json.loads(self.files.read_text(f"{folder}/{names[-1]}"))
+        return m["epoch"], m["path"]
+
     def _paths(self, name: str) -> list[tuple[int, str]]:
-        out = []
+        """Committed folders of one output: the newest snapshot, then the epochs after it."""
+        snapshot = self._latest_snapshot(name)
+        out = [snapshot] if snapshot else []
+        after = snapshot[0] if snapshot else -1
         marker_dir = f"{self.root}/{MARKERS}"
         if not self.files.exists(marker_dir):
             return out
         for status in self.files.fs.listStatus(self.files._path(marker_dir)):
+            epoch = int(str(status.getPath().getName()).split(".")[0])
+            if epoch <= after:
+                continue
             m = json.loads(self.files.read_text(str(status.getPath())))
             if name in m["paths"]:
                 out.append((m["epoch"], m["paths"][name]))
         return sorted(out)
 
+    def compact(self, name: str, schema: str, reduce: Callable[[DataFrame], DataFrame], upto: int) -> None:
+        """Reduce the committed rows of ``name`` up to epoch ``upto`` (with their ``_epoch``) into
+        one snapshot holding ``schema``'s columns."""
+        marker = f"{self.root}/{SNAPSHOTS}/{name}/{upto:012d}.json"
+        if self.files.exists(marker):
+            return
+        rows = self.read(name, schema).where(F.col("_epoch") <= upto)
+        path = f"{self.root}/{name}/snapshot={upto:012d}-{uuid.uuid4().hex[:12]}"
+        reduce(rows).write.mode("errorifexists").parquet(path)
+        self.files.write_new(marker, json.dumps({"epoch": upto, "path": path}))
+
+    def maybe_compact(self, epoch: int, outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
+                      every: int = 50) -> None:
+        """Compact the given outputs after every ``every``-th epoch."""
+        if (epoch + 1) % every == 0:
+            for name, (schema, reduce) in outputs.items():
+                self.compact(name, schema, reduce, epoch)
+
     def read(self, name: str, schema: str) -> DataFrame:
         """All committed rows of one output, with the ``_epoch`` that wrote them."""
         parts = [self.spark.read.schema(schema).parquet(p).withColumn("_epoch", F.lit(e).cast("long"))
@@ -68,7 +109,27 @@ class EpochLog:
 
     def read_keyed(self, name: str, schema: str, key: str) -> DataFrame:
         """The newest committed row per key (merge on read)."""
-        rows = self.read(name, schema)
-        w = Window.partitionBy(key).orderBy(F.col("_epoch").desc())
-        return (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-                .drop("_rn", "_epoch"))
+        return newest_per_key(self.read(name, schema), key).drop("_epoch")
+
+
+def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """The row with the greatest ``_epoch`` per key (without ``_epoch``: any single version)."""
+    if "_epoch" not in rows.columns:
+        rows = rows.withColumn("_epoch", F.lit(0))
+    w = Window.partitionBy(key).orderBy(F.col("_epoch").desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def keep_newest(key: str) -> Callable[[DataFrame], DataFrame]:
+    """A compaction reducer for keyed tables: the newest row per key."""
+    return lambda rows: newest_per_key(rows, key).drop("_epoch")
+
+
+def sum_per_group(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A compaction reducer for additive outputs: ``values`` added up per ``keys``."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """A compaction reducer for append-only outputs: every row."""
+    return rows.drop("_epoch")

@@ -25,9 +25,13 @@ from skyledger.schemas import FEED_TABLES, struct_type
 from skyledger.session import fresh_dir
 from skyledger.sources import stream_table
 from skyledger.sources.landed import classify_lines, typed_records
-from skyledger.streaming.epochs import EpochLog
+from skyledger.streaming.epochs import EpochLog, keep_all, keep_newest, sum_per_group
 
 LATE_AFTER_SECONDS = 48 * 3600
+BATCH_MAX_SCHEMA = "batch bigint, max_fetched timestamp_ntz"
+DAILY_SCHEMA = "feed string, day date, records bigint"
+LATE_SCHEMA = "feed string, seq bigint, batch bigint, fetched_at timestamp_ntz, watermark timestamp_ntz"
+QUARANTINE_SCHEMA = "line_id bigint, feed string, batch bigint, file string, status string, body string"
 
 
 def _start(df: DataFrame, state_root: str, handler, mode: str = "append",
@@ -63,6 +67,7 @@ def start_latest_launches(spark: SparkSession, launch_stream: DataFrame, state_r
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
         log.write_epoch(epoch, {"latest": batch_df.select("id", "c.*", "versions")})
+        log.maybe_compact(epoch, {"latest": (LATEST_SCHEMA, keep_newest("id"))})
 
     return _start(agg, state_root, handle, mode="update", available_now=available_now)
 
@@ -125,6 +130,8 @@ def start_failure_rate_by_year(spark: SparkSession, launch_stream: DataFrame, st
     def handle(batch_df: DataFrame, epoch: int) -> None:
         summed = batch_df.groupBy("year").agg(*[F.sum(c).alias(c) for c in ("failures", "successes", "total")])
         log.write_epoch(epoch, {"deltas": summed})
+        log.maybe_compact(epoch, {"deltas": (DELTA_SCHEMA, sum_per_group(
+            ["year"], ["failures", "successes", "total"]))})
 
     return _start(deltas, state_root, handle, mode="append", available_now=available_now)
 
@@ -158,6 +165,8 @@ def start_manufacturer_counts(spark: SparkSession, payload_stream: DataFrame, st
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
         log.write_epoch(epoch, {"counts": batch_df})
+        log.maybe_compact(epoch, {"counts": ("manufacturer string, payload_count bigint",
+                                             keep_newest("manufacturer"))})
 
     return _start(counts, state_root, handle, mode="update", available_now=available_now)
 
@@ -193,7 +202,7 @@ def start_daily_fetch_counts(spark: SparkSession, launch_stream: DataFrame, payl
         if log.committed(epoch):
             return
         mine = batch_df.groupBy("batch").agg(F.max("fetched_at").alias("max_fetched"))
-        seen = (log.read("batch_max", "batch bigint, max_fetched timestamp_ntz").drop("_epoch")
+        seen = (log.read("batch_max", BATCH_MAX_SCHEMA).drop("_epoch")
                 .unionByName(mine).groupBy("batch").agg(F.max("max_fetched").alias("max_fetched")))
         # A running maximum over the per-batch table (one row per batch number).
         earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
@@ -205,18 +214,22 @@ def start_daily_fetch_counts(spark: SparkSession, launch_stream: DataFrame, payl
             .agg(F.count(F.lit(1)).alias("records"))
         late = judged.where(F.col("late")).select("feed", "seq", "batch", "fetched_at", "watermark")
         log.write_epoch(epoch, {"batch_max": mine, "counts": kept, "late": late})
+        log.maybe_compact(epoch, {
+            "batch_max": (BATCH_MAX_SCHEMA, lambda rows: rows.groupBy("batch").agg(
+                F.max("max_fetched").alias("max_fetched"))),
+            "counts": (DAILY_SCHEMA, sum_per_group(["feed", "day"], ["records"])),
+            "late": (LATE_SCHEMA, keep_all)})
 
     return _start(records, state_root, handle, available_now=available_now)
 
 
 def daily_fetch_counts_table(spark: SparkSession, state_root: str) -> DataFrame:
-    counts = EpochLog(spark, state_root).read("counts", "feed string, day date, records bigint")
+    counts = EpochLog(spark, state_root).read("counts", DAILY_SCHEMA)
     return counts.groupBy("feed", "day").agg(F.sum("records").cast("long").alias("records"))
 
 
 def late_records_table(spark: SparkSession, state_root: str) -> DataFrame:
-    return EpochLog(spark, state_root).read(
-        "late", "feed string, seq bigint, batch bigint, fetched_at timestamp_ntz, watermark timestamp_ntz")
+    return EpochLog(spark, state_root).read("late", LATE_SCHEMA).drop("_epoch")
 
 
 def stream_daily_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,13 +258,13 @@ def start_feed_lines_quarantine(spark: SparkSession, line_stream: DataFrame, sta
             outputs[table] = typed_records(classified, feed)
         log.write_epoch(epoch, outputs)
         classified.unpersist()
+        log.maybe_compact(epoch, {"quarantine": (QUARANTINE_SCHEMA, keep_all)})
 
     return _start(line_stream, state_root, handle, available_now=available_now)
 
 
 def quarantine_table(spark: SparkSession, state_root: str) -> DataFrame:
-    rows = EpochLog(spark, state_root).read(
-        "quarantine", "line_id bigint, feed string, batch bigint, file string, status string, body string")
+    rows = EpochLog(spark, state_root).read("quarantine", QUARANTINE_SCHEMA)
     return rows.select("line_id", "feed", "batch", "file", "status")
 
 
@@ -312,6 +325,7 @@ def start_load_feeds(spark: SparkSession, streams: dict[str, DataFrame], tables_
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
         log.write_epoch(epoch, {"staged": batch_df})
+        log.maybe_compact(epoch, {"staged": (ENVELOPE, keep_all)})
         _apply_complete(spark, log, tables_dir, f"{state_root}/store", end_of_input=False)
 
     return _start(envelopes, state_root, handle, available_now=available_now)

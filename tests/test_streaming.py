@@ -133,3 +133,23 @@ def test_load_feeds_stream(spark, small_dir, tmp_path):
     got = read_table(spark, current, "payloads").toPandas()
     exp = upserts.upsert_payloads(spark, small_dir).toPandas()
     assert sorted(rows_of(got, list(got.columns)), key=sort_key) == sorted(rows_of(exp, list(exp.columns)), key=sort_key)
+
+
+def test_compaction_keeps_results(spark, small_dir, tmp_path):
+    # Compact after every micro-batch: reads must then go through snapshots and still agree.
+    from skyledger.streaming import epochs
+    landing_dir = str(tmp_path / "landing")
+    land(small_dir, landing_dir, "payload_feed", (1, 2, 3, 4, 5))
+    root = fresh_dir(spark, "test-stream")
+    original = epochs.EpochLog.maybe_compact
+    epochs.EpochLog.maybe_compact = lambda self, epoch, outputs, every=1: original(self, epoch, outputs, 1)
+    try:
+        q = jobs.start_manufacturer_counts(
+            spark, stream_table(spark, landing_dir, "payload_feed", max_files_per_trigger=1), root)
+        q.awaitTermination()
+    finally:
+        epochs.EpochLog.maybe_compact = original
+    got = jobs.manufacturer_counts_table(spark, root)
+    want = duck(small_dir, jobs.STREAM_MANUFACTURER_COUNTS_SQL)
+    assert_same_rows(got, want)
+    assert os.path.isdir(os.path.join(root, "_snapshots", "counts"))
