@@ -25,6 +25,7 @@ from skyledger.schemas import FEED_TABLES, struct_type
 from skyledger.session import fresh_dir
 from skyledger.sources import stream_table
 from skyledger.sources.landed import classify_lines, typed_records
+from skyledger.sources.store import StoreFiles, committed_versions
 from skyledger.streaming.epochs import EpochLog, keep_all, keep_newest, sum_per_group
 
 LATE_AFTER_SECONDS = 48 * 3600
@@ -308,7 +309,11 @@ def complete_batches(staged: DataFrame, end_of_input: bool) -> DataFrame:
 
 def _apply_complete(spark: SparkSession, log: EpochLog, tables_dir: str, store_root: str,
                     end_of_input: bool) -> list:
+    done = committed_versions(StoreFiles(spark, store_root))
     staged = log.read("staged", ENVELOPE).drop("_epoch")
+    if done:
+        # Batches already committed are never applied again; the filter reaches the staging scan.
+        staged = staged.where(F.col("batch") > done[-1].batch)
     ready = staged.join(complete_batches(staged, end_of_input), "batch", "left_semi")
     return load.run_load_feeds(spark, staged_feeds(ready), tables_dir, store_root)
 

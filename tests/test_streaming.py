@@ -153,3 +153,13 @@ def test_compaction_keeps_results(spark, small_dir, tmp_path):
     want = duck(small_dir, jobs.STREAM_MANUFACTURER_COUNTS_SQL)
     assert_same_rows(got, want)
     assert os.path.isdir(os.path.join(root, "_snapshots", "counts"))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.stream_latest_launches, jobs.STREAM_LATEST_LAUNCHES_SQL),
+    (jobs.stream_failure_rate_by_year, jobs.STREAM_FAILURE_RATE_BY_YEAR_SQL),
+    (jobs.stream_manufacturer_counts, jobs.STREAM_MANUFACTURER_COUNTS_SQL),
+    (jobs.stream_daily_fetch_counts, jobs.STREAM_DAILY_FETCH_COUNTS_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_stream_jobs_on_odd_tables(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir, sql))
