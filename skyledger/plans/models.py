@@ -86,7 +86,8 @@ def landing_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_model_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of the landing model: trained without the labelled rows whose id is divisible by 5,
-    its ROC AUC on exactly those rows. One row: ``auc``, ``train_rows``, ``test_rows``."""
+    its ROC AUC on exactly those rows. Every labelled row is used, for training or for the
+    evaluation. One row: ``auc``, ``train_rows``, ``test_rows``."""
     scratch_root(spark)
     labelled = landing_attempts(spark, tables_dir).where(F.col("label").isin(0.0, 1.0)).checkpoint()
     held = (F.col("id") % 5) == 0
@@ -154,3 +155,8 @@ def launch_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _pipeline(OUTCOME_CATEGORICAL, OUTCOME_NUMERIC, "label").fit(trained)
     scored = model.transform(rows.where(F.col("upcoming") == 1))
     return scored.select("launch_id", "name", "date_unix", _probability(scored).alias("p_success"))
+
+
+def landing_model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing model's held-out ROC AUC with its training and evaluation row counts."""
+    return landing_model_holdout_auc(spark, tables_dir)
