@@ -90,8 +90,12 @@ def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str,
                             for f in (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)])
         records = feed_records(feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)
         # Batch numbers and per-batch figures are a few rows each; they drive the commit loop.
-        batches = sorted(r.batch for r in records.select("batch").distinct().collect())
-        rejected_batches = {r.batch for r in bad_batches(feeds.rocket_feed, feeds.launch_feed).collect()}
+        flagged = (records.select("batch").distinct()
+                   .join(bad_batches(feeds.rocket_feed, feeds.launch_feed)
+                         .withColumn("_rejected", F.lit(True)), "batch", "left")
+                   .collect())
+        batches = sorted(r.batch for r in flagged)
+        rejected_batches = {r.batch for r in flagged if r._rejected}
         if not batches:
             return committed_versions(files)
         work = f"{store_root}/work-{owner}"
