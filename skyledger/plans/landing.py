@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schemas import FEED_NAMES
+from skyledger.schemas import FEED_NAMES, REQUIRED_LAUNCH_FIELDS, REQUIRED_ROCKET_FIELDS, SCHEMAS
 from skyledger.sources import read_table
-from skyledger.sources.landed import auto_update_flags, classify_lines, typed_records
+from skyledger.sources.landed import FETCH_COLUMNS, auto_update_flags, classify_lines, typed_records
 
 
 def parse_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,3 +40,77 @@ def land_feed_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict
         typed_records(classified, feed).write.mode("errorifexists").parquet(f"{out_dir}/{table}")
         counts[table] = spark.read.parquet(f"{out_dir}/{table}").count()
     return counts
+
+
+# DuckDB statements of the same classification, generated from the feed schemas.
+
+_JSON_KINDS = {"BIGINT": ("BIGINT", "UBIGINT"), "DOUBLE": ("BIGINT", "UBIGINT", "DOUBLE"),
+               "BOOLEAN": ("BOOLEAN",), "STRING": ("VARCHAR",), "ARRAY": ("ARRAY",),
+               "STRUCT": ("OBJECT",)}
+
+
+def _record_field_kinds(table: str) -> list[tuple[str, str]]:
+    """(field, type family) of a feed table's record fields, split at top-level commas."""
+    fields, depth, cur = [], 0, ""
+    for ch in SCHEMAS[table] + ",":
+        depth += ch in "<("
+        depth -= ch in ">)"
+        if ch == "," and depth == 0:
+            name, typ = cur.strip().split(" ", 1)
+            fields.append((name.strip("`"), typ.strip().split("<")[0].split("(")[0].upper()))
+            cur = ""
+        else:
+            cur += ch
+    return [(n, t) for n, t in fields if n not in FETCH_COLUMNS]
+
+
+def _wrong_kind_sql(feed: str) -> str:
+    checks = []
+    for name, family in _record_field_kinds(FEED_NAMES[feed]):
+        kinds = ", ".join(f"'{k}'" for k in _JSON_KINDS[family])
+        checks.append(f"coalesce(json_type(j, '$.{name}') NOT IN ('NULL', {kinds}), false)")
+    return " OR ".join(checks)
+
+
+def _missing_sql(feed: str) -> str:
+    required = {"launches": REQUIRED_LAUNCH_FIELDS, "rockets": REQUIRED_ROCKET_FIELDS}.get(feed, ())
+    checks = [f"coalesce(json_type(j, '$.{name}'), 'NULL') = 'NULL'" for name in required]
+    return " OR ".join(checks) or "false"
+
+
+_TRIMMED_LINES = """
+lines AS (
+  SELECT *, trim(body, ' ' || chr(9) || chr(10)) AS t FROM feed_lines
+), checked AS (
+  SELECT *, coalesce(json_valid(t), false) AS is_json FROM lines
+), objects AS (
+  SELECT *, CASE WHEN is_json AND json_type(CASE WHEN is_json THEN t END) = 'OBJECT' THEN t END AS j
+  FROM checked
+)"""
+
+PARSE_FEED_LINES_SQL = f"""
+WITH {_TRIMMED_LINES}
+SELECT line_id, feed, batch,
+       CASE WHEN j IS NULL THEN 'bad_json'
+{chr(10).join(f"            WHEN feed = '{f}' AND ({_wrong_kind_sql(f)}) THEN 'bad_type'" for f in FEED_NAMES)}
+{chr(10).join(f"            WHEN feed = '{f}' AND ({_missing_sql(f)}) THEN 'missing_required'" for f in FEED_NAMES)}
+            ELSE 'ok' END AS status,
+       CASE WHEN json_type(j, '$.id') = 'VARCHAR' THEN j ->> '$.id' END AS record_id
+FROM objects
+"""
+
+AUTO_UPDATE_DEFAULTS_SQL = f"""
+WITH {_TRIMMED_LINES}
+SELECT line_id,
+       CASE WHEN json_type(j, '$.auto_update') IS NULL THEN 1
+            WHEN json_type(j, '$.auto_update') = 'BOOLEAN'
+                 THEN CASE WHEN j ->> '$.auto_update' = 'true' THEN 1 ELSE 0 END
+       END AS auto_update
+FROM objects WHERE feed = 'launches' AND j IS NOT NULL
+"""
+
+STREAM_FEED_LINES_QUARANTINE_SQL = f"""
+SELECT p.line_id, p.feed, p.batch, l.file, p.status
+FROM ({PARSE_FEED_LINES_SQL}) AS p JOIN feed_lines AS l ON l.line_id = p.line_id
+WHERE p.status <> 'ok'
+"""

@@ -105,3 +105,14 @@ def test_made_up_lines(spark):
     got = [r.status for r in classify_lines(df).orderBy("line_id").collect()]
     assert got == ["ok", "bad_json", "bad_type", "missing_required", "bad_json", "bad_type", "ok",
                    "bad_json"]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("job,sql", [
+    (landing.parse_feed_lines, landing.PARSE_FEED_LINES_SQL),
+    (landing.auto_update_defaults, landing.AUTO_UPDATE_DEFAULTS_SQL),
+], ids=["parse_feed_lines", "auto_update_defaults"])
+def test_matches_duckdb_sql(spark, request, which, job, sql):
+    from tests.oracle import duck
+    tables = request.getfixturevalue(which)
+    assert_same_rows(job(spark, tables), duck(tables, sql))
