@@ -209,3 +209,22 @@ def core_cluster_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     comps = connected_components(cores, "launch_id", "core_id")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select("core_id", "component", "component_size")
+
+
+# Plain reachability over core pairs: fine for checking at small scale, which is all it is for.
+CORE_CLUSTER_COMPONENTS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT DISTINCT core_id FROM launch_cores WHERE core_id IS NOT NULL AND launch_id IS NOT NULL
+), edges AS (
+  SELECT DISTINCT a.core_id AS src, b.core_id AS dst
+  FROM launch_cores AS a JOIN launch_cores AS b ON a.launch_id = b.launch_id
+  WHERE a.core_id IS NOT NULL AND b.core_id IS NOT NULL
+), reach(node, r) AS (
+  SELECT core_id, core_id FROM nodes
+  UNION
+  SELECT reach.node, edges.dst FROM reach JOIN edges ON edges.src = reach.r
+), comp AS (
+  SELECT node AS core_id, min(r) AS component FROM reach GROUP BY node
+)
+SELECT core_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""

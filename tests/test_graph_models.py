@@ -70,3 +70,11 @@ def test_launch_outcome_model_scores_every_upcoming_launch(spark, small_dir):
     launches = pd.read_parquet(os.path.join(small_dir, "launches.parquet"))
     assert sorted(scored["launch_id"]) == sorted(launches[launches.upcoming == 1]["id"])
     assert scored["p_success"].between(0, 1).all()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_core_clusters_match_duckdb_sql(spark, request, which):
+    from tests.oracle import assert_same_rows, duck
+    tables = request.getfixturevalue(which)
+    assert_same_rows(core_reports.core_cluster_components(spark, tables),
+                     duck(tables, core_reports.CORE_CLUSTER_COMPONENTS_SQL))
