@@ -52,3 +52,10 @@ def json_tokens(text: Column) -> Column:
     ASCII letters lower-cased and outer spaces removed. Repeats are kept."""
     values = F.filter(json_values(text), lambda x: x.isNotNull() & ~is_blank(x))
     return F.transform(values, normalize_token)
+
+
+def json_array_length(text: Column) -> Column:
+    """Number of elements of JSON array text; NULL for anything that is not a valid array."""
+    v = parse_json_value(text)
+    return F.when(F.schema_of_variant(v).startswith("ARRAY"),
+                  F.array_size(F.try_variant_get(v, "$", "array<variant>")))

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_values import parse_json_value
+from skyledger.functions.json_values import json_array_length
 from skyledger.operators.timeline import running_total
 from skyledger.session import scratch_root
 from skyledger.sources import read_table
@@ -39,14 +39,8 @@ def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipelin
     return Pipeline(stages=stages)
 
 
-def json_array_length(text) -> F.Column:
-    """Number of elements of JSON array text; NULL for anything that is not a valid array."""
-    v = parse_json_value(text)
-    return F.when(F.schema_of_variant(v).startswith("ARRAY"), F.array_size(
-        F.try_variant_get(v, "$", "array<variant>")))
-
-
-def _probability(scored: DataFrame) -> F.Column:
+def _probability() -> F.Column:
+    """The predicted probability of the positive class."""
     return vector_to_array(F.col("probability"))[1]
 
 
@@ -81,7 +75,7 @@ def landing_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = rows.where(F.col("label").isin(0.0, 1.0))
     model = _landing_model(labelled)
     scored = model.transform(rows.where(F.col("label").isNull()))
-    return scored.select("id", _probability(scored).alias("p_landing"))
+    return scored.select("id", _probability().alias("p_landing"))
 
 
 def landing_model_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +148,7 @@ def launch_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = rows.where((F.col("upcoming") == 0) & F.col("label").isin(0.0, 1.0))
     model = _pipeline(OUTCOME_CATEGORICAL, OUTCOME_NUMERIC, "label").fit(trained)
     scored = model.transform(rows.where(F.col("upcoming") == 1))
-    return scored.select("launch_id", "name", "date_unix", _probability(scored).alias("p_success"))
+    return scored.select("launch_id", "name", "date_unix", _probability().alias("p_success"))
 
 
 def landing_model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.operators import flatten
 from skyledger.operators.integrity import bad_batches
