@@ -84,6 +84,12 @@ def rocket_candidates(store: Store, feeds: Feeds) -> DataFrame:
     return _stored(store.rockets, flatten.ROCKET_COLUMNS).unionByName(feed)
 
 
+def launch_history(store: Store, feeds: Feeds) -> DataFrame:
+    """``conflict_history`` of the launch candidates (ids are never null and ``(id, seq)`` is
+    unique, so the narrow form applies)."""
+    return conflict_history(launch_candidates(store, feeds), unique_rows=True)
+
+
 def launch_candidates(store: Store, feeds: Feeds) -> DataFrame:
     """Stored launches, then flattened launch records of loadable batches, each with its raw
     ``cores`` list (NULL for stored rows, whose cores live in the stored cores table)."""
@@ -94,14 +100,27 @@ def launch_candidates(store: Store, feeds: Feeds) -> DataFrame:
     return stored.unionByName(feed)
 
 
-def conflict_history(cands: DataFrame, id_col: str = "id", name_col: str = "name") -> DataFrame:
+def conflict_history(cands: DataFrame, id_col: str = "id", name_col: str = "name",
+                     unique_rows: bool = False) -> DataFrame:
     """Add, per candidate, who deletes it and when.
 
     ``_del_seq`` / ``_del_batch``: seq and batch of the first later candidate sharing the id or
     the name (NULL for survivors); ``_del_kind``: ``replaced`` when that candidate shares the id,
     ``evicted`` when it shares only the name; ``_del_by``: its id.
     Rows with equal ``_seq`` (stored rows) never delete each other.
+
+    With ``unique_rows`` (non-null ids, and ``(id, _seq)`` unique, as for launches) the windows
+    sort only the narrow ``(id, name, _seq, _batch)`` rows and the result is joined back to the
+    full rows on ``(id, _seq)``: one shuffle of wide rows instead of two.
     """
+    if not unique_rows:
+        return _deleters(cands, id_col, name_col)
+    narrow = _deleters(cands.select(id_col, name_col, "_seq", "_batch"), id_col, name_col)
+    return cands.join(narrow.drop(name_col, "_batch"), [id_col, "_seq"], "inner")
+
+
+def _deleters(cands: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """The two windows behind ``conflict_history``, over whatever columns ``cands`` has."""
     # Rows with a strictly greater seq, as a running frame over seq descending: Spark grows such
     # a frame incrementally, where a frame ending at "unbounded following" is re-aggregated per row.
     later = (Window.unboundedPreceding, -1)

@@ -137,7 +137,7 @@ def _merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water:
         return f"{work}/{name}"
 
     _in_parallel({
-        "launch_history": lambda: _write(merge.conflict_history(merge.launch_candidates(store, feeds)),
+        "launch_history": lambda: _write(merge.launch_history(store, feeds),
                                          path("launch_history")),
         "rockets": lambda: _write(merge.two_key_timeline(merge.conflict_history(
             merge.rocket_candidates(store, feeds))).select(*flatten.ROCKET_COLUMNS, "_from", "_to"),

@@ -31,7 +31,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[Store, Feeds]:
 
 
 def _launch_history(store: Store, feeds: Feeds) -> DataFrame:
-    return merge.conflict_history(merge.launch_candidates(store, feeds))
+    return merge.launch_history(store, feeds)
 
 
 def upsert_rockets(spark: SparkSession, tables_dir: str) -> DataFrame:

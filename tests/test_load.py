@@ -101,7 +101,7 @@ def test_every_version_equals_the_merge_of_its_batches(spark, small_dir, loaded)
             continue
         upto = Feeds(*[f.where(F.col("batch") <= v.batch)
                        for f in (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)]).loadable()
-        history = merge.conflict_history(merge.launch_candidates(store, upto))
+        history = merge.launch_history(store, upto)
         classified = merge.classify_payload_records(history, upto)
         want = {
             "launches": merge.merged_launches(history),
