@@ -28,6 +28,8 @@ SNAPSHOTS = "_snapshots"
 
 
 class EpochLog:
+    """Committed micro-batch outputs of one streaming job under ``root``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
