@@ -146,8 +146,10 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 4, batch: int = 64,
         model.output[:] = 0
         model.bias[0] = 9 if len(texts) and toxic[0] else -9
         return model
-    parts = [features(t) for t in wd.slices(pa.array(texts, pa.large_string()), 1 << 40)]
-    seen = parts[0]
+    parts = [features(t) for t in wd.slices(pa.array(texts, pa.large_string()))]
+    sizes = np.concatenate([np.diff(p.bounds) for p in parts])
+    seen = Features(np.concatenate([p.words for p in parts]), np.concatenate([p.stems for p in parts]),
+                    np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([p.language for p in parts]))
     held = np.arange(len(texts)) % 5 == 4
     fit = np.flatnonzero(~held)
     learn = _subset(seen, fit)
