@@ -11,8 +11,10 @@ Documents with equal words share one representative. Registers are grouped into
 that agree on a band are candidates. To form no pairs within large groups, each text is first
 compared with the first text of its bands only. What remains are bands that still hold texts of
 different classes: there, every text outside the band's largest class is compared with all texts
-of other classes. So every pair of candidates is either compared or already known to be in one
-class, and no link is lost to a limit.
+of other classes that it can resemble. Two texts share no more shingles than either has in common
+with any other text, which rules out most pairs of heavily edited copies without comparing them.
+So every pair of candidates is compared, known to be in one class, or known to be too different,
+and no link is lost to a limit.
 """
 
 from __future__ import annotations
@@ -114,6 +116,23 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["row", "bag"])
 
 
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, bag) to (row, code), one row per shingle."""
+    for batch in batches:
+        for row, bag in zip(batch.column(0), batch.column(1)):
+            codes = np.frombuffer(bag.as_buffer(), np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(codes), row.as_py())), pa.array(codes)], names=["row", "code"])
+
+
+def _shared_mass(bags: DataFrame) -> DataFrame:
+    """(row, size, shared): shingles of each text, and those that another text has too."""
+    codes = bags.mapInArrow(_codes, "row long, code int")
+    common = codes.groupBy("code").count().where("count > 1").select("code")
+    shared = codes.join(common, "code").groupBy("row").agg(F.count("*").alias("shared"))
+    return bags.select("row", (F.octet_length("bag") / 4).alias("size")).join(shared, "row")
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b, bag_a, bag_b) whose multiset Jaccard similarity reaches the threshold."""
     for batch in batches:
@@ -178,9 +197,14 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     mixed = sizes.groupBy("band").agg(F.max(F.struct("count", "class")).alias("main"),
                                       F.count("*").alias("n")).where("n > 1")
     shelf = shelf.join(mixed.select("band", F.col("main.class").alias("main")), "band").checkpoint()
-    outside = shelf.where("class != main").select("band", F.col("row").alias("a"),
-                                                  F.col("class").alias("class_a"))
-    rest = (outside.join(shelf, "band").where("class != class_a AND (class = main OR row < a)")
+    mass = _shared_mass(bags.join(shelf.select("row").distinct(), "row"))
+    shelf = shelf.join(mass, "row").where(F.col("shared") >= SIMILARITY * F.col("size")).checkpoint()
+    outside = shelf.where("class != main").select("band", *(
+        F.col(c).alias(f"{c}_a") for c in ("row", "class", "size", "shared")))
+    most = F.least("shared", "shared_a")
+    rest = (outside.withColumnRenamed("row_a", "a").join(shelf, "band")
+            .where("class != class_a AND (class = main OR row < a)")
+            .where(most >= SIMILARITY * (F.col("size") + F.col("size_a") - most))
             .select(F.greatest("a", "row").alias("a"), F.least("a", "row").alias("b"))
             .distinct().join(tried, ["a", "b"], "left_anti"))
     late = _links(rest, bags).join(classes.toDF("a", "class_a"), "a", "left") \
