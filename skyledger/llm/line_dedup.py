@@ -31,13 +31,17 @@ _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
 def parse_lines(texts: DataFrame) -> DataFrame:
-    """(row, text) to (row, line, key, leaf, codes): one row per line of enough words."""
+    """(row, text) to (row, line, key, leaf, codes): one row per line of enough words.
+
+    Lines made up mostly of words with digits, such as rows of figures, have no template.
+    """
     masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", _VARIABLE, "*")) \
         .otherwise(F.col("text"))
     words = F.split(F.trim("content"), r"[ \t\r\x0B\f]+")
     code = lambda w: F.char(F.pmod(F.hash(w), F.lit(94)) + 33)
     return (texts.select("row", F.posexplode(F.split(masked, "\n")).alias("line", "content"))
             .select("row", "line", words.alias("words")).where(F.size("words") >= LEAST_WORDS)
+            .where(F.size(F.array_remove("words", "*")) >= FIXED_PLACES * F.size("words"))
             .select("row", "line",
                     F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("key"),
                     F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("leaf"),
