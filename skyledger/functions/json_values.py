@@ -8,8 +8,9 @@ is not JSON at all. The rules, applied per row:
 * JSON null gives nothing, ``true`` and ``false`` read as ``1`` and ``0``, strings as their text,
   numbers as their JSON spelling, and a nested array or object as its JSON text.
 
-Validity is checked by parsing the text wrapped in ``[`` and ``]``: a single value then parses as a
-one-element array, and anything left over after the value makes the parse fail.
+The parser ignores what follows a complete value, so validity takes two parses: the text has to be
+the only element of an array and the value of an object's only key. Text after the value may close
+one of the two early, but not both.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from skyledger.functions.columns import is_blank, normalize_token
 
 def parse_json_value(text: Column) -> Column:
     """The variant held in ``text``, or NULL if the text is not exactly one JSON value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.variant_get(wrapped, "$[0]", "variant")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.variant_get(listed, "$[1]", "variant").isNull() & keyed.isNotNull()
+    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
 
 
 def _value_text(e: Column) -> Column:

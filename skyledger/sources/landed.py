@@ -48,7 +48,7 @@ def body_object(body: Column) -> Column:
 
 def _kind_ok(kind: Column, data_type) -> Column:
     if isinstance(data_type, LongType):
-        return kind.isin(*INTEGER_KINDS) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
+        return kind.isin(*INTEGER_KINDS)
     if isinstance(data_type, DoubleType):
         return kind.isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     if isinstance(data_type, BooleanType):
@@ -132,12 +132,18 @@ def auto_update_flags(lines: DataFrame) -> DataFrame:
 def typed_records(classified: DataFrame, feed: str) -> DataFrame:
     """Usable lines of one feed as typed feed records, in the feed table's schema.
 
-    The line id is the record's apply order (``seq``). Keys that are absent read as NULL.
+    The line id is the record's apply order (``seq``). Keys that are absent read as NULL, apart
+    from ``auto_update``, which is on unless a record says otherwise.
     """
     schema = struct_type(FEED_NAMES[feed])
     record = StructType([f for f in schema.fields if f.name not in FETCH_COLUMNS])
     ok = classified.where((F.col("feed") == feed) & (F.col("status") == "ok"))
     parsed = ok.select(F.col("line_id").alias("seq"), "batch", "fetched_at",
                        F.from_json(trimmed_body(F.col("body")), record,
-                                   {"allowSingleQuotes": "false"}).alias("r"))
-    return parsed.select("seq", "batch", "fetched_at", "r.*").to(schema)
+                                   {"allowSingleQuotes": "false"}).alias("r"),
+                       F.variant_get(body_object(F.col("body")), "$.auto_update", "variant")
+                       .isNull().alias("unsaid"))
+    records = parsed.select("seq", "batch", "fetched_at", "r.*", "unsaid")
+    if "auto_update" in record.names:
+        records = records.withColumn("auto_update", F.col("unsaid") | F.col("auto_update"))
+    return records.drop("unsaid").to(schema)

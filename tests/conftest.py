@@ -37,6 +37,6 @@ def spark() -> SparkSession:
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="skyledger-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
