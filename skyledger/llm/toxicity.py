@@ -87,7 +87,7 @@ def features(texts: wd.Texts) -> Features:
     language = np.where(votes.any(axis=1), votes.argmax(axis=1), kinds)
     place = np.arange(len(word)) + PAD * owner
     bounds = found.bounds + PAD * np.arange(n + 1)
-    words, stems = np.zeros(bounds[-1], np.int64), np.zeros(bounds[-1], np.int64)
+    words, stems = np.zeros(bounds[-1], np.int32), np.zeros(bounds[-1], np.int32)
     words[place], stems[place] = word, _slot(stem, STEM_SLOTS)
     return Features(words, stems, bounds, language)
 
@@ -119,18 +119,22 @@ def _subset(seen: Features, texts: np.ndarray) -> Features:
                     np.concatenate([[0], np.cumsum([len(p) for p in parts])]), seen.language[texts])
 
 
-def _log_odds(slots: np.ndarray, owner: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
-    """How much more often a slot's words stand in toxic texts; near 0 for rare words."""
-    pairs = np.unique(owner * size + slots)
-    n = np.stack([np.bincount(pairs[toxic[pairs // size] == c] % size, minlength=size)
-                  for c in (0, 1)])
+def _log_odds(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+    """How much more often a slot's words stand in toxic texts; near 0 for rare words.
+
+    Texts that are neither toxic (1) nor clean (0) are passed over.
+    """
+    n = np.zeros((2, size))
+    for text, (start, end) in enumerate(zip(bounds, bounds[1:])):
+        if toxic[text] >= 0:
+            n[toxic[text], np.unique(slots[start:end])] += 1
     share = (n + 0.5) / (np.array([[np.sum(toxic == 0)], [np.sum(toxic == 1)]]) + 1)
     odds = np.log(share[1] / share[0]) * n.sum(axis=0) / (n.sum(axis=0) + 5)
     odds[0] = 0
     return odds.astype(np.float32)
 
 
-def train(texts: list[str], toxic: np.ndarray, epochs: int = 4, batch: int = 64,
+def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 4, batch: int = 64,
           seed: int = 7) -> Model:
     """A model fitted on the texts; every fifth one only serves to calibrate the cuts.
 
@@ -146,16 +150,15 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 4, batch: int = 64,
         model.output[:] = 0
         model.bias[0] = 9 if len(texts) and toxic[0] else -9
         return model
-    parts = [features(t) for t in wd.slices(pa.array(texts, pa.large_string()))]
+    parts = [features(t) for t in wd.slices(texts)]
     sizes = np.concatenate([np.diff(p.bounds) for p in parts])
     seen = Features(np.concatenate([p.words for p in parts]), np.concatenate([p.stems for p in parts]),
                     np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([p.language for p in parts]))
     held = np.arange(len(texts)) % 5 == 4
     fit = np.flatnonzero(~held)
-    learn = _subset(seen, fit)
-    owner = np.repeat(np.arange(len(fit)), np.diff(learn.bounds))
-    model.word_vectors[:, 0] = _log_odds(learn.words, owner, toxic[fit], WORD_SLOTS) / 2
-    model.stem_vectors[:, 0] = _log_odds(learn.stems, owner, toxic[fit], STEM_SLOTS) / 2
+    seen_labels = np.where(held, -1, toxic)
+    model.word_vectors[:, 0] = _log_odds(seen.words, seen.bounds, seen_labels, WORD_SLOTS) / 2
+    model.stem_vectors[:, 0] = _log_odds(seen.stems, seen.bounds, seen_labels, STEM_SLOTS) / 2
     model.word_vectors[0], model.stem_vectors[0] = 0, 0
     for weights in model.filters:  # one filter of each width starts as the mean of these odds
         weights[:, :, 0], weights[:, 0, 0] = 0, 1 / len(weights)
@@ -257,7 +260,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
             .join(sample, "id").select("id", "toxic", F.coalesce("text", F.lit("")).alias("text"))
             .toArrow().sort_by([("id", "ascending"), ("toxic", "ascending"), ("text", "ascending")]))
-    return train(rows["text"].to_pylist(), rows["toxic"].to_numpy().astype(np.int64))
+    return train(pa.concat_arrays(rows["text"].chunks or [pa.array([], pa.string())]),
+                 rows["toxic"].to_numpy().astype(np.int64))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -10,10 +10,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import (decontamination, exact_dedup, licenses, line_dedup, mixing, near_dedup,
                            passages, suffix_dedup, toxicity, url_filter)
+from skyledger.llm import words as wd
 
 
 def words(n, seed):
@@ -130,9 +132,7 @@ def test_toxicity_on_unseen_texts():
             own[i % 60] = ["vilest", "vilely"][i % 3 % 2]
         texts.append(" ".join(own))
         toxic.append(int(i % 4 == 0))
-    model = toxicity.train(texts[:900], np.array(toxic[:900]))
-    import pyarrow as pa
-    from skyledger.llm import words as wd
+    model = toxicity.train(pa.array(texts[:900]), np.array(toxic[:900]))
     scores = np.concatenate([toxicity.logits(model, f) - model.cuts[f.language]
                              for f in map(toxicity.features, wd.slices(pa.array(texts[900:])))])
     assert np.mean((scores >= 0) == np.array(toxic[900:])) > 0.97
