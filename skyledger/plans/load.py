@@ -5,7 +5,8 @@ A batch with a launch record lacking id, name, flight number or upcoming flag, o
 lacking a name, is rejected whole. An applied batch merges rockets, then launches (with their
 date rows and cores), then payloads, by the rules in ``skyledger.operators.merge``, and is
 published as a new table version (see ``skyledger.sources.store``). A restart resumes at the
-first batch without a committed version, so no batch applies twice.
+first batch without a committed version, so no batch applies twice. Records that come after their
+batch was committed go to a table of late records.
 
 All pending batches are merged in one set-based pass whose result records, for every row
 version, the batches during which it is in the table; each batch's version is a filter of that
@@ -18,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,43 +31,116 @@ from skyledger.operators.merge import Feeds, Store
 from skyledger.plans import reports
 from skyledger.plans.ingest import feed_records
 from skyledger.plans.upserts import PAYLOAD_LINK_REJECTS_SQL
+from skyledger.schemas import FEED_NAMES, FEED_TABLES, struct_type
 from skyledger.session import fresh_dir
 from skyledger.sources import read_table
-from skyledger.sources.store import (StoreFiles, Version, commit, committed_versions,
-                                     new_version_dir)
+from skyledger.sources.store import (StoreFiles, StoreWriter, Version, committed_versions,
+                                     late_entries, latest_version, new_version_dir)
+from skyledger.sources.tables import table_path
 
 TABLES = ("rockets", "launches", "launch_dates", "launch_cores", "payloads")
+ENVELOPE = "feed string, batch bigint, seq bigint, record string"
+
 
 def _store_at(spark: SparkSession, tables_dir: str) -> Store:
     return Store(*[read_table(spark, tables_dir, t) for t in TABLES])
 
 
 def _feeds(spark: SparkSession, feeds_dir: str) -> Feeds:
-    return Feeds(*[read_table(spark, feeds_dir, t) for t in ("rocket_feed", "launch_feed", "payload_feed")])
+    return Feeds(*[read_table(spark, feeds_dir, t) for t in FEED_TABLES])
 
 
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def run_load(spark: SparkSession, feeds_dir: str, initial_tables_dir: str, store_root: str) -> list[Version]:
+def envelopes(feeds: Feeds) -> DataFrame:
+    """The records of all feeds in one table: feed, batch, seq and the record as JSON text."""
+    parts = [df.select(F.lit(feed).alias("feed"), "batch", "seq", F.to_json(F.struct("*")).alias("record"))
+             for feed, df in zip(FEED_NAMES, (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def run_load(spark: SparkSession, feeds_dir: str, initial_tables_dir: str | None,
+             store_root: str) -> list[Version]:
     """Apply every feed batch not yet committed under ``store_root``, in ascending order.
 
-    ``initial_tables_dir`` holds the tables before the first batch; ``feeds_dir`` holds the three
-    feed tables. Returns all committed versions.
+    ``initial_tables_dir`` holds the tables before the first batch; tables that it lacks start
+    empty, and so do all without such a folder. ``feeds_dir`` holds the three feed tables. Returns
+    the committed version of every batch.
     """
     return run_load_feeds(spark, _feeds(spark, feeds_dir), initial_tables_dir, store_root)
 
 
-def _in_parallel(jobs: dict[str, Callable[[], None]], workers: int = 8) -> None:
-    """Run independent Spark write jobs from several threads, so their small stages share the
-    cluster instead of queueing; raise the first failure."""
+def _in_parallel(jobs: dict[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+    """Run independent Spark jobs from several threads, so their small stages share the cluster
+    instead of queueing; return their results or raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
-        for future in [pool.submit(fn) for fn in jobs.values()]:
-            future.result()
-
-
-def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str,
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def _count(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).count()
+
+
+def _write_counted(spark: SparkSession, df: DataFrame, path: str) -> int:
+    _write(df, path)
+    return _count(spark, path)
+
+
+def _initial_version(spark: SparkSession, tables_dir: str | None, store_root: str) -> Version:
+    """The tables before the first batch; where some are missing, a copy with these empty."""
+    present = {t for t in TABLES
+               if tables_dir and StoreFiles(spark, tables_dir).exists(table_path(tables_dir, t))}
+    if len(present) < len(TABLES):
+        given, tables_dir = tables_dir, new_version_dir(store_root, 0)
+        rows = _in_parallel({t: partial(
+            _write_counted, spark,
+            read_table(spark, given, t) if t in present else spark.createDataFrame([], struct_type(t)),
+            table_path(tables_dir, t)) for t in TABLES})
+    else:
+        rows = _in_parallel({t: partial(_count, spark, table_path(tables_dir, t)) for t in TABLES})
+    top = read_table(spark, tables_dir, "launch_cores").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    return Version(None, "initial", tables_dir, top, rows=rows)
+
+
+def _set_late_aside(spark: SparkSession, writer: StoreWriter, feeds: Feeds, done: list[Version]) -> None:
+    """Write records that came after their batch was committed to a table of late records.
+
+    Batches are compared by their number of records first; only those that have grown are read."""
+    files, last = writer.files, done[-1].batch
+    late = late_entries(files)
+    accounted = {v.batch: sum(v.fetched.values()) for v in done}
+    for _, records in late:
+        for batch, n in records.items():
+            accounted[batch] = accounted.get(batch, 0) + n
+    old = Feeds(*[f.where(F.col("batch") <= last)
+                  for f in (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)])
+    counts = feed_records(old.rocket_feed, old.launch_feed, old.payload_feed).groupBy("batch").count()
+    grown = {r["batch"]: r["count"] - accounted.get(r["batch"], 0) for r in counts.collect()
+             if r["count"] > accounted.get(r["batch"], 0)}
+    if not grown:
+        return
+    known = sorted({v.records for v in done if v.batch in grown}) + [path for path, _ in late]
+    rows = envelopes(old).where(F.col("batch").isin(*grown))
+    for path in known:
+        keys = spark.read.parquet(path).select("feed", "batch", F.col("seq").alias("_seq"))
+        rows = rows.join(keys.withColumnsRenamed({"feed": "_feed", "batch": "_batch"}),
+                         (F.col("feed") == F.col("_feed")) & (F.col("batch") == F.col("_batch"))
+                         & F.col("seq").eqNullSafe(F.col("_seq")), "left_anti")
+    path = f"{files.root}/late-{uuid.uuid4().hex[:12]}"
+    _write(rows, path)
+    writer.commit_late(path, grown)
+
+
+def late_records(spark: SparkSession, store_root: str) -> DataFrame:
+    """Feed records that came after their batch was committed, so that no table holds them."""
+    paths = [path for path, _ in late_entries(StoreFiles(spark, store_root))]
+    return spark.read.schema(ENVELOPE).parquet(*paths) if paths else spark.createDataFrame([], ENVELOPE)
+
+
+def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str | None,
                    store_root: str) -> list[Version]:
     """As ``run_load``, for feed records given as DataFrames (every batch in them is complete).
 
@@ -76,54 +151,54 @@ def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str,
     committed batch and never exposes a later batch without the earlier ones.
     """
     files = StoreFiles(spark, store_root)
-    owner = uuid.uuid4().hex
-    files.acquire_lock(owner)
-    try:
-        done = committed_versions(files)
-        last_batch = done[-1].batch if done else None
-        tables_dir = done[-1].tables_dir if done else initial_tables_dir
-        high_water = (done[-1].high_water if done else
-                      read_table(spark, initial_tables_dir, "launch_cores").agg(
-                          F.coalesce(F.max("id"), F.lit(0))).first()[0])
-        if last_batch is not None:
-            feeds = Feeds(*[f.where(F.col("batch") > last_batch)
-                            for f in (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)])
-        records = feed_records(feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)
-        # Batch numbers and per-batch figures are a few rows each; they drive the commit loop.
-        flagged = (records.select("batch").distinct()
-                   .join(bad_batches(feeds.rocket_feed, feeds.launch_feed)
-                         .withColumn("_rejected", F.lit(True)), "batch", "left")
-                   .collect())
-        batches = sorted(r.batch for r in flagged)
-        rejected_batches = {r.batch for r in flagged if r._rejected}
-        if not batches:
-            return committed_versions(files)
-        work = f"{store_root}/work-{owner}"
-        timelines, rejects, outcomes, marks = _merge_pending(
-            spark, _store_at(spark, tables_dir), feeds.loadable(), high_water, work)
-        applied = [b for b in batches if b not in rejected_batches]
-        out_dirs = {b: new_version_dir(store_root, b) for b in batches}
-        writes = {}
-        for b in applied:
-            for name, (timeline, cols) in timelines.items():
-                rows = merge.payloads_as_of(timeline, b) if name == "payloads" else merge.as_of(timeline, b)
-                writes[f"{b}/{name}"] = partial(_write, rows.select(*cols), f"{out_dirs[b]}/{name}.parquet")
-            writes[f"{b}/payload_rejects"] = partial(
-                _write, rejects.where(F.col("batch") == b), f"{out_dirs[b]}/payload_rejects.parquet")
-        _in_parallel(writes)
-        for b in batches:
-            if b in rejected_batches:
-                version = Version(b, "rejected", tables_dir, high_water, None, None)
-            else:
-                high_water = max(high_water, marks.get(b, high_water))
-                accepted, rejected = outcomes.get(b, (0, 0))
-                tables_dir = out_dirs[b]
-                version = Version(b, "applied", tables_dir, high_water, accepted, rejected)
-            commit(files, out_dirs[b], version)
-        files.remove_own_folder(work)
-        return committed_versions(files)
-    finally:
-        files.release_lock(owner)
+    writer = StoreWriter(files)
+    current = latest_version(files)
+    if current is None:
+        current = _initial_version(spark, initial_tables_dir, files.root)
+        writer.commit(current)
+    if current.batch is not None:
+        _set_late_aside(spark, writer, feeds, batch_versions(files))
+        feeds = Feeds(*[f.where(F.col("batch") > current.batch)
+                        for f in (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)])
+    # Batch numbers and per-batch figures are a few rows each; they drive the commit loop.
+    records = feed_records(feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)
+    fetched = {r["batch"]: {feed: r[feed] for feed in FEED_NAMES} for r in records.groupBy("batch").agg(
+        *[F.count_if(F.col("feed") == feed).alias(feed) for feed in FEED_NAMES]).collect()}
+    if not fetched:
+        return batch_versions(files)
+    rejected_batches = {r.batch for r in bad_batches(feeds.rocket_feed, feeds.launch_feed).collect()}
+    token = uuid.uuid4().hex
+    work, keys = f"{files.root}/work-{token}", f"{files.root}/records-{token}"
+    _write(envelopes(feeds).select("feed", "batch", "seq"), keys)
+    timelines, rejects, outcomes, marks = _merge_pending(
+        spark, _store_at(spark, current.tables_dir), feeds.loadable(), current.high_water, work)
+    applied = sorted(set(fetched) - rejected_batches)
+    out_dirs = {b: new_version_dir(files.root, b) for b in applied}
+    writes = {}
+    for b in applied:
+        for name, (timeline, cols) in timelines.items():
+            rows = merge.payloads_as_of(timeline, b) if name == "payloads" else merge.as_of(timeline, b)
+            writes[f"{b}/{name}"] = partial(_write_counted, spark, rows.select(*cols),
+                                            table_path(out_dirs[b], name))
+        writes[f"{b}/payload_rejects"] = partial(
+            _write, rejects.where(F.col("batch") == b), f"{out_dirs[b]}/payload_rejects.parquet")
+    written = _in_parallel(writes)
+    for b in sorted(fetched):
+        if b in rejected_batches:
+            current = replace(current, batch=b, status="rejected", payloads_accepted=None,
+                              payloads_rejected=None, fetched=fetched[b], records=keys)
+        else:
+            accepted, rejected = outcomes.get(b, (0, 0))
+            current = Version(b, "applied", out_dirs[b], max(current.high_water, marks.get(b, 0)),
+                              accepted, rejected, fetched[b], {t: written[f"{b}/{t}"] for t in TABLES}, keys)
+        writer.commit(current)
+    files.remove_own_folder(work)
+    return batch_versions(files)
+
+
+def batch_versions(files: StoreFiles) -> list[Version]:
+    """The committed version of every batch, in ascending order."""
+    return [v for v in committed_versions(files) if v.batch is not None]
 
 
 def _merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water: int, work: str):
@@ -179,25 +254,35 @@ def _merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water:
     return timelines, spark.read.parquet(path("payload_rejects")), outcomes, marks
 
 
-def batch_summary(spark: SparkSession, feeds: Feeds, versions: list[Version]) -> DataFrame:
+def batch_summary(spark: SparkSession, versions: list[Version]) -> DataFrame:
     """Per batch: status, records fetched per feed (every record counted) and payload outcomes."""
-    records = feed_records(feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)
-    fetched = records.groupBy("batch").agg(
-        *[F.count_if(F.col("feed") == f).alias(f"{f}_fetched") for f in ("rockets", "launches", "payloads")])
-    outcome = spark.createDataFrame(
-        [(v.batch, v.status, v.payloads_accepted, v.payloads_rejected) for v in versions],
-        "batch bigint, status string, payloads_accepted bigint, payloads_rejected bigint")
-    return (fetched.join(outcome, "batch", "left")
-            .select("batch", "status", "rockets_fetched", "launches_fetched", "payloads_fetched",
-                    "payloads_accepted", "payloads_rejected").orderBy("batch"))
-
-
-def load_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every feed batch of ``tables_dir`` onto its stored tables in a new store under the
-    shared scratch folder, and report per batch what was fetched, applied and rejected."""
-    store_root = fresh_dir(spark, "registry-store")
-    versions = run_load(spark, tables_dir, tables_dir, store_root)
-    return batch_summary(spark, _feeds(spark, tables_dir), versions)
+    return spark.createDataFrame(
+        [(v.batch, v.status, *[v.fetched[feed] for feed in FEED_NAMES], v.payloads_accepted,
+          v.payloads_rejected) for v in versions],
+        "batch bigint, status string, rockets_fetched bigint, launches_fetched bigint, "
+        "payloads_fetched bigint, payloads_accepted bigint, payloads_rejected bigint").orderBy("batch")
+
+
+def load_feeds(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load every feed batch of ``tables_dir`` onto its stored tables, and report per batch what was
+    fetched, applied and rejected.
+
+    With a ``store_root`` the load goes on after the last batch committed there; without one it
+    fills a new store under the shared scratch folder."""
+    return batch_summary(spark, run_load(spark, tables_dir, tables_dir,
+                                         store_root or fresh_dir(spark, "registry-store")))
+
+
+def store_versions(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The committed versions of the stored tables after a load of all batches: the initial tables,
+    then one version per batch, with the rows of each table and the greatest core id given out."""
+    store_root = store_root or fresh_dir(spark, "registry-store")
+    run_load(spark, tables_dir, tables_dir, store_root)
+    return spark.createDataFrame(
+        [(number, v.batch, v.status, *[v.rows[t] for t in TABLES], v.high_water)
+         for number, v in enumerate(committed_versions(StoreFiles(spark, store_root)))],
+        "version bigint, batch bigint, status string, rocket_rows bigint, launch_rows bigint, "
+        "launch_date_rows bigint, core_rows bigint, payload_rows bigint, core_id_high_water bigint")
 
 
 def refresh_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:

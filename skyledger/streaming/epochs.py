@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +25,12 @@ from pyspark.sql import functions as F
 from skyledger.sources.store import StoreFiles
 
 MARKERS = "_epochs"
+#: Markers lie in folders of this many epochs, so a reader lists only those after its snapshot.
+SPAN = 50
 SNAPSHOTS = "_snapshots"
 
+Reducer = Callable[[DataFrame], DataFrame]
+
 
 class EpochLog:
     """Committed micro-batch outputs of one streaming job under ``root``."""
@@ -36,7 +41,7 @@ class EpochLog:
         self.files = StoreFiles(spark, self.root)
 
     def _marker(self, epoch: int) -> str:
-        return f"{self.root}/{MARKERS}/{epoch:012d}.json"
+        return f"{self.root}/{MARKERS}/{epoch // SPAN:012d}/{epoch:012d}.json"
 
     def committed(self, epoch: int) -> bool:
         return self.files.exists(self._marker(epoch))
@@ -51,63 +56,65 @@ class EpochLog:
             path = f"{self.root}/{name}/epoch={epoch:012d}-{token}"
             df.write.mode("errorifexists").parquet(path)
             paths[name] = path
-        self.files.write_new(self._marker(epoch), json.dumps({"epoch": epoch, "paths": paths}))
+        self.files.publish(self._marker(epoch), json.dumps({"epoch": epoch, "paths": paths}))
 
-    def _latest_snapshot(self, name: str) -> tuple[int, str] | None:
+    def _latest_snapshot(self, name: str) -> tuple[int, list[str]]:
+        """The last epoch that is in the newest snapshot (-1 if there is none), and its folders."""
         folder = f"{self.root}/{SNAPSHOTS}/{name}"
-        if not self.files.exists(folder):
-            return None
-        names = sorted(str(st.getPath().getName()) for st in self.files.fs.listStatus(self.files._path(folder)))
+        names = self.files.names(folder)
         if not names:
-            return None
+            return -1, []
         m = json.loads(self.files.read_text(f"{folder}/{names[-1]}"))
-        return m["epoch"], m["path"]
-
-    def _paths(self, name: str) -> list[tuple[int, str]]:
-        """Committed folders of one output: the newest snapshot, then the epochs after it."""
-        snapshot = self._latest_snapshot(name)
-        out = [snapshot] if snapshot else []
-        after = snapshot[0] if snapshot else -1
-        marker_dir = f"{self.root}/{MARKERS}"
-        if not self.files.exists(marker_dir):
-            return out
-        for status in self.files.fs.listStatus(self.files._path(marker_dir)):
-            epoch = int(str(status.getPath().getName()).split(".")[0])
-            if epoch <= after:
-                continue
-            m = json.loads(self.files.read_text(str(status.getPath())))
-            if name in m["paths"]:
-                out.append((m["epoch"], m["paths"][name]))
-        return sorted(out)
-
-    def compact(self, name: str, schema: str, reduce: Callable[[DataFrame], DataFrame], upto: int) -> None:
+        return m["epoch"], m["paths"]
+
+    def _epochs_after(self, name: str, after: int) -> list[tuple[int, str]]:
+        """Committed folders of one output, written by the epochs after the given one."""
+        out = []
+        span = (after + 1) // SPAN
+        while names := self.files.names(folder := f"{self.root}/{MARKERS}/{span:012d}"):
+            for marker in names:
+                if int(marker.split(".")[0]) > after:
+                    m = json.loads(self.files.read_text(f"{folder}/{marker}"))
+                    if name in m["paths"]:
+                        out.append((m["epoch"], m["paths"][name]))
+            span += 1
+        return out
+
+    def _rows(self, schema: str, folders: list[tuple[int, str]]) -> DataFrame:
+        parts = [self.spark.read.schema(schema).parquet(p).withColumn("_epoch", F.lit(e).cast("long"))
+                 for e, p in folders]
+        if not parts:
+            return self.spark.createDataFrame([], schema).withColumn("_epoch", F.lit(0).cast("long"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def compact(self, name: str, schema: str, reducer: Reducer | None, upto: int) -> None:
         """Reduce the committed rows of ``name`` up to epoch ``upto`` (with their ``_epoch``) into
-        one snapshot holding ``schema``'s columns."""
+        one snapshot holding ``schema``'s columns. Without a reducer the output only ever grows:
+        the epochs since the last snapshot are put together, and older rows stay where they are."""
         marker = f"{self.root}/{SNAPSHOTS}/{name}/{upto:012d}.json"
         if self.files.exists(marker):
             return
-        rows = self.read(name, schema).where(F.col("_epoch") <= upto)
+        after, older = self._latest_snapshot(name)
+        recent = [(e, p) for e, p in self._epochs_after(name, after) if e <= upto]
         path = f"{self.root}/{name}/snapshot={upto:012d}-{uuid.uuid4().hex[:12]}"
-        reduce(rows).write.mode("errorifexists").parquet(path)
-        self.files.write_new(marker, json.dumps({"epoch": upto, "path": path}))
-
-    def maybe_compact(self, epoch: int, outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
+        if reducer is None:
+            rows = self._rows(schema, recent).drop("_epoch")
+        else:
+            rows, older = reducer(self._rows(schema, [(after, p) for p in older] + recent)), []
+        rows.write.mode("errorifexists").parquet(path)
+        self.files.publish(marker, json.dumps({"epoch": upto, "paths": [*older, path]}))
+
+    def maybe_compact(self, epoch: int, outputs: dict[str, tuple[str, Reducer | None]],
                       every: int = 50) -> None:
         """Compact the given outputs after every ``every``-th epoch."""
         if (epoch + 1) % every == 0:
-            for name, (schema, reduce) in outputs.items():
-                self.compact(name, schema, reduce, epoch)
+            for name, (schema, reducer) in outputs.items():
+                self.compact(name, schema, reducer, epoch)
 
     def read(self, name: str, schema: str) -> DataFrame:
         """All committed rows of one output, with the ``_epoch`` that wrote them."""
-        parts = [self.spark.read.schema(schema).parquet(p).withColumn("_epoch", F.lit(e).cast("long"))
-                 for e, p in self._paths(name)]
-        if not parts:
-            return self.spark.createDataFrame([], schema).withColumn("_epoch", F.lit(0).cast("long"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        after, older = self._latest_snapshot(name)
+        return self._rows(schema, [(after, p) for p in older] + self._epochs_after(name, after))
 
     def read_keyed(self, name: str, schema: str, key: str) -> DataFrame:
         """The newest committed row per key (merge on read)."""
@@ -122,16 +129,11 @@ def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def keep_newest(key: str) -> Callable[[DataFrame], DataFrame]:
+def keep_newest(key: str) -> Reducer:
     """A compaction reducer for keyed tables: the newest row per key."""
     return lambda rows: newest_per_key(rows, key).drop("_epoch")
 
 
-def sum_per_group(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
+def sum_per_group(keys: list[str], values: list[str]) -> Reducer:
     """A compaction reducer for additive outputs: ``values`` added up per ``keys``."""
     return lambda rows: rows.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
-
-
-def keep_all(rows: DataFrame) -> DataFrame:
-    """A compaction reducer for append-only outputs: every row."""
-    return rows.drop("_epoch")

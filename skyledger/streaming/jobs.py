@@ -9,27 +9,26 @@ checkpoint; outputs go through an ``EpochLog``, so a replayed micro-batch is nev
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skyledger.functions.columns import date_parts, is_blank, normalize_token, pct_half_up
 from skyledger.operators.merge import Feeds
 from skyledger.plans import load
 from skyledger.plans.sql_snippets import pct_sql
-from skyledger.schemas import FEED_TABLES, struct_type
+from skyledger.schemas import FEED_NAMES, FEED_TABLES, struct_type
 from skyledger.session import fresh_dir
 from skyledger.sources import stream_table
 from skyledger.sources.landed import classify_lines, typed_records
-from skyledger.sources.store import StoreFiles, committed_versions
-from skyledger.streaming.epochs import EpochLog, keep_all, keep_newest, sum_per_group
+from skyledger.sources.store import StoreFiles, Version, latest_version
+from skyledger.streaming.epochs import EpochLog, keep_newest, sum_per_group
 
 LATE_AFTER_SECONDS = 48 * 3600
-BATCH_MAX_SCHEMA = "batch bigint, max_fetched timestamp_ntz"
+#: Below every batch number.
+NO_BATCH = -(2 ** 63)
+BATCH_MAX_SCHEMA = "feed string, batch bigint, max_fetched timestamp_ntz"
+HELD_SCHEMA = "feed string, seq bigint, batch bigint, fetched_at timestamp_ntz"
 DAILY_SCHEMA = "feed string, day date, records bigint"
 LATE_SCHEMA = "feed string, seq bigint, batch bigint, fetched_at timestamp_ntz, watermark timestamp_ntz"
 QUARANTINE_SCHEMA = "line_id bigint, feed string, batch bigint, file string, status string, body string"
@@ -86,62 +85,34 @@ def stream_latest_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Yearly failure report over the current launch records ------------------------------------------
 
-DELTA_SCHEMA = "year int, failures bigint, successes bigint, total bigint"
-CURRENT_STATE_SCHEMA = "seq long, year int, failure long, success long, counted long"
-
-
-def _year_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per launch id: when a newer record arrives, retract the old record's contribution to its
-    year and add the new one's. State holds the current record's seq and contribution."""
-    pdf = pd.concat(list(batches))
-    newest = pdf.loc[pdf["seq"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest["seq"]:
-        return iter([])
-    rows = []
-    if old is not None and old[4]:
-        rows.append((old[1], -old[2], -old[3], -1))
-    counted = bool(newest["counted"])
-    year = None if pd.isna(newest["year"]) else int(newest["year"])
-    fail, ok = int(bool(newest["failure"])), int(bool(newest["success"]))
-    if counted:
-        rows.append((year, fail, ok, 1))
-    state.update((int(newest["seq"]), year, fail, ok, int(counted)))
-    yield pd.DataFrame(rows, columns=["year", "failures", "successes", "total"]).astype(
-        {"failures": "int64", "successes": "int64", "total": "int64"})
+OUTCOME_SCHEMA = "id string, year int, success boolean"
 
 
 def start_failure_rate_by_year(spark: SparkSession, launch_stream: DataFrame, state_root: str,
                                available_now: bool = True) -> StreamingQuery:
-    """Maintain per-year failure counts over the newest record of each launch id.
+    """Keep the year and outcome of the newest record per launch id.
 
-    A per-id state holds the current record; a newer record emits a retraction of the old year's
-    counts and an addition to the new one, so each micro-batch writes only deltas."""
+    A launch that is upcoming or has no outcome keeps a row without one, so that it takes back what
+    an earlier record said. Each micro-batch writes only the launches it changed."""
     log = EpochLog(spark, state_root)
     year, _, _ = date_parts(F.col("date_utc"), F.col("date_precision"))
-    counted = (F.col("upcoming") == F.lit(False)) & F.col("success").isNotNull()
-    rows = (launch_stream.where(F.col("id").isNotNull())
-            .select("id", "seq", year.alias("year"),
-                    (counted & ~F.col("success")).cast("long").alias("failure"),
-                    (counted & F.col("success")).cast("long").alias("success"),
-                    F.coalesce(counted, F.lit(False)).cast("long").alias("counted")))
-    deltas = rows.groupBy("id").applyInPandasWithState(
-        _year_deltas, DELTA_SCHEMA, CURRENT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    outcome = F.when(F.col("upcoming") == F.lit(False), F.col("success"))
+    newest = (launch_stream.where(F.col("id").isNotNull())
+              .select("id", "seq", F.struct(year.alias("year"), outcome.alias("success")).alias("outcome"))
+              .groupBy("id").agg(F.max_by("outcome", "seq").alias("outcome")))
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
-        summed = batch_df.groupBy("year").agg(*[F.sum(c).alias(c) for c in ("failures", "successes", "total")])
-        log.write_epoch(epoch, {"deltas": summed})
-        log.maybe_compact(epoch, {"deltas": (DELTA_SCHEMA, sum_per_group(
-            ["year"], ["failures", "successes", "total"]))})
+        log.write_epoch(epoch, {"outcomes": batch_df.select("id", "outcome.*")})
+        log.maybe_compact(epoch, {"outcomes": (OUTCOME_SCHEMA, keep_newest("id"))})
 
-    return _start(deltas, state_root, handle, mode="append", available_now=available_now)
+    return _start(newest, state_root, handle, mode="update", available_now=available_now)
 
 
 def failure_rate_table(spark: SparkSession, state_root: str) -> DataFrame:
-    deltas = EpochLog(spark, state_root).read("deltas", DELTA_SCHEMA)
-    per_year = (deltas.groupBy("year").agg(*[F.sum(c).cast("long").alias(c)
-                                             for c in ("failures", "successes", "total")])
-                .where(F.col("total") > 0))
+    outcomes = EpochLog(spark, state_root).read_keyed("outcomes", OUTCOME_SCHEMA, "id")
+    per_year = outcomes.where(F.col("success").isNotNull()).groupBy("year").agg(
+        F.count_if(~F.col("success")).alias("failures"), F.count_if("success").alias("successes"),
+        F.count(F.lit(1)).alias("total"))
     return per_year.withColumn("failure_rate_pct", pct_half_up("failures", "total")) \
         .orderBy(F.asc_nulls_first("year"))
 
@@ -186,15 +157,35 @@ def stream_manufacturer_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 # Daily fetch counts with late records dropped ----------------------------------------------------
 
+def _complete_below(batch_max: DataFrame) -> int:
+    """The batch number below which both feeds have delivered everything (they arrive in order)."""
+    newest = batch_max.groupBy("feed").agg(F.max("batch").alias("batch")).collect()
+    return min(r.batch for r in newest) if len(newest) == 2 else NO_BATCH
+
+
+def _judge(records: DataFrame, batch_max: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Daily counts of the records that came in time, and the late records."""
+    # A running maximum over the per-batch table (one row per batch number).
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = batch_max.groupBy("batch").agg(F.max("max_fetched").alias("max_fetched")).select(
+        "batch", (F.max("max_fetched").over(earlier)
+                  - F.expr(f"INTERVAL {LATE_AFTER_SECONDS} SECONDS")).alias("watermark"))
+    judged = records.join(marks, "batch", "left").withColumn(
+        "late", F.coalesce(F.col("fetched_at") < F.col("watermark"), F.lit(False)))
+    kept = judged.where(~F.col("late")).groupBy("feed", F.to_date("fetched_at").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("records"))
+    return kept, judged.where("late").select("feed", "seq", "batch", "fetched_at", "watermark")
+
+
 def start_daily_fetch_counts(spark: SparkSession, launch_stream: DataFrame, payload_stream: DataFrame,
                              state_root: str, available_now: bool = True) -> StreamingQuery:
     """Daily record counts per feed by fetch time, dropping records that arrive too late.
 
     Batches arrive in ascending order. The watermark of batch b is the latest fetch time of any
     launch or payload record of an earlier batch, minus 48 hours; a record fetched before its
-    batch's watermark is late. Each micro-batch adds its batches' latest fetch times to a small
-    per-batch table, so the watermark never depends on how records were grouped into micro-batches.
-    Late records go to a side table."""
+    batch's watermark is late. Records are held until both feeds have gone past their batch, when
+    that watermark is final, so the counts never depend on how files were grouped into
+    micro-batches. Late records go to a side table."""
     log = EpochLog(spark, state_root)
     records = (launch_stream.select(F.lit("launches").alias("feed"), "seq", "batch", "fetched_at")
                .unionByName(payload_stream.select(F.lit("payloads").alias("feed"), "seq", "batch", "fetched_at")))
@@ -202,35 +193,42 @@ def start_daily_fetch_counts(spark: SparkSession, launch_stream: DataFrame, payl
     def handle(batch_df: DataFrame, epoch: int) -> None:
         if log.committed(epoch):
             return
-        mine = batch_df.groupBy("batch").agg(F.max("fetched_at").alias("max_fetched"))
-        seen = (log.read("batch_max", BATCH_MAX_SCHEMA).drop("_epoch")
-                .unionByName(mine).groupBy("batch").agg(F.max("max_fetched").alias("max_fetched")))
-        # A running maximum over the per-batch table (one row per batch number).
-        earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-        marks = seen.select("batch", (F.max("max_fetched").over(earlier)
-                                      - F.expr(f"INTERVAL {LATE_AFTER_SECONDS} SECONDS")).alias("watermark"))
-        judged = batch_df.join(F.broadcast(marks), "batch", "left").withColumn(
-            "late", F.coalesce(F.col("fetched_at") < F.col("watermark"), F.lit(False)))
-        kept = judged.where(~F.col("late")).groupBy("feed", F.to_date("fetched_at").alias("day")) \
-            .agg(F.count(F.lit(1)).alias("records"))
-        late = judged.where(F.col("late")).select("feed", "seq", "batch", "fetched_at", "watermark")
-        log.write_epoch(epoch, {"batch_max": mine, "counts": kept, "late": late})
+        batch_df.persist()
+        before = log.read("batch_max", BATCH_MAX_SCHEMA).drop("_epoch")
+        arrived = batch_df.groupBy("feed", "batch").agg(F.max("fetched_at").alias("max_fetched"))
+        seen = before.unionByName(arrived)
+        judged, complete = _complete_below(before), _complete_below(seen)
+        held = log.read("held", HELD_SCHEMA).drop("_epoch").where(F.col("batch") >= judged)
+        kept, late = _judge(held.unionByName(batch_df).where(F.col("batch") < complete), seen)
+        log.write_epoch(epoch, {"batch_max": arrived, "counts": kept, "late": late,
+                                "held": batch_df.where(F.col("batch") >= complete)})
+        batch_df.unpersist()
         log.maybe_compact(epoch, {
-            "batch_max": (BATCH_MAX_SCHEMA, lambda rows: rows.groupBy("batch").agg(
+            "batch_max": (BATCH_MAX_SCHEMA, lambda rows: rows.groupBy("feed", "batch").agg(
                 F.max("max_fetched").alias("max_fetched"))),
             "counts": (DAILY_SCHEMA, sum_per_group(["feed", "day"], ["records"])),
-            "late": (LATE_SCHEMA, keep_all)})
+            "held": (HELD_SCHEMA, lambda rows: rows.where(F.col("batch") >= complete).drop("_epoch")),
+            "late": (LATE_SCHEMA, None)})
 
     return _start(records, state_root, handle, available_now=available_now)
 
 
+def _judge_held(log: EpochLog) -> tuple[DataFrame, DataFrame]:
+    """The records still held, judged by what has arrived so far."""
+    batch_max = log.read("batch_max", BATCH_MAX_SCHEMA).drop("_epoch")
+    held = log.read("held", HELD_SCHEMA).drop("_epoch").where(F.col("batch") >= _complete_below(batch_max))
+    return _judge(held, batch_max)
+
+
 def daily_fetch_counts_table(spark: SparkSession, state_root: str) -> DataFrame:
-    counts = EpochLog(spark, state_root).read("counts", DAILY_SCHEMA)
+    log = EpochLog(spark, state_root)
+    counts = log.read("counts", DAILY_SCHEMA).drop("_epoch").unionByName(_judge_held(log)[0])
     return counts.groupBy("feed", "day").agg(F.sum("records").cast("long").alias("records"))
 
 
 def late_records_table(spark: SparkSession, state_root: str) -> DataFrame:
-    return EpochLog(spark, state_root).read("late", LATE_SCHEMA).drop("_epoch")
+    log = EpochLog(spark, state_root)
+    return log.read("late", LATE_SCHEMA).drop("_epoch").unionByName(_judge_held(log)[1])
 
 
 def stream_daily_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +257,7 @@ def start_feed_lines_quarantine(spark: SparkSession, line_stream: DataFrame, sta
             outputs[table] = typed_records(classified, feed)
         log.write_epoch(epoch, outputs)
         classified.unpersist()
-        log.maybe_compact(epoch, {"quarantine": (QUARANTINE_SCHEMA, keep_all)})
+        log.maybe_compact(epoch, {"quarantine": (QUARANTINE_SCHEMA, None)})
 
     return _start(line_stream, state_root, handle, available_now=available_now)
 
@@ -278,21 +276,12 @@ def stream_feed_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
 
 # The continuous load -----------------------------------------------------------------------------
 
-FEED_OF_TABLE = {"rocket_feed": "rockets", "launch_feed": "launches", "payload_feed": "payloads"}
-ENVELOPE = "feed string, batch bigint, seq bigint, record string"
-
-
-def _envelope(stream: DataFrame, feed: str) -> DataFrame:
-    return stream.select(F.lit(feed).alias("feed"), "batch", "seq",
-                         F.to_json(F.struct(*[F.col(c) for c in stream.columns])).alias("record"))
-
-
 def staged_feeds(staged: DataFrame) -> Feeds:
     """Staged envelopes back as the three typed feeds."""
     parts = []
-    for table in ("rocket_feed", "launch_feed", "payload_feed"):
+    for feed, table in FEED_NAMES.items():
         schema = struct_type(table)
-        parts.append(staged.where(F.col("feed") == FEED_OF_TABLE[table])
+        parts.append(staged.where(F.col("feed") == feed)
                      .select(F.from_json("record", schema).alias("r")).select("r.*").to(schema))
     return Feeds(*parts)
 
@@ -303,45 +292,58 @@ def complete_batches(staged: DataFrame, end_of_input: bool) -> DataFrame:
     if end_of_input:
         return staged.select("batch").distinct()
     frontier = staged.groupBy("feed").agg(F.max("batch").alias("m"))
-    bound = frontier.agg(F.when(F.count(F.lit(1)) == len(FEED_OF_TABLE), F.min("m"))).scalar()
+    bound = frontier.agg(F.when(F.count(F.lit(1)) == len(FEED_NAMES), F.min("m"))).scalar()
     return staged.select("batch").distinct().where(F.col("batch") < bound)
 
 
-def _apply_complete(spark: SparkSession, log: EpochLog, tables_dir: str, store_root: str,
-                    end_of_input: bool) -> list:
-    done = committed_versions(StoreFiles(spark, store_root))
-    staged = log.read("staged", ENVELOPE).drop("_epoch")
-    if done:
-        # Batches already committed are never applied again; the filter reaches the staging scan.
-        staged = staged.where(F.col("batch") > done[-1].batch)
+def _last_committed(spark: SparkSession, store_root: str) -> int:
+    version = latest_version(StoreFiles(spark, store_root))
+    return NO_BATCH if version is None or version.batch is None else version.batch
+
+
+def _apply_complete(spark: SparkSession, log: EpochLog, tables_dir: str | None, store_root: str,
+                    end_of_input: bool) -> list[Version]:
+    # Batches already committed are never applied again; the filter reaches the staging scan.
+    staged = log.read("staged", load.ENVELOPE).drop("_epoch").where(
+        F.col("batch") > _last_committed(spark, store_root))
     ready = staged.join(complete_batches(staged, end_of_input), "batch", "left_semi")
     return load.run_load_feeds(spark, staged_feeds(ready), tables_dir, store_root)
 
 
-def start_load_feeds(spark: SparkSession, streams: dict[str, DataFrame], tables_dir: str,
+def start_load_feeds(spark: SparkSession, streams: dict[str, DataFrame], tables_dir: str | None,
                      state_root: str, available_now: bool = True) -> StreamingQuery:
     """Stage feed records as they arrive and apply every complete batch, in ascending order, to
-    the versioned store under ``state_root/store`` (the tables of ``tables_dir`` are the start)."""
+    the versioned store under ``state_root/store`` (the tables of ``tables_dir`` are the start).
+
+    Records that arrive after their batch was committed go to a table of late records."""
     log = EpochLog(spark, f"{state_root}/staging")
-    envelopes = None
-    for table, stream in streams.items():
-        e = _envelope(stream, FEED_OF_TABLE[table])
-        envelopes = e if envelopes is None else envelopes.unionByName(e)
+    store_root = f"{state_root}/store"
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
-        log.write_epoch(epoch, {"staged": batch_df})
-        log.maybe_compact(epoch, {"staged": (ENVELOPE, keep_all)})
-        _apply_complete(spark, log, tables_dir, f"{state_root}/store", end_of_input=False)
+        if not log.committed(epoch):
+            last = _last_committed(spark, store_root)
+            log.write_epoch(epoch, {"staged": batch_df.where(F.col("batch") > last),
+                                    "late": batch_df.where(F.col("batch") <= last)})
+        _apply_complete(spark, log, tables_dir, store_root, end_of_input=False)
+        applied = _last_committed(spark, store_root)
+        log.maybe_compact(epoch, {
+            "staged": (load.ENVELOPE, lambda rows: rows.where(F.col("batch") > applied).drop("_epoch")),
+            "late": (load.ENVELOPE, None)})
+
+    return _start(load.envelopes(Feeds(*[streams[t] for t in FEED_TABLES])), state_root, handle,
+                  available_now=available_now)
+
 
-    return _start(envelopes, state_root, handle, available_now=available_now)
+def late_feed_records(spark: SparkSession, state_root: str) -> DataFrame:
+    """Feed records that arrived after their batch was committed, so that no table holds them."""
+    return EpochLog(spark, f"{state_root}/staging").read("late", load.ENVELOPE).drop("_epoch")
 
 
-def finish_load(spark: SparkSession, tables_dir: str, state_root: str) -> DataFrame:
+def finish_load(spark: SparkSession, tables_dir: str | None, state_root: str) -> DataFrame:
     """Apply the batches still held once the input has ended, and report per batch."""
     log = EpochLog(spark, f"{state_root}/staging")
-    versions = _apply_complete(spark, log, tables_dir, f"{state_root}/store", end_of_input=True)
-    staged = log.read("staged", ENVELOPE).drop("_epoch")
-    return load.batch_summary(spark, staged_feeds(staged), versions)
+    return load.batch_summary(spark, _apply_complete(spark, log, tables_dir, f"{state_root}/store",
+                                                     end_of_input=True))
 
 
 def stream_load_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ import os
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans import landing, load, upserts
+from skyledger.schemas import FEED_TABLES
 from skyledger.session import fresh_dir
 from skyledger.sources import read_table, stream_table
 from skyledger.streaming import jobs
@@ -103,6 +105,27 @@ def test_daily_fetch_counts(spark, small_dir, tmp_path):
     assert jobs.late_records_table(spark, root).count() == int(late.sum())
 
 
+def test_daily_counts_do_not_depend_on_how_files_arrive(spark, tmp_path):
+    # Made-up records: the launch record of batch 3 is late only by the payload record of batch 2,
+    # which lands three micro-batches after it.
+    landing_dir = str(tmp_path / "landing")
+    days = {"launch_feed": [(1, 1), (2, 1), (3, 2)], "payload_feed": [(1, 1), (1, 1), (1, 1), (1, 1), (2, 9)]}
+    for table, files in days.items():
+        for i, (batch, day) in enumerate(files):
+            row = spark.createDataFrame([(i, batch, f"2024-01-{day:02d} 00:00:00")], "seq long, batch long, t string")
+            row.select("seq", "batch", F.col("t").cast("timestamp_ntz").alias("fetched_at")).coalesce(1) \
+                .write.mode("append").parquet(f"{landing_dir}/{table}.parquet")
+    results = []
+    for files_each in (1, None):
+        root = fresh_dir(spark, "test-stream")
+        jobs.start_daily_fetch_counts(spark, *[stream_table(spark, landing_dir, t, files_each) for t in days],
+                                      root).awaitTermination()
+        results.append((sorted(map(tuple, jobs.daily_fetch_counts_table(spark, root).collect()), key=str),
+                        [(r.feed, r.batch) for r in jobs.late_records_table(spark, root).collect()]))
+    assert results[0] == results[1]
+    assert results[0][1] == [("launches", 3)]
+
+
 def test_quarantine(spark, small_dir, tmp_path):
     root = run_in_two_parts(spark, small_dir, tmp_path, ["feed_lines"], jobs.start_feed_lines_quarantine)
     got = jobs.quarantine_table(spark, root)
@@ -135,6 +158,24 @@ def test_load_feeds_stream(spark, small_dir, tmp_path):
     assert sorted(rows_of(got, list(got.columns)), key=sort_key) == sorted(rows_of(exp, list(exp.columns)), key=sort_key)
 
 
+def test_records_of_a_committed_batch_are_kept_aside(spark, small_dir, tmp_path):
+    landing_dir = str(tmp_path / "landing")
+    root = fresh_dir(spark, "test-stream-load")
+    for t in FEED_TABLES:
+        land(small_dir, landing_dir, t, (1, 2))
+    os.rename(f"{landing_dir}/launch_feed.parquet/batch-0001.parquet", tmp_path / "late.parquet")
+    for run in range(2):
+        streams = {t: stream_table(spark, landing_dir, t) for t in FEED_TABLES}
+        jobs.start_load_feeds(spark, streams, small_dir, root).awaitTermination()
+        summary = jobs.finish_load(spark, small_dir, root).collect()
+        assert [(r.batch, r.launches_fetched > 0) for r in summary] == [(1, False), (2, True)]
+        if run == 0:
+            os.rename(tmp_path / "late.parquet", f"{landing_dir}/launch_feed.parquet/batch-0001.parquet")
+    late = jobs.late_feed_records(spark, root)
+    assert late.where("feed = 'launches' AND batch = 1").count() == late.count() == \
+        read_table(spark, small_dir, "launch_feed").where("batch = 1").count()
+
+
 def test_compaction_keeps_results(spark, small_dir, tmp_path):
     # Compact after every micro-batch: reads must then go through snapshots and still agree.
     from skyledger.streaming import epochs
