@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
 from skyledger.schemas import FLAG_COLUMNS, REQUIRED_LAUNCH_FIELDS, REQUIRED_ROCKET_FIELDS
 
@@ -57,13 +57,20 @@ def flag_domain(table: DataFrame, table_name: str) -> DataFrame:
 
 
 def column_cells(table: DataFrame, table_name: str) -> DataFrame:
-    """Every cell of a table as ``(table_name, column_name, value, is_null, is_blank)``, the value as
-    text (distinct texts are distinct values for every stored column type)."""
+    """Every cell of a table as ``(table_name, column_name, value, is_null, is_blank)``.
+
+    Equal values have equal texts in ``value``: a digest stands for a long text, so that no long
+    text is shuffled, and both zeros read the same."""
     cells = []
     for field in table.schema.fields:
-        c = F.col(f"`{field.name}`")
-        blank = c.rlike(r"^\s*$") if isinstance(field.dataType, StringType) else F.lit(False)
-        cells.append(F.struct(F.lit(field.name).alias("column_name"), c.cast("string").alias("value"),
+        c = value = F.col(f"`{field.name}`")
+        blank = F.lit(False)
+        if isinstance(field.dataType, StringType):
+            blank = c.rlike(r"^\s*$")
+            value = F.when(F.length(c) > 64, F.sha2(c, 256)).otherwise(c)
+        elif isinstance(field.dataType, DoubleType):
+            value = c + F.lit(0.0)
+        cells.append(F.struct(F.lit(field.name).alias("column_name"), value.cast("string").alias("value"),
                               c.isNull().alias("is_null"), F.coalesce(blank, F.lit(False)).alias("is_blank")))
     return table.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*cells)))
 

@@ -90,6 +90,12 @@ def launch_history(store: Store, feeds: Feeds) -> DataFrame:
     return conflict_history(launch_candidates(store, feeds), unique_rows=True)
 
 
+def launch_spans(store: Store, feeds: Feeds, *columns: str) -> DataFrame:
+    """``launch_history`` without the full rows: id, name and the given columns only, for jobs that
+    ask when a launch was present rather than what it held."""
+    return conflict_history(launch_candidates(store, feeds).select("id", "name", "_seq", "_batch", *columns))
+
+
 def launch_candidates(store: Store, feeds: Feeds) -> DataFrame:
     """Stored launches, then flattened launch records of loadable batches, each with its raw
     ``cores`` list (NULL for stored rows, whose cores live in the stored cores table)."""

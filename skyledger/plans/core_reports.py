@@ -115,9 +115,7 @@ SELECT id, core_id, launch_id, date_unix, NULL, NULL FROM f WHERE date_unix IS N
 
 def gaps_with_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known-core reuse gaps (in days) with the launch year of the later flight."""
-    years = read_table(spark, tables_dir, "launches").select(F.col("id").alias("launch_id"), "year")
-    return (reuse_gaps(spark, tables_dir).where(F.col("gap_days").isNotNull())
-            .join(years, "launch_id", "left").select("year", "gap_days"))
+    return reuse_gaps(spark, tables_dir).where(F.col("gap_days").isNotNull()).select("year", "gap_days")
 
 
 def nearest_rank(values: DataFrame, keys: list[str], value: str, fractions: dict[str, float],

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schemas import FEED_NAMES, REQUIRED_LAUNCH_FIELDS, REQUIRED_ROCKET_FIELDS, SCHEMAS
+from skyledger.operators.merge import Feeds
+from skyledger.plans import load
+from skyledger.schemas import (FEED_NAMES, REQUIRED_LAUNCH_FIELDS, REQUIRED_ROCKET_FIELDS, SCHEMAS,
+                               struct_type)
+from skyledger.session import fresh_dir
 from skyledger.sources import read_table
-from skyledger.sources.landed import FETCH_COLUMNS, auto_update_flags, classify_lines, typed_records
+from skyledger.sources.landed import (FETCH_COLUMNS, auto_update_flags, classify_lines,
+                                      read_json_files, typed_records)
+from skyledger.sources.store import Version
 
 
 def parse_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,27 +30,75 @@ def auto_update_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return auto_update_flags(read_table(spark, tables_dir, "feed_lines"))
 
 
-def land_feed_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, int]:
+def land_feed_lines(spark: SparkSession, lines: DataFrame, out_dir: str,
+                    usable: tuple[str, ...] = ("ok",)) -> dict[str, int]:
     """Write usable lines as typed records under ``out_dir/<feed table>`` and every other line,
-    with its status and body, under ``out_dir/quarantine``.
+    with its status and body, under ``out_dir/quarantine``. Lines of a feed that is not known have
+    the status ``unknown_feed``.
 
     The classification is persisted first and both outputs are read from it, so every line lands
     in exactly one place. Returns the number of lines written to each output.
     """
     classified_path = f"{out_dir}/_classified"
-    classify_lines(lines).write.mode("errorifexists").parquet(classified_path)
+    known = F.coalesce(F.col("feed").isin(*FEED_NAMES), F.lit(False))
+    classify_lines(lines).withColumn("status", F.when(known, F.col("status")).otherwise("unknown_feed")) \
+        .write.mode("errorifexists").parquet(classified_path)
     classified = spark.read.parquet(classified_path)
     counts = {}
-    quarantine = classified.where(F.col("status") != "ok").select(
+    quarantine = classified.where(~F.col("status").isin(*usable)).select(
         "line_id", "feed", "batch", "file", "fetched_at", "status", "body")
     quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     counts["quarantine"] = spark.read.parquet(f"{out_dir}/quarantine").count()
     for feed, table in FEED_NAMES.items():
-        typed_records(classified, feed).write.mode("errorifexists").parquet(f"{out_dir}/{table}")
+        typed_records(classified, feed, usable).write.mode("errorifexists").parquet(f"{out_dir}/{table}")
         counts[table] = spark.read.parquet(f"{out_dir}/{table}").count()
     return counts
 
 
+def _landed_feeds(spark: SparkSession, landed: str) -> Feeds:
+    return Feeds(*[spark.read.schema(struct_type(t)).parquet(f"{landed}/{t}") for t in FEED_NAMES.values()])
+
+
+def load_landed_lines(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the landed lines into the stored tables and say what became of every line: loaded,
+    skipped (a payload without its launch) or quarantined, with the reason."""
+    store_root = store_root or fresh_dir(spark, "landed-store")
+    landed = f"{store_root}/landed-{uuid.uuid4().hex[:12]}"
+    land_feed_lines(spark, read_table(spark, tables_dir, "feed_lines"), landed)
+    versions = load.run_load_feeds(spark, _landed_feeds(spark, landed), tables_dir, store_root)
+    lines = spark.read.parquet(f"{landed}/_classified").select("line_id", "batch", "feed", "status")
+    paths = [f"{v.tables_dir}/payload_rejects.parquet" for v in versions if v.status == "applied"]
+    skipped = (spark.read.parquet(*paths) if paths else spark.createDataFrame([], "seq bigint, reason string"))
+    skipped = skipped.groupBy(F.col("seq").alias("line_id"), F.lit("payloads").alias("feed")).agg(
+        F.min("reason").alias("skip"))
+    usable = F.col("status") == "ok"
+    return lines.join(skipped, ["line_id", "feed"], "left").select(
+        "line_id", "batch", "feed",
+        F.when(~usable, "quarantined").when(F.col("skip").isNotNull(), "skipped").otherwise("loaded").alias("outcome"),
+        F.when(~usable, F.col("status")).otherwise(F.col("skip")).alias("reason"))
+
+
+def load_json_files(spark: SparkSession, folder: str, tables_dir: str | None, store_root: str) -> list[Version]:
+    """Load the JSON files of all feeds (see ``read_json_files``) into the store.
+
+    Without ``tables_dir`` the store starts empty. A record without a required field rejects its
+    batch whole; text that is no record goes to the quarantine."""
+    lines = [read_json_files(spark, folder, feed) for feed in FEED_NAMES]
+    landed = f"{store_root}/landed-{uuid.uuid4().hex[:12]}"
+    land_feed_lines(spark, reduce(DataFrame.unionByName, lines), landed, usable=("ok", "missing_required"))
+    return load.run_load_feeds(spark, _landed_feeds(spark, landed), tables_dir, store_root)
+
+
+def launch_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per launch: what the registry holds of it, with its number of core and payload rows."""
+    counts = [read_table(spark, tables_dir, table).where(F.col("launch_id").isNotNull())
+              .groupBy(F.col("launch_id").alias("id")).agg(F.count(F.lit(1)).alias(name))
+              for table, name in (("launch_cores", "cores"), ("payloads", "payloads"))]
+    launches = read_table(spark, tables_dir, "launches").select(
+        "id", "name", "flight_number", "year", "auto_update")
+    return launches.join(counts[0], "id", "left").join(counts[1], "id", "left").fillna(0, ["cores", "payloads"])
+
+
 # DuckDB statements of the same classification, generated from the feed schemas.
 
 _JSON_KINDS = {"BIGINT": ("BIGINT", "UBIGINT"), "DOUBLE": ("BIGINT", "UBIGINT", "DOUBLE"),

@@ -105,25 +105,24 @@ def _initial_version(spark: SparkSession, tables_dir: str | None, store_root: st
     return Version(None, "initial", tables_dir, top, rows=rows)
 
 
-def _set_late_aside(spark: SparkSession, writer: StoreWriter, feeds: Feeds, done: list[Version]) -> None:
+def _set_late_aside(spark: SparkSession, writer: StoreWriter, feeds: Feeds,
+                    fetched: dict[int, dict[str, int]]) -> None:
     """Write records that came after their batch was committed to a table of late records.
 
-    Batches are compared by their number of records first; only those that have grown are read."""
-    files, last = writer.files, done[-1].batch
+    ``fetched`` counts the records of the committed batches; only batches that have grown are read."""
+    files = writer.files
+    done = batch_versions(files)
     late = late_entries(files)
     accounted = {v.batch: sum(v.fetched.values()) for v in done}
     for _, records in late:
         for batch, n in records.items():
             accounted[batch] = accounted.get(batch, 0) + n
-    old = Feeds(*[f.where(F.col("batch") <= last)
-                  for f in (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)])
-    counts = feed_records(old.rocket_feed, old.launch_feed, old.payload_feed).groupBy("batch").count()
-    grown = {r["batch"]: r["count"] - accounted.get(r["batch"], 0) for r in counts.collect()
-             if r["count"] > accounted.get(r["batch"], 0)}
+    more = {b: sum(n.values()) - accounted.get(b, 0) for b, n in fetched.items()}
+    grown = {b: n for b, n in more.items() if n > 0}
     if not grown:
         return
     known = sorted({v.records for v in done if v.batch in grown}) + [path for path, _ in late]
-    rows = envelopes(old).where(F.col("batch").isin(*grown))
+    rows = envelopes(feeds).where(F.col("batch").isin(*grown))
     for path in known:
         keys = spark.read.parquet(path).select("feed", "batch", F.col("seq").alias("_seq"))
         rows = rows.join(keys.withColumnsRenamed({"feed": "_feed", "batch": "_batch"}),
@@ -156,14 +155,16 @@ def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str |
     if current is None:
         current = _initial_version(spark, initial_tables_dir, files.root)
         writer.commit(current)
-    if current.batch is not None:
-        _set_late_aside(spark, writer, feeds, batch_versions(files))
-        feeds = Feeds(*[f.where(F.col("batch") > current.batch)
-                        for f in (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)])
     # Batch numbers and per-batch figures are a few rows each; they drive the commit loop.
     records = feed_records(feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)
     fetched = {r["batch"]: {feed: r[feed] for feed in FEED_NAMES} for r in records.groupBy("batch").agg(
         *[F.count_if(F.col("feed") == feed).alias(feed) for feed in FEED_NAMES]).collect()}
+    if current.batch is not None:
+        last = current.batch
+        _set_late_aside(spark, writer, feeds, {b: n for b, n in fetched.items() if b <= last})
+        fetched = {b: n for b, n in fetched.items() if b > last}
+        feeds = Feeds(*[f.where(F.col("batch") > last)
+                        for f in (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)])
     if not fetched:
         return batch_versions(files)
     rejected_batches = {r.batch for r in bad_batches(feeds.rocket_feed, feeds.launch_feed).collect()}

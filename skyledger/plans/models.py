@@ -96,23 +96,34 @@ def landing_model_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame
 # Launch outcomes ----------------------------------------------------------------------------------
 
 OUTCOME_CATEGORICAL = ["rocket", "launchpad", "year_label"]
-OUTCOME_NUMERIC = ["month", "cores", "max_core_flight", "reused_cores", "landing_attempts",
+OUTCOME_NUMERIC = ["month", "cores", "max_core_flight", "reused_cores",
                    "core_prior_flights", "core_prior_landing_rate"]
 
 
-def launch_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _held_out() -> F.Column:
+    """Launches that a quality report keeps from the training."""
+    return F.coalesce(F.col("flight_number") % 5 == 0, F.lit(False))
+
+
+def launch_features(spark: SparkSession, tables_dir: str, hide_held_out: bool = False) -> DataFrame:
     """Per launch: rocket, pad, date and the history of its cores.
 
+    Rockets that the registry does not know share one category. With ``hide_held_out`` the landings
+    of held-out launches are left out of the history.
+
     Core history is taken per core up to (not including) this launch's date: earlier flights and
     the share of earlier attempted landings that succeeded; then averaged over the launch's cores.
     """
     launches = read_table(spark, tables_dir, "launches")
     cores = read_table(spark, tables_dir, "launch_cores")
-    times = launches.select(F.col("id").alias("launch_id"), "date_unix")
+    hidden = _held_out() if hide_held_out else F.lit(False)
+    times = launches.select(F.col("id").alias("launch_id"), "date_unix", hidden.alias("_hidden"))
+    known_rockets = (read_table(spark, tables_dir, "rockets").where(F.col("id").isNotNull())
+                     .select(F.col("id").alias("rocket"), F.lit(True).alias("_known")).distinct())
     flights = cores.join(times, "launch_id", "left")
     # Earlier flights and landings of the same core, from skew-safe running totals over each
     # core's dated flights in time order.
-    attempt = (F.col("landing_attempt") == 1).cast("long")
+    attempt = F.coalesce((F.col("landing_attempt") == 1) & ~F.col("_hidden"), F.lit(False)).cast("long")
     dated = (flights.where(F.col("core_id").isNotNull() & F.col("date_unix").isNotNull())
              .select("launch_id", "core_id", "date_unix", F.lit(1).cast("long").alias("_one"),
                      attempt.alias("_att"),
@@ -127,14 +138,15 @@ def launch_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("prior_rate").alias("core_prior_landing_rate"))
     per_launch = cores.groupBy("launch_id").agg(
         F.count(F.lit(1)).alias("cores"), F.max("flight").alias("max_core_flight"),
-        F.sum("reused").alias("reused_cores"), F.sum("landing_attempt").alias("landing_attempts"))
+        F.sum("reused").alias("reused_cores"))
     rows = (launches.select(F.col("id").alias("launch_id"), "name", "rocket", "launchpad", "year",
-                            "month", "date_unix", "upcoming", "success")
+                            "month", "date_unix", "upcoming", "success", _held_out().alias("held_out"))
+            .join(known_rockets, "rocket", "left")
             .join(per_launch, "launch_id", "left").join(per_launch_hist, "launch_id", "left"))
     numeric = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in OUTCOME_NUMERIC]
     return rows.select(
-        "launch_id", "name", "date_unix", "upcoming",
-        F.coalesce(F.col("rocket"), F.lit("unknown")).alias("rocket"),
+        "launch_id", "name", "date_unix", "upcoming", "held_out",
+        F.when(F.col("_known"), F.col("rocket")).otherwise("unknown").alias("rocket"),
         F.coalesce(F.col("launchpad"), F.lit("unknown")).alias("launchpad"),
         F.coalesce(F.col("year").cast("string"), F.lit("unknown")).alias("year_label"), *numeric,
         F.col("success").cast("double").alias("label"))
@@ -151,6 +163,25 @@ def launch_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("launch_id", "name", "date_unix", _probability().alias("p_success"))
 
 
+def launch_outcome_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the launch outcome model tells failures from successes among completed launches
+    that it was not trained on: those whose flight number is divisible by 5."""
+    scratch_root(spark)
+    rows = launch_features(spark, tables_dir, hide_held_out=True).where(
+        (F.col("upcoming") == 0) & F.col("label").isin(0.0, 1.0)).checkpoint()
+    train, test = rows.where(~F.col("held_out")), rows.where("held_out")
+    counts = rows.agg(F.count_if(~F.col("held_out")).alias("train"), F.count_if("held_out").alias("test"),
+                      F.count_if(F.col("held_out") & (F.col("label") == 0)).alias("failures")).first()
+    auc = None
+    if counts.train and 0 < counts.failures < counts.test:
+        model = _pipeline(OUTCOME_CATEGORICAL, OUTCOME_NUMERIC, "label").fit(train)
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability", numBins=0).evaluate(
+            model.transform(test))
+    return spark.createDataFrame(
+        [(counts.train, counts.test, counts.failures, auc)],
+        "training_rows bigint, held_out_rows bigint, held_out_failures bigint, auc double")
+
+
 def landing_model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing model's held-out ROC AUC with its training and evaluation row counts."""
     return landing_model_holdout_auc(spark, tables_dir)

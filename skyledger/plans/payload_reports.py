@@ -162,11 +162,13 @@ def _tokens_with_launch(spark: SparkSession, tables_dir: str, column: str, token
 
 def customer_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalized customer: entries, distinct known launches and first and last launch year."""
-    tokens = _tokens_with_launch(spark, tables_dir, "customers_json", "customer")
+    # Added up per launch first, which leaves one row per customer without a launch.
+    tokens = _tokens_with_launch(spark, tables_dir, "customers_json", "customer").groupBy(
+        "customer", "launch_id").agg(F.count(F.lit(1)).alias("entries"))
     linked = tokens.join(_launch_years(spark, tables_dir).withColumnRenamed("launch_id", "_known"),
                          F.col("launch_id") == F.col("_known"), "left")
     return linked.groupBy("customer").agg(
-        F.count(F.lit(1)).alias("entries"), F.countDistinct("_known").alias("launches"),
+        F.sum("entries").alias("entries"), F.countDistinct("_known").alias("launches"),
         F.min("year").alias("first_year"), F.max("year").alias("last_year"))
 
 

@@ -74,10 +74,10 @@ WHERE upcoming = 0 AND success IS NOT NULL
 
 
 def core_flight_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each core row with the time of its launch; rows whose launch is unknown drop out."""
+    """Each core row with the time and year of its launch; rows whose launch is unknown drop out."""
     cores = read_table(spark, tables_dir, "launch_cores").select("id", "launch_id", "core_id")
     launches = read_table(spark, tables_dir, "launches").select(
-        F.col("id").alias("launch_id"), "date_unix")
+        F.col("id").alias("launch_id"), "date_unix", "year")
     return cores.join(launches, "launch_id", "inner")
 
 

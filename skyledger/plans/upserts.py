@@ -63,14 +63,14 @@ def upsert_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads after every loadable batch: links to displaced launches cleared, records accepted
     only if their launch is present, last accepted record per id wins."""
     store, feeds = _inputs(spark, tables_dir)
-    history = _launch_history(store, feeds)
+    history = merge.launch_spans(store, feeds)
     return merge.merged_payloads(store, history, merge.classify_payload_records(history, feeds))
 
 
 def payload_link_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload records of loadable batches skipped because their launch is missing, with why."""
     store, feeds = _inputs(spark, tables_dir)
-    classified = merge.classify_payload_records(_launch_history(store, feeds), feeds)
+    classified = merge.classify_payload_records(merge.launch_spans(store, feeds), feeds)
     return classified.where(F.col("_reason").isNotNull()).select(
         F.col("_seq").alias("seq"), F.col("_batch").alias("batch"), F.col("id").alias("payload_id"),
         "launch_id", F.col("_reason").alias("reason"))
@@ -79,20 +79,20 @@ def payload_link_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def displaced_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored launches replaced by id or evicted by name, whose cores and payload links change."""
     store, feeds = _inputs(spark, tables_dir)
-    return merge.displaced_stored_launches(_launch_history(store, feeds))
+    return merge.displaced_stored_launches(merge.launch_spans(store, feeds))
 
 
 def unlinked_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored payloads linked before the load and unlinked after it."""
     store, feeds = _inputs(spark, tables_dir)
-    history = _launch_history(store, feeds)
+    history = merge.launch_spans(store, feeds)
     return merge.unlinked_stored_payloads(store, history, merge.classify_payload_records(history, feeds))
 
 
 def name_eviction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Launch records that removed a different launch because they reused its name."""
     store, feeds = _inputs(spark, tables_dir)
-    return merge.name_evictions(_launch_history(store, feeds))
+    return merge.name_evictions(merge.launch_spans(store, feeds))
 
 
 def feed_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,6 +178,38 @@ FROM cands GROUP BY id HAVING bool_or(s <> -1) AND count(*) >= 2
 """
 
 
+def launch_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every launch with the span of apply orders in which it was valid, to look up
+    any past state. The versions without an end are the launches after the merge."""
+    store, feeds = _inputs(spark, tables_dir)
+    spans = merge.launch_spans(store, feeds, "date_unix", "upcoming", "success")
+    return spans.select(
+        F.col("id").alias("launch_id"),
+        F.when(F.col("_seq") != merge.STORED_SEQ, F.col("_seq")).alias("from_seq"),
+        F.col("_del_seq").alias("to_seq"), F.col("_del_kind").alias("ended_by"),
+        "name", "date_unix", "upcoming", "success")
+
+
+LAUNCH_VERSION_HISTORY_SQL = f"""
+WITH {_GOOD_BATCH},
+cands AS (
+  SELECT id, name, date_unix, upcoming, success, -1 AS s FROM launches
+  UNION ALL
+  SELECT id, name, date_unix, CAST(upcoming AS INTEGER), CAST(success AS INTEGER), seq
+  FROM launch_feed WHERE batch NOT IN (SELECT batch FROM bad)
+), ends AS (
+  SELECT *, min(s) OVER (PARTITION BY id ORDER BY s RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_id,
+         min(s) OVER (PARTITION BY name ORDER BY s RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_name
+  FROM cands
+)
+SELECT id AS launch_id, nullif(s, -1) AS from_seq, least(next_id, next_name) AS to_seq,
+       CASE WHEN next_id <= coalesce(next_name, next_id) THEN 'replaced'
+            WHEN next_name IS NOT NULL THEN 'evicted' END AS ended_by,
+       name, date_unix, upcoming, success
+FROM ends
+"""
+
+
 def payload_rejects_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skipped payload records per loadable batch and reason, with how many distinct launch ids
     they named: the feed-quality figure to watch from one load to the next."""

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, StringType,
                                StructType)
@@ -32,6 +32,9 @@ FETCH_COLUMNS = ("seq", "batch", "fetched_at")
 
 REQUIRED = {"launches": REQUIRED_LAUNCH_FIELDS, "rockets": REQUIRED_ROCKET_FIELDS}
 
+#: Line numbers set aside for each batch of files.
+BATCH_LINES = 2 ** 40
+
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -129,15 +132,38 @@ def auto_update_flags(lines: DataFrame) -> DataFrame:
     return launches.where(F.col("_obj").isNotNull()).select("line_id", flag.cast("int").alias("auto_update"))
 
 
-def typed_records(classified: DataFrame, feed: str) -> DataFrame:
-    """Usable lines of one feed as typed feed records, in the feed table's schema.
+def read_json_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """The JSON files under ``<folder>/<feed>/batch=<number>/`` as landed lines.
+
+    A file holds one list of records or one record per line. Records are numbered by batch, path
+    and position. A file that starts like a list but is none becomes a single, unreadable line.
+    """
+    text = F.col("value")
+    alone = ((F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1)
+             & F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>").isNotNull())
+    bodies = (F.when(~text.rlike(r"^\s*\["), F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""))
+              .when(alone, F.from_json(text, "array<string>")).otherwise(F.array(text)))
+    files = (spark.read.option("wholetext", True).text(f"{folder}/{feed}")
+             .select(F.col("batch").cast("long").alias("batch"), F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+                     bodies.alias("bodies")))
+    before = Window.partitionBy("batch").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("batch", "file", F.coalesce(F.sum(F.size("bodies")).over(before), F.lit(0)).alias("_before"))
+    records = files.select("batch", "file", "fetched_at", F.posexplode("bodies").alias("_pos", "body"))
+    return records.join(offsets, ["batch", "file"]).select(
+        (F.col("batch") * F.lit(BATCH_LINES) + F.col("_before") + F.col("_pos")).alias("line_id"),
+        F.lit(feed).alias("feed"), "batch", "file", "fetched_at", "body")
+
+
+def typed_records(classified: DataFrame, feed: str, statuses: tuple[str, ...] = ("ok",)) -> DataFrame:
+    """Lines of one feed with the given statuses as typed feed records, in the feed table's schema.
 
     The line id is the record's apply order (``seq``). Keys that are absent read as NULL, apart
     from ``auto_update``, which is on unless a record says otherwise.
     """
     schema = struct_type(FEED_NAMES[feed])
     record = StructType([f for f in schema.fields if f.name not in FETCH_COLUMNS])
-    ok = classified.where((F.col("feed") == feed) & (F.col("status") == "ok"))
+    ok = classified.where((F.col("feed") == feed) & F.col("status").isin(*statuses))
     parsed = ok.select(F.col("line_id").alias("seq"), "batch", "fetched_at",
                        F.from_json(trimmed_body(F.col("body")), record,
                                    {"allowSingleQuotes": "false"}).alias("r"),

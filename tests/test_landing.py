@@ -10,6 +10,7 @@ import pytest
 
 from skyledger.plans import landing
 from skyledger.schemas import FEED_NAMES, SCHEMAS
+from skyledger.sources.landed import read_json_files
 from tests.oracle import assert_same_rows
 
 KIND_OK = {
@@ -116,3 +117,27 @@ def test_matches_duckdb_sql(spark, request, which, job, sql):
     from tests.oracle import duck
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), duck(tables, sql))
+
+
+def test_landed_lines_are_all_accounted_for(spark, small_dir):
+    got = landing.load_landed_lines(spark, small_dir).persist()
+    status = landing.parse_feed_lines(spark, small_dir).select("line_id", "status")
+    both = got.join(status, "line_id")
+    assert got.count() == both.count() == status.count()
+    assert both.where("(outcome = 'quarantined') <> (status <> 'ok')").count() == 0
+    assert both.where("outcome = 'skipped' AND feed <> 'payloads'").count() == 0
+    assert both.where("outcome = 'loaded' AND reason IS NOT NULL").count() == 0
+
+
+def test_json_files_hold_lists_or_lines(spark, tmp_path):
+    # Made-up files: a list, lines, and a list with text after its end.
+    texts = {1: '[{"name": "a", "n": 5.0},\n {"name": " \u00e4 "}]', 2: '{"name": "b"}\n\n{"name": "c"}\n',
+             3: '[{"name": "d"}] tail'}
+    for batch, text in texts.items():
+        folder = tmp_path / "rockets" / f"batch={batch}"
+        folder.mkdir(parents=True)
+        (folder / "feed.json").write_text(text, encoding="utf-8")
+    rows = read_json_files(spark, str(tmp_path), "rockets").orderBy("line_id").collect()
+    assert [r.batch for r in rows] == [1, 1, 2, 2, 3]
+    assert rows[0].body.replace(" ", "") == '{"name":"a","n":5.0}' and " \u00e4 " in rows[1].body
+    assert [r.body for r in rows[2:]] == ['{"name": "b"}', '{"name": "c"}', texts[3]]
