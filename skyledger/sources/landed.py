@@ -143,7 +143,7 @@ def read_json_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
              & F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>").isNotNull())
     bodies = (F.when(~text.rlike(r"^\s*\["), F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""))
               .when(alone, F.from_json(text, "array<string>")).otherwise(F.array(text)))
-    files = (spark.read.option("wholetext", True).text(f"{folder}/{feed}")
+    files = (spark.read.text(f"{folder}/{feed}", wholetext=True)
              .select(F.col("batch").cast("long").alias("batch"), F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
                      bodies.alias("bodies")))
