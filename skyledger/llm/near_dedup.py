@@ -9,12 +9,12 @@ once every register is full, so the work hardly depends on the number of registe
 
 Documents with equal words share one representative. Registers are grouped into bands; texts
 that agree on a band are candidates. To form no pairs within large groups, each text is first
-compared with the first text of its bands only. What remains are bands that still hold texts of
-different classes: there, every text outside the band's largest class is compared with all texts
-of other classes that it can resemble. Two texts share no more shingles than either has in common
-with any other text, which rules out most pairs of heavily edited copies without comparing them.
-So every pair of candidates is compared, known to be in one class, or known to be too different,
-and no link is lost to a limit.
+compared with the first text of its bands only. Where a band still holds texts of different
+classes, each is compared with the band's most typical text, the pivot, whose shingles most other
+texts have. Two texts that are near each other differ from the pivot in mostly the same shingles,
+so only texts that share a rare difference are compared with one another. Every pair of
+candidates is thus compared, known to be in one class, or known to be too different, and no link
+is lost to a limit.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ from skyledger.operators.graph import connected_components
 from skyledger.session import scratch_root
 
 SIMILARITY = 0.8
+#: Shingles in which two texts of that similarity differ, as a share of their joint size.
+SPREAD = (1 - SIMILARITY) / (1 + SIMILARITY)
 BANDS, ROWS = 24, 4
 
 
@@ -126,11 +128,65 @@ def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_mass(bags: DataFrame) -> DataFrame:
-    """(row, size, shared): shingles of each text, and those that another text has too."""
+    """(row, size, shared, usual): shingles of each text, those that another text has too, and
+    how many texts have one on average (0 for its own)."""
     codes = bags.mapInArrow(_codes, "row long, code int")
-    common = codes.groupBy("code").count().where("count > 1").select("code")
-    shared = codes.join(common, "code").groupBy("row").agg(F.count("*").alias("shared"))
-    return bags.select("row", (F.octet_length("bag") / 4).alias("size")).join(shared, "row")
+    common = codes.groupBy("code").count().where("count > 1")
+    shared = codes.join(common, "code").groupBy("row") \
+        .agg(F.count("*").alias("shared"), F.sum("count").alias("met"))
+    return (bags.select("row", (F.octet_length("bag") / 4).alias("size")).join(shared, "row")
+            .select("row", "size", "shared", (F.col("met") / F.col("size")).alias("usual")))
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(a, b, codes of a from rare to common, bag of b) to the first codes that tell a from b.
+
+    Codes that only ``a`` has come first, then those that only ``b`` has. ``place`` counts them,
+    ``differ`` is their number, ``size`` that of ``a``, and ``far`` says that the two are no link.
+    """
+    for batch in batches:
+        for a, b, x, y in zip(*batch.columns):
+            x, y = np.asarray(x.values), np.frombuffer(y.as_buffer(), np.int32)
+            codes = np.concatenate([x[~np.isin(x, y)], np.setdiff1d(y, x)])
+            both, n = len(x) + len(y), len(codes)
+            far = n > SPREAD * both
+            most = (n + SPREAD * (both if far else len(x) - len(y))) / 2
+            codes = codes[:math.floor(most) + 1]
+            fill = lambda value, kind: pa.array(np.full(len(codes), value), kind)
+            yield pa.RecordBatch.from_arrays(
+                [fill(a.as_py(), pa.int64()), fill(b.as_py(), pa.int64()), pa.array(codes),
+                 pa.array(np.arange(len(codes))), fill(n, pa.int64()), fill(len(x), pa.int64()),
+                 fill(far, pa.bool_())],
+                names=["row", "pivot", "code", "place", "differ", "size", "far"])
+
+
+def _apart(classes: DataFrame, tried: DataFrame, bags: DataFrame) -> DataFrame:
+    """Pairs (a, b) of rows of different classes that can be links, among rows tried with one text.
+
+    Let D be the codes that tell a text from that common text, the pivot. Links differ in at most
+    a ninth of their joint size, so they share at least half of what their two D have beyond
+    that. If one of them is no link of the pivot this is at least one code, and with the codes in
+    one order the first shared one stands early in both D. Rare codes go first: edits made to one
+    copy alone meet no other text.
+    """
+    codes = bags.join(classes.select("row"), "row").mapInArrow(_codes, "row long, code int")
+    ordered = (codes.join(codes.groupBy("code").count(), "code").groupBy("row")
+               .agg(F.sort_array(F.collect_list(F.struct("count", "code"))).alias("codes"))
+               .select(F.col("row").alias("a"), F.col("codes.code").alias("codes")))
+    found = (tried.join(ordered, "a").join(bags.select(F.col("row").alias("b"), "bag"), "b")
+             .select("a", "b", "codes", "bag")
+             .mapInArrow(_differences, "row long, pivot long, code int, place long, differ long, "
+                                       "size long, far boolean")
+             .join(classes, "row").checkpoint())
+    other = found.select("pivot", "code", *(F.col(c).alias(f"{c}_b") for c in (
+        "row", "class", "place", "differ", "size", "far")))
+    shared = (F.col("differ") + F.col("differ_b") - SPREAD * (F.col("size") + F.col("size_b"))) / 2
+    return (found.where("far").join(other, ["pivot", "code"])
+            .where("class != class_b AND (NOT far_b OR row_b < row)")
+            .where((F.col("place") + shared <= F.col("differ") + 1e-6)
+                   & (F.col("place_b") + shared <= F.col("differ_b") + 1e-6))
+            .select(F.greatest("row", "row_b").alias("a"), F.least("row", "row_b").alias("b"))
+            .distinct())
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,24 +249,26 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     classes = connected_components(_joined(_links(tried, bags)), "g", "row")
     shelf = (shelf.join(classes, "row", "left")
              .select("band", "row", F.coalesce("component", "row").alias("class")))
-    sizes = shelf.groupBy("band", "class").count()
-    mixed = sizes.groupBy("band").agg(F.max(F.struct("count", "class")).alias("main"),
-                                      F.count("*").alias("n")).where("n > 1")
-    shelf = shelf.join(mixed.select("band", F.col("main.class").alias("main")), "band").checkpoint()
+    mixed = shelf.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")) \
+        .where("least != most").select("band")
+    shelf = shelf.join(mixed, "band").checkpoint()
     mass = _shared_mass(bags.join(shelf.select("row").distinct(), "row"))
     shelf = shelf.join(mass, "row").where(F.col("shared") >= SIMILARITY * F.col("size")).checkpoint()
-    outside = shelf.where("class != main").select("band", *(
-        F.col(c).alias(f"{c}_a") for c in ("row", "class", "size", "shared")))
-    most = F.least("shared", "shared_a")
-    rest = (outside.withColumnRenamed("row_a", "a").join(shelf, "band")
-            .where("class != class_a AND (class = main OR row < a)")
-            .where(most >= SIMILARITY * (F.col("size") + F.col("size_a") - most))
-            .select(F.greatest("a", "row").alias("a"), F.least("a", "row").alias("b"))
-            .distinct().join(tried, ["a", "b"], "left_anti"))
-    late = _links(rest, bags).join(classes.toDF("a", "class_a"), "a", "left") \
-        .join(classes.toDF("b", "class_b"), "b", "left") \
-        .select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b"))
-    merged = connected_components(_joined(late), "g", "row")
+    pivots = shelf.groupBy("band").agg(F.max(F.struct("usual", "row", "class")).alias("pivot"))
+    spokes = (shelf.join(pivots, "band").where("row != pivot.row")
+              .select(F.col("row").alias("a"), F.col("pivot.row").alias("b"), "class",
+                      F.col("pivot.class").alias("class_b")).distinct().checkpoint())
+    known = shelf.select("row", "class").distinct()
+    named = lambda links: (links.join(known.toDF("a", "class_a"), "a")
+                           .join(known.toDF("b", "class_b"), "b")
+                           .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    near = named(_links(spokes.where("class != class_b").select("a", "b"), bags)).checkpoint()
+    merged = connected_components(_joined(near), "g", "row")
+    now = (known.join(merged.toDF("class", "final"), "class", "left")
+           .select("row", F.coalesce("final", "class").alias("class")))
+    rest = _apart(now, spokes.select("a", "b"), bags)
+    late = named(_links(rest, bags))
+    merged = connected_components(_joined(near.union(late)), "g", "row")
 
     labels = (alike.select("key1", "key2", "leader")
               .join(classes.toDF("leader", "class"), "leader", "left")

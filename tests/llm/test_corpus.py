@@ -55,6 +55,30 @@ def test_near_copies(docs):
     assert near_dedup.drop_near_copies(docs).columns == docs.columns
 
 
+def test_near_copies_around_one_text(spark, tmp_path):
+    """Copies with few to many edits, near the threshold from each other, against all pairs."""
+    pick = random.Random(7)
+    texts = []
+    for k in range(150):
+        text = words(150, 5)[:150 - pick.choice([0, 0, 0, 12, 25])]
+        for _ in range(k % 9):
+            text[pick.randrange(len(text))] = f"edit{pick.randrange(3)}"
+        texts.append(text)
+    bags = [Counter(tuple(t[i:i + 5]) for i in range(len(t) - 4)) for t in texts]
+    label = list(range(len(texts)))
+    for a, x in enumerate(bags):
+        for b, y in enumerate(bags[:a]):
+            if (x & y).total() >= 0.8 * (x | y).total() and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = [low if v == high else v for v in label]
+    path = str(tmp_path / "copies.parquet")
+    spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string") \
+        .write.parquet(path)
+    found = near_dedup.mark_near_copies(spark.read.parquet(path)).collect()
+    assert len(set(label)) > 5
+    assert {r.doc_id: r.near.class_id for r in found} == dict(enumerate(label))
+
+
 def test_signatures_estimate_multiset_similarity():
     codes = np.arange(1, 301, dtype=np.uint64) * np.uint64(2**40 + 7)
     a, b = np.full(300, 3), np.where(np.arange(300) % 2, 3, 5)
