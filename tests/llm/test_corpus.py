@@ -115,6 +115,21 @@ def test_passages(docs):
     assert (9, None) in found and not any(12 in pair for pair in found)
 
 
+def test_passages_after_excerpts(spark, tmp_path):
+    """Earlier documents with a part of a passage do not hide that later ones share all of it."""
+    rows = []
+    for k in range(40):
+        passage = words(60, 1000 + k)
+        for i in range(3):
+            rows.append(words(80, 10 * k + i + 2000) + passage[10 * i:10 * i + 40] + words(80, 10 * k + i + 3000))
+        rows += [words(80, 10 * k + i + 4000) + passage + words(80, 10 * k + i + 5000) for i in range(2)]
+    path = str(tmp_path / "excerpts.parquet")
+    spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string") \
+        .coalesce(1).write.parquet(path)
+    found = {(r.id, r.match_id) for r in passages.near_passages(spark.read.parquet(path)).collect()}
+    assert {(5 * k + 4, 5 * k + 3) for k in range(40)} <= found
+
+
 def test_compact_windows_cover_every_subsequence():
     values = np.random.default_rng(5).integers(1, 2**63, 60, np.uint64)
     left, centre, right = passages.compact_windows(values, np.array([0, 25, 60]), 5)
