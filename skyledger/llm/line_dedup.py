@@ -22,7 +22,7 @@ from skyledger.session import scratch_root
 DEPTH = 3
 #: Documents in which a template has to occur.
 LEAST_DOCUMENTS = 10
-#: Shorter lines are headings and list items rather than boilerplate.
+#: Shorter lines have no variable fields: they are dropped only if they recur word for word.
 LEAST_WORDS = 4
 #: Share of a leaf's lines that fix a word at its place, and of the places that must be fixed.
 FIXED_SHARE, FIXED_PLACES = 0.5, 0.6
@@ -31,21 +31,27 @@ _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
 def parse_lines(texts: DataFrame) -> DataFrame:
-    """(row, text) to (row, line, key, leaf, codes): one row per line of enough words.
+    """(row, text) to (row, line, key, leaf, codes): one row per line that is not blank.
 
-    Lines made up mostly of words with digits, such as rows of figures, have no template.
+    Short lines and lines made up mostly of words with digits, such as rows of figures, have no
+    variable fields. Their key stands for the line as it is, and leaf and codes are null.
     """
-    masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", _VARIABLE, "*")) \
-        .otherwise(F.col("text"))
-    words = F.split(F.trim("content"), r"[ \t\r\x0B\f]+")
+    split = lambda line: F.split(F.trim(line), r"[ \t\r\x0B\f]+")
+    masked = F.when(F.col("content").rlike("[0-9]"), F.regexp_replace("content", _VARIABLE, "*")) \
+        .otherwise(F.col("content"))
     code = lambda w: F.char(F.pmod(F.hash(w), F.lit(94)) + 33)
-    return (texts.select("row", F.posexplode(F.split(masked, "\n")).alias("line", "content"))
-            .select("row", "line", words.alias("words")).where(F.size("words") >= LEAST_WORDS)
-            .where(F.size(F.array_remove("words", "*")) >= FIXED_PLACES * F.size("words"))
+    varies = (F.size("words") >= LEAST_WORDS) \
+        & (F.size(F.array_remove("words", "*")) >= FIXED_PLACES * F.size("words"))
+    return (texts.select("row", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+            .where(F.col("content").rlike(r"[^ \t\r\x0B\f]"))
+            .select("row", "line", "content", split(masked).alias("words"))
+            .withColumn("varies", varies)
+            .withColumn("words", F.when(F.col("varies"), F.col("words")).otherwise(split("content")))
             .select("row", "line",
                     F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("key"),
-                    F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("leaf"),
-                    F.array_join(F.transform("words", code), "").alias("codes")))
+                    F.when(F.col("varies"), F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)))
+                    .alias("leaf"),
+                    F.when(F.col("varies"), F.array_join(F.transform("words", code), "")).alias("codes")))
 
 
 def recurring_keys(lines: DataFrame, least_documents: int) -> DataFrame:
@@ -56,7 +62,7 @@ def recurring_keys(lines: DataFrame, least_documents: int) -> DataFrame:
     variants = (lines.groupBy("key", "leaf", "codes", "row").agg(F.lit(1).alias("one"))
                 .groupBy("key", "leaf", "codes").agg(F.count("*").alias("documents")).checkpoint())
     exact = variants.where(F.col("documents") >= least_documents).select("key")
-    rare = variants.where(F.col("documents") < least_documents)
+    rare = variants.where((F.col("documents") < least_documents) & F.col("leaf").isNotNull())
     leaves = rare.groupBy("leaf").agg(F.sum("documents").alias("total")) \
         .where(F.col("total") >= least_documents)
     crowded = rare.join(leaves, "leaf")
@@ -76,7 +82,7 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", into: str = "l
                          least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``docs`` without recurring lines, with a struct column ``into``: total, dropped.
 
-    Every occurrence is dropped, the first one too. A null text stays null and has no lines; an
+    Every occurrence is dropped, the first one too; blank lines stay. A null text stays null and has no lines; an
     empty text has one. Repeated rows count as different documents. An empty table gives an
     empty result. ``docs`` must be a stored table (see ``numbered``).
     """

@@ -201,7 +201,17 @@ def test_recurring_lines(spark, tmp_path):
         .write.parquet(str(tmp_path / "d"))
     found = line_dedup.drop_recurring_lines(spark.read.parquet(str(tmp_path / "d"))).collect()
     assert {r.doc_id: r.text for r in found} == \
-        {None: None, 31: ""} | {k: f"{own[k]}\nshort" for k in range(30)}
+        {None: None, 31: ""} | {k: own[k] for k in range(30)}
+
+
+def test_recurring_short_lines_and_figures(spark, tmp_path):
+    """Lines that recur word for word go whatever their length or digits; others of the kind stay."""
+    rows = [(k, f"All rights reserved.\n\nRoom {k}\n555 0100 555 0199 ext 7\n{k} {k + 1} {k + 2} {k + 3} sum")
+            for k in range(12)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "d"))
+    found = line_dedup.drop_recurring_lines(spark.read.parquet(str(tmp_path / "d"))).collect()
+    assert {r.doc_id: r.text for r in found} == \
+        {k: f"\nRoom {k}\n{k} {k + 1} {k + 2} {k + 3} sum" for k in range(12)}
 
 
 def test_licenses(spark):
