@@ -2,9 +2,10 @@
 
 Boilerplate repeats from document to document with small changes: a number, a date, a name. As in
 log parsing, lines are sorted into a tree of fixed depth by their number of words and their first
-words; words with digits count as variable. At each leaf, the words that most lines share at a
-place form the template, and the other places are variable fields. Lines of a template found in
-many documents are dropped. Lines that recur word by word are templates without variable fields.
+words; words with digits count as variable. The lines of a leaf are divided by the words they
+share until most lines of a group have the same words at most places. These words form the
+template, and the other places are variable fields. Lines of a template found in many documents
+are dropped. Lines that recur word by word are templates without variable fields.
 
 Words after the first ones are kept as one character each, a hash code, so a leaf's lines can be
 compared without carrying their text around.
@@ -12,7 +13,9 @@ compared without carrying their text around.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.tables import corpus_table, free_name, numbered
@@ -24,8 +27,10 @@ DEPTH = 3
 LEAST_DOCUMENTS = 10
 #: Shorter lines have no variable fields: they are dropped only if they recur word for word.
 LEAST_WORDS = 4
-#: Share of a leaf's lines that fix a word at its place, and of the places that must be fixed.
+#: Share of a group's lines that fix a word at its place, and of the places that must be fixed.
 FIXED_SHARE, FIXED_PLACES = 0.5, 0.6
+#: Share of a template's fixed places at which a line may have another word.
+MISSES = 0.2
 
 _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
@@ -62,20 +67,60 @@ def recurring_keys(lines: DataFrame, least_documents: int) -> DataFrame:
     variants = (lines.groupBy("key", "leaf", "codes", "row").agg(F.lit(1).alias("one"))
                 .groupBy("key", "leaf", "codes").agg(F.count("*").alias("documents")).checkpoint())
     exact = variants.where(F.col("documents") >= least_documents).select("key")
-    rare = variants.where((F.col("documents") < least_documents) & F.col("leaf").isNotNull())
-    leaves = rare.groupBy("leaf").agg(F.sum("documents").alias("total")) \
-        .where(F.col("total") >= least_documents)
-    crowded = rare.join(leaves, "leaf")
-    places = (crowded.select("leaf", "total", "documents", F.posexplode(F.split("codes", "")))
-              .groupBy("leaf", "total", "pos", "col").agg(F.sum("documents").alias("n"))
-              .where(F.col("n") > FIXED_SHARE * F.col("total")))
-    templates = places.groupBy("leaf").agg(F.collect_list(F.struct("pos", "col")).alias("fixed"))
-    fits = F.forall("fixed", lambda p: F.substr("codes", p["pos"] + 1, F.lit(1)) == p["col"])
-    fitting = (crowded.drop("total").join(templates, "leaf")
-               .where((F.size("fixed") >= FIXED_PLACES * F.length("codes")) & fits))
-    found = fitting.groupBy("leaf").agg(F.sum("documents").alias("total")) \
-        .where(F.col("total") >= least_documents).select("leaf")
-    return exact.unionAll(fitting.join(found, "leaf").select("key"))
+    leaves = variants.where("leaf IS NOT NULL").groupBy("leaf") \
+        .agg(F.sum("documents").alias("total"), F.count("*").alias("variants")) \
+        .where((F.col("total") >= least_documents) & (F.col("variants") > 1)).select("leaf")
+    crowded = variants.join(leaves, "leaf").checkpoint()
+    templates = leaf_templates(crowded, least_documents)
+    held = F.filter("templates", lambda fixed: fits(F.col("codes"), fixed))
+    fitting = crowded.join(templates, "leaf").select("key", "leaf", "documents", F.explode(held).alias("fixed"))
+    found = fitting.groupBy("leaf", "fixed").agg(F.sum("documents").alias("total")) \
+        .where(F.col("total") >= least_documents).select("leaf", "fixed")
+    return exact.unionAll(fitting.join(found, ["leaf", "fixed"]).select("key")).distinct()
+
+
+def has_word(codes: Column, place: Column) -> Column:
+    return F.substr(codes, place["pos"] + 1, F.lit(1)) == place["col"]
+
+
+def fits(codes: Column, fixed: Column) -> Column:
+    """Whether a line has the words of a template, apart from a few."""
+    return F.size(F.filter(fixed, lambda p: ~has_word(codes, p))) <= MISSES * F.size(fixed)
+
+
+def leaf_templates(crowded: DataFrame, least_documents: int) -> DataFrame:
+    """(leaf, templates): the fixed places of every template that lines of a leaf may have.
+
+    A group of lines, at first a whole leaf, has a template if most of its lines share enough
+    words. The lines that do not fit it are divided: each goes with those that share its most
+    frequent word. Like the leading words, the words that led to a group do not count towards
+    its template. This ends when no word is left that enough documents share.
+    """
+    spark = crowded.sparkSession
+    lines = crowded.select("leaf", F.col("leaf").alias("part"), "codes", "documents",
+                           F.array().cast("array<int>").alias("led"))
+    found = []
+    while not lines.isEmpty():
+        totals = lines.groupBy("part").agg(F.sum("documents").alias("total"))
+        seen = (lines.select("part", "documents", F.posexplode(F.split("codes", "")))
+                .where(F.col("pos") >= DEPTH).groupBy("part", "pos", "col").agg(F.sum("documents").alias("n"))
+                .where(F.col("n") > FIXED_SHARE * least_documents)
+                .groupBy("part").agg(F.sort_array(F.collect_list(F.struct("n", "pos", "col"))).alias("seen")))
+        free = lambda places: F.filter(places, lambda p: ~F.array_contains("led", p["pos"]))
+        common = F.filter("seen", lambda p: p["n"] > FIXED_SHARE * F.col("total"))
+        fixed = F.array_sort(F.transform(common, lambda p: F.struct(p["pos"].alias("pos"), p["col"].alias("col"))))
+        places = F.length("codes") - DEPTH - F.size("led")
+        parts = (lines.join(totals.join(seen, "part"), "part").withColumn("fixed", fixed)
+                 .withColumn("whole", (places > 0) & (F.size(free(common)) >= FIXED_PLACES * places))
+                 .withColumn("fits", F.col("whole") & fits(F.col("codes"), F.col("fixed"))).checkpoint())
+        found.append(parts.where("whole").select("leaf", "fixed").distinct())
+        own = F.array_max(F.filter(free("seen"), lambda p: (p["n"] < F.col("total")) & has_word(F.col("codes"), p)))
+        lines = (parts.where("NOT fits").withColumn("own", own).where("own IS NOT NULL")
+                 .select("leaf", F.xxhash64("part", "own.pos", "own.col").alias("part"), "codes", "documents",
+                         F.array_append("led", F.col("own.pos")).alias("led")).checkpoint())
+    none = spark.createDataFrame([], "leaf long, fixed array<struct<pos: int, col: string>>")
+    return reduce(DataFrame.unionAll, found, none).groupBy("leaf") \
+        .agg(F.collect_set("fixed").alias("templates"))
 
 
 def drop_recurring_lines(docs: DataFrame, text_col: str = "text", into: str = "lines",

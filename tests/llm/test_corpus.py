@@ -204,6 +204,21 @@ def test_recurring_lines(spark, tmp_path):
         {None: None, 31: ""} | {k: own[k] for k in range(30)}
 
 
+def test_templates_with_equal_beginnings(spark, tmp_path):
+    """Two templates and ordinary lines in one leaf; ordinary lines share their leading words only."""
+    letters = lambda text: text.translate(str.maketrans("0123456789", "abcdefghij"))
+    name = [letters(w) for w in words(60, 8)]
+    lines = [f"You can also subscribe to our weekly letter about {n}" for n in name[:14]]
+    lines += [f"You can also find more stories of this kind under {n}" for n in name[14:28]]
+    lines[3] = lines[3].replace("weekly", "monthly")
+    prose = [" ".join(["You can also", *map(letters, words(7, k + 50))]) for k in range(40)]
+    prose += [f"I don't know {n}" for n in name[28:]]
+    rows = list(enumerate(lines + prose))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "d"))
+    found = line_dedup.drop_recurring_lines(spark.read.parquet(str(tmp_path / "d"))).collect()
+    assert {r.doc_id for r in found if r.lines.dropped} == set(range(28))
+
+
 def test_recurring_short_lines_and_figures(spark, tmp_path):
     """Lines that recur word for word go whatever their length or digits; others of the kind stay."""
     rows = [(k, f"All rights reserved.\n\nRoom {k}\n555 0100 555 0199 ext 7\n{k} {k + 1} {k + 2} {k + 3} sum")
