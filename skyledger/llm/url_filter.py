@@ -60,6 +60,31 @@ def _address(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(url_host(url), url_path(url), query))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """A link's target as an absolute URL, seen from the page at ``url``."""
+    part = lambda text, pattern: F.regexp_extract(text, "(?s)" + pattern, 1)
+    target = F.trim(target)
+    path = part(target, r"^([^?#]*)")
+    scheme, site = part(url, r"^(.*?:)//"), part(url, r"^(.*?://[^/?#]*)")
+    folder = F.concat(F.lit("/"), part(url_path(url), r"^/(.*/)"))
+    own = F.when(url_path(url) == "", F.lit("/")).otherwise(url_path(url))
+    joined = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    # Steps of "." and ".." are taken from left to right, as browsers do.
+    steps = F.split(F.substr(joined, F.lit(2)), "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.array_append(done, step)))
+    final = F.when(F.element_at(steps, -1).isin(".", "..") & (F.size(taken) > 0), "/").otherwise("")
+    plain = F.concat(F.lit("/"), F.array_join(taken, "/"), final)
+    query = part(target, r"^[^?#]*(\?[^#]*)")
+    own_query = F.when(query == "", part(url, r"^[^?#]*(\?[^#]*)")).otherwise(query)
+    return (F.when(target == "", F.lit(None)).when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+            .when(url_host(url) == "", F.lit(None))
+            .when(target.startswith("//"), F.concat(scheme, target))
+            .when(path == "", F.concat(site, own, own_query))
+            .otherwise(F.concat(site, plain, query)))
+
+
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(address, target): usual redirects, and canonical links and refreshes in the HTML."""
     url, html = F.col(url_col), F.col(html_col).cast("string")
@@ -67,7 +92,7 @@ def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     tags = [r'(?is)<link\b(?=[^>]*\brel\s*=\s*["\']?canonical\b)[^>]*\bhref\s*=\s*["\']?([^"\'\s>]+)',
             r'(?is)<meta\b(?=[^>]*http-equiv\s*=\s*["\']?refresh\b)[^>]*\burl\s*=\s*["\']?([^"\'\s>]+)']
     targets = [standard_address(url_host(url), url_path(url), query),
-               *(_address(F.regexp_extract(html, tag, 1)) for tag in tags)]
+               *(_address(resolved(F.regexp_extract(html, tag, 1), url)) for tag in tags)]
     return (pages.select(_address(url).alias("address"), F.explode(F.array(*targets)).alias("target"))
             .where("address IS NOT NULL AND target IS NOT NULL AND address != target").distinct())
 

@@ -194,6 +194,17 @@ def test_url_verdicts(spark):
     assert {r.id: r.verdict for r in alone.collect()}[2] == "block"
 
 
+def test_relative_aliases(spark):
+    targets = {"/de/1": "a.com/de/1", "page.html": "a.com/x/page.html", "//b.org/fr/2": "b.org/fr/2",
+               "../up?q=1": "a.com/up?q=1", "./z/../w": "a.com/x/w", "?p=2": "a.com/x/y?p=2",
+               "https://c.com/3": "c.com/3"}
+    pages = [("http://a.com/x/y", f'<link rel="canonical" href="{t}">') for t in targets]
+    pages.append(("http://e.com", '<meta http-equiv="refresh" content="0; url=home">'))
+    links = url_filter.alias_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert {(r.address, r.target) for r in links} == \
+        {("a.com/x/y", t) for t in targets.values()} | {("e.com", "e.com/home")}
+
+
 def test_recurring_lines(spark, tmp_path):
     own = [" ".join(words(8, k)) for k in range(30)]
     rows = [(k, f"{own[k]}\nPage {k} of this site was saved today by {own[k].split()[0]}\nshort") for k in range(30)]
