@@ -22,7 +22,7 @@ from skyledger.llm.tables import corpus_table, free_name, numbered
 
 #: Edits allowed for each character of an item.
 ERROR_RATE = 0.08
-#: Shorter items are common phrases rather than test questions; they are not searched.
+#: Shorter items are easily mistaken for others: they have to stand in a text as whole words, unchanged.
 LEAST_CHARS = 32
 #: Characters of items searched in one pass.
 BLOCK_CHARS = 4_000_000
@@ -56,11 +56,17 @@ def best_distance(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+                   for at in (start, end))
+
+
 def leak_finder(items: list[tuple[int, str]], error_rate: float = ERROR_RATE
                 ) -> Callable[[str], list[tuple[int, int, int]]]:
     """A function from a plain text to the (item, distance, end) it holds, each item once."""
     automaton = ahocorasick.Automaton()
-    budgets = [int(error_rate * len(text)) for _, text in items]
+    budgets = [int(error_rate * len(text)) if len(text) >= LEAST_CHARS else 0 for _, text in items]
     for number, (_, text) in enumerate(items):
         pieces = budgets[number] + 1
         cuts = [len(text) * i // pieces for i in range(pieces + 1)]
@@ -78,6 +84,10 @@ def leak_finder(items: list[tuple[int, str]], error_rate: float = ERROR_RATE
         found = []
         for number, places in begins.items():
             item, budget = items[number][1], budgets[number]
+            if len(item) < LEAST_CHARS:
+                ends = [place + len(item) for place in places if stands_alone(text, place, place + len(item))]
+                found += [(items[number][0], 0, min(ends))] if ends else []
+                continue
             exact = text.find(item)
             if exact >= 0:
                 found.append((items[number][0], 0, exact + len(item)))
@@ -104,7 +114,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Case and the kind of white space do not count. ``distance`` is the number of edits, at most
     0.08 per character of the item, and ``end`` where the best match ends in the document's
-    plain text. Null or short items and null or empty documents match nothing; repeated rows are
+    plain text. Items under 32 characters match only whole words without edits. Null or empty items and null or empty documents match nothing; repeated rows are
     reported each. Empty tables give an empty result.
     """
     kinds = [f"`{name}` {df.schema[name].dataType.simpleString()}"
@@ -118,7 +128,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         chosen = [(i, plain(row.text)) for i, row in enumerate(rows)]
-        chosen = [(i, text) for i, text in chosen if len(text) >= LEAST_CHARS]
+        chosen = [(i, text) for i, text in chosen if text]
         names = pa.array([row.item for row in rows])
 
         def search(batches: Iterator[pa.RecordBatch], chosen=chosen,

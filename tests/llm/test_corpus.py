@@ -146,7 +146,11 @@ def test_leaks(spark, docs):
     items = spark.createDataFrame([(1, item.upper()), (2, typo), (3, None), (4, "one"), (5, "x" * 90)],
                                   "item_id long, text string")
     found = {(r.id, r.item): r.distance for r in decontamination.find_leaks(docs, items).collect()}
-    assert found[1, 1] == 0 and found[1, 2] == 1 and {i for _, i in found} == {1, 2}
+    assert found[1, 1] == 0 and found[1, 2] == 1 and {i for _, i in found} == {1, 2, 4}
+    short = spark.createDataFrame([(1, "What is the capital of France?"), (2, "is the cap"), (3, "")],
+                                  "item_id long, text string")
+    asked = spark.createDataFrame([(1, "Q: what is  the capital of France? Paris")], "doc_id long, text string")
+    assert [tuple(r) for r in decontamination.find_leaks(asked, short).collect()] == [(1, 1, 0, 33)]
     assert decontamination.best_distance("abcd", "xxabxcdxx") == (1, 7)
     assert decontamination.drop_leaks(docs, items).columns == docs.columns
 
