@@ -252,6 +252,26 @@ def test_licenses(spark):
     assert {(r.id, r.paragraph, r.family) for r in found} == {(50, 1, "MIT"), (53, 0, "Apache-2.0")}
 
 
+def test_wrapped_licenses(spark):
+    """Notices wrapped as in licence files and source headers."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    rows = [(k, "\n".join(" ".join(words(12, 100 * k + i)) for i in range(20))) for k in range(20)]
+    rows += [(50, f"A title\n\n{mit}\n\nThe end"), (51, bsd), (52, f"/*\n * A program\n *\n{gpl}\n */\ncode")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.id, r.paragraph, r.family) for r in found} == {(50, 2, "MIT"), (51, 0, "BSD"), (52, 3, "GPL-3.0")}
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.drop_copies, near_dedup.drop_near_copies, suffix_dedup.cut_repeats,
     passages.near_passages, line_dedup.drop_recurring_lines, mixing.mixed_blocks,
