@@ -35,8 +35,9 @@ CONTAINED = 50
 #: Language of texts without one.
 UNKNOWN = "und"
 
-#: Bytes of text whose runs are counted together, and the most bits of the filter (32 MB).
-SLICE_BYTES, MOST_BITS = 4 << 20, 1 << 28
+#: Bytes of text whose runs are counted together (tables of powers have 2**22 entries), and the most
+#: bits of the filter (32 MB).
+SLICE_BYTES, MOST_BITS = 4_000_000, 1 << 28
 #: Bits in one piece of a bit map.
 PIECE_BITS = 1 << 15
 
@@ -72,10 +73,10 @@ def word_runs(part: wd.Texts, seeds: np.ndarray, longest: int) -> Runs:
     length = words.ends - words.starts
     room = length.copy()
     room[follows] += 1
-    starts = np.cumsum(room) - room
-    ends = starts + length
+    starts = (np.cumsum(room) - room).astype(np.int32)
+    ends = starts + length.astype(np.int32)
     counts = np.diff(words.bounds)
-    text = np.repeat(np.arange(len(counts)), counts)
+    text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     piece = np.searchsorted(np.flatnonzero(_BREAK[part.data]), words.starts) + text
     sums = wd.running_hash(data)
     found = []
@@ -161,7 +162,7 @@ def _same_bytes(runs: Runs, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _cut_out(runs: Runs, which: np.ndarray) -> pa.Array:
     """The text of some runs as an Arrow column."""
     length = runs.end[which] - runs.start[which]
-    offsets = np.append(0, np.cumsum(length))
+    offsets = np.append(0, np.cumsum(length, dtype=np.int64))
     at = np.arange(offsets[-1]) + np.repeat(runs.start[which] - offsets[:-1], length)
     return pa.Array.from_buffers(pa.string(), len(which), [
         None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(runs.data[at])])
