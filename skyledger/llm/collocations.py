@@ -3,7 +3,8 @@
 Only a small share of all runs of words is frequent, so their text is not shuffled to find out.
 
 1. A prefix polynomial over the bytes of a slice of text gives every run of up to three words a
-   64-bit fingerprint. Each slice counts its own, and one shuffle adds the counts up.
+   fingerprint. Each slice counts its own, and one shuffle adds the counts up. Fingerprints are cut
+   to 48 bits there, since they only say which runs are worth a look.
 2. Fingerprints that reach the least count go into a bit filter of bounded size. A second scan
    writes out the text of the runs that pass it, and these are counted by their text. Runs that
    share a fingerprint, or pass the filter by chance, thus part again: the counts are exact.
@@ -38,8 +39,8 @@ UNKNOWN = "und"
 #: Bytes of text whose runs are counted together (tables of powers have 2**22 entries), and the most
 #: bits of the filter (32 MB).
 SLICE_BYTES, MOST_BITS = 4_000_000, 1 << 28
-#: Bits in one piece of a bit map.
-PIECE_BITS = 1 << 15
+#: Bits in one piece of a bit map, and of a fingerprint in the shuffle.
+PIECE_BITS, KEY_BITS = 1 << 15, 48
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _SEPARATOR = _BREAK | np.isin(np.arange(256), [0x20, 0x09])
@@ -102,15 +103,15 @@ def _sliced(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[R
 def _fingerprints(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
     """(language, text) to (key, n): how often a slice has each fingerprint."""
     for runs, _, _ in _sliced(batches, longest):
-        keys = np.sort(runs.key)
+        keys = np.sort(runs.key >> np.uint64(64 - KEY_BITS))
         at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys[at].view(np.int64)), pa.array(np.diff(np.append(at, len(keys))))], names=["key", "n"])
 
 
 def _spots(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two places of each fingerprint in a filter of ``bits`` bits (a power of two)."""
-    return keys & np.uint64(bits - 1), keys >> np.uint64(65 - bits.bit_length())
+    """The two places of each 64-bit fingerprint in a filter of ``bits`` bits (a power of two)."""
+    return keys >> np.uint64(64 - KEY_BITS) & np.uint64(bits - 1), keys >> np.uint64(65 - bits.bit_length())
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], longest: int, bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -174,7 +175,7 @@ def _filter(keys: DataFrame) -> np.ndarray:
     With more fingerprints than it has room for, it lets more runs pass, never fewer."""
     bits = min(MOST_BITS, max(PIECE_BITS, 1 << (8 * keys.count()).bit_length()))
     low = F.col("key").bitwiseAND(F.lit(bits - 1))
-    high = F.shiftrightunsigned("key", 65 - bits.bit_length())
+    high = F.shiftrightunsigned("key", KEY_BITS + 1 - bits.bit_length())
     spot = F.col("spot") + 1
     pieces = (keys.select(F.explode(F.array(low, high)).alias("spot"))
               .groupBy(F.bitmap_bucket_number(spot).alias("piece"))
