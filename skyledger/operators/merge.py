@@ -272,13 +272,14 @@ def _clear_links(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 def payload_versions(store: Store, history: DataFrame, classified: DataFrame) -> DataFrame:
     """Every payload row after the merge with ``_batch`` (0 = stored), ``_old_launch`` (the stored
-    link, for stored rows) and the link already cleared where its launch was displaced later."""
+    link, for stored rows), ``_written`` (the link as it was stored or accepted) and the link already
+    cleared where its launch was displaced later."""
     accepted = classified.where(F.col("_reason").isNull()).drop("_reason")
     newest = last_per_key(accepted, "id").withColumn("_old_launch", F.lit(None).cast("string"))
     stored = _stored(store.payloads, flatten.PAYLOAD_COLUMNS).withColumn("_old_launch", F.col("launch_id"))
     replaced_ids = newest.where(F.col("id").isNotNull()).select("id")
     kept = stored.join(replaced_ids, "id", "left_anti")
-    return _clear_links(kept.unionByName(newest), history)
+    return _clear_links(kept.unionByName(newest).withColumn("_written", F.col("launch_id")), history)
 
 
 def merged_payloads(store: Store, history: DataFrame, classified: DataFrame) -> DataFrame:

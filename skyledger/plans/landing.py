@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.operators.merge import Feeds
 from skyledger.plans import load
@@ -14,9 +15,9 @@ from skyledger.schemas import (FEED_NAMES, REQUIRED_LAUNCH_FIELDS, REQUIRED_ROCK
                                struct_type)
 from skyledger.session import fresh_dir
 from skyledger.sources import read_table
-from skyledger.sources.landed import (FETCH_COLUMNS, auto_update_flags, classify_lines,
-                                      read_json_files, typed_records)
-from skyledger.sources.store import Version
+from skyledger.sources.landed import (FETCH_COLUMNS, apply_order, auto_update_flags, classify_lines,
+                                      numbered_lines, read_json_files, record_fields, typed_records)
+from skyledger.sources.store import Version, latest_tables
 
 
 def parse_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,13 +67,14 @@ def load_landed_lines(spark: SparkSession, tables_dir: str, store_root: str | No
     landed = f"{store_root}/landed-{uuid.uuid4().hex[:12]}"
     land_feed_lines(spark, read_table(spark, tables_dir, "feed_lines"), landed)
     versions = load.run_load_feeds(spark, _landed_feeds(spark, landed), tables_dir, store_root)
-    lines = spark.read.parquet(f"{landed}/_classified").select("line_id", "batch", "feed", "status")
+    lines = spark.read.parquet(f"{landed}/_classified").select("line_id", "batch", "feed", "status",
+                                                               apply_order().alias("seq"))
     paths = [f"{v.tables_dir}/payload_rejects.parquet" for v in versions if v.status == "applied"]
     skipped = (spark.read.parquet(*paths) if paths else spark.createDataFrame([], "seq bigint, reason string"))
-    skipped = skipped.groupBy(F.col("seq").alias("line_id"), F.lit("payloads").alias("feed")).agg(
+    skipped = skipped.groupBy("seq", F.lit("payloads").alias("feed")).agg(
         F.min("reason").alias("skip"))
     usable = F.col("status") == "ok"
-    return lines.join(skipped, ["line_id", "feed"], "left").select(
+    return lines.join(skipped, ["seq", "feed"], "left").select(
         "line_id", "batch", "feed",
         F.when(~usable, "quarantined").when(F.col("skip").isNotNull(), "skipped").otherwise("loaded").alias("outcome"),
         F.when(~usable, F.col("status")).otherwise(F.col("skip")).alias("reason"))
@@ -89,14 +91,28 @@ def load_json_files(spark: SparkSession, folder: str, tables_dir: str | None, st
     return load.run_load_feeds(spark, _landed_feeds(spark, landed), tables_dir, store_root)
 
 
+def first_load(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
+    """Fill an empty store from JSON files, any feed of which may be absent, and say what it holds of
+    each launch."""
+    load_json_files(spark, folder, None, store_root)
+    return launch_contents(spark, latest_tables(spark, store_root))
+
+
+def read_launch_dump(spark: SparkSession, path: str) -> DataFrame:
+    """One large JSON Lines file of launches as typed rows, with ``position`` for the order of the file."""
+    record = StructType(record_fields("launches"))
+    lines = numbered_lines(spark.read.text(path, lineSep="\n"))
+    rows = lines.select("position", F.from_json("value", record, {"allowSingleQuotes": "false"}).alias("r"))
+    return rows.select("position", "r.id", "r.flight_number", "r.name", "r.date_utc", "r.date_unix", "r.details",
+                       "r.success", "r.upcoming",
+                       F.coalesce(F.array_size("r.cores"), F.lit(0)).cast("long").alias("cores"))
+
+
 def launch_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per launch: what the registry holds of it, with its number of core and payload rows."""
-    counts = [read_table(spark, tables_dir, table).where(F.col("launch_id").isNotNull())
-              .groupBy(F.col("launch_id").alias("id")).agg(F.count(F.lit(1)).alias(name))
-              for table, name in (("launch_cores", "cores"), ("payloads", "payloads"))]
     launches = read_table(spark, tables_dir, "launches").select(
         "id", "name", "flight_number", "year", "auto_update")
-    return launches.join(counts[0], "id", "left").join(counts[1], "id", "left").fillna(0, ["cores", "payloads"])
+    return load.with_child_counts(spark, tables_dir, launches)
 
 
 # DuckDB statements of the same classification, generated from the feed schemas.

@@ -22,7 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import flatten, merge
@@ -42,7 +42,7 @@ TABLES = ("rockets", "launches", "launch_dates", "launch_cores", "payloads")
 ENVELOPE = "feed string, batch bigint, seq bigint, record string"
 
 
-def _store_at(spark: SparkSession, tables_dir: str) -> Store:
+def store_at(spark: SparkSession, tables_dir: str) -> Store:
     return Store(*[read_table(spark, tables_dir, t) for t in TABLES])
 
 
@@ -72,7 +72,7 @@ def run_load(spark: SparkSession, feeds_dir: str, initial_tables_dir: str | None
     return run_load_feeds(spark, _feeds(spark, feeds_dir), initial_tables_dir, store_root)
 
 
-def _in_parallel(jobs: dict[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+def in_parallel(jobs: dict[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
     """Run independent Spark jobs from several threads, so their small stages share the cluster
     instead of queueing; return their results or raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
@@ -84,9 +84,11 @@ def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def _write_counted(spark: SparkSession, df: DataFrame, path: str) -> int:
-    _write(df, path)
-    return _count(spark, path)
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write a table and return its number of rows, counted while they are written."""
+    seen = Observation()
+    _write(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return seen.get["rows"]
 
 
 def _initial_version(spark: SparkSession, tables_dir: str | None, store_root: str) -> Version:
@@ -95,12 +97,12 @@ def _initial_version(spark: SparkSession, tables_dir: str | None, store_root: st
                if tables_dir and StoreFiles(spark, tables_dir).exists(table_path(tables_dir, t))}
     if len(present) < len(TABLES):
         given, tables_dir = tables_dir, new_version_dir(store_root, 0)
-        rows = _in_parallel({t: partial(
-            _write_counted, spark,
+        rows = in_parallel({t: partial(
+            write_counted,
             read_table(spark, given, t) if t in present else spark.createDataFrame([], struct_type(t)),
             table_path(tables_dir, t)) for t in TABLES})
     else:
-        rows = _in_parallel({t: partial(_count, spark, table_path(tables_dir, t)) for t in TABLES})
+        rows = in_parallel({t: partial(_count, spark, table_path(tables_dir, t)) for t in TABLES})
     top = read_table(spark, tables_dir, "launch_cores").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     return Version(None, "initial", tables_dir, top, rows=rows)
 
@@ -171,19 +173,19 @@ def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str |
     token = uuid.uuid4().hex
     work, keys = f"{files.root}/work-{token}", f"{files.root}/records-{token}"
     _write(envelopes(feeds).select("feed", "batch", "seq"), keys)
-    timelines, rejects, outcomes, marks = _merge_pending(
-        spark, _store_at(spark, current.tables_dir), feeds.loadable(), current.high_water, work)
+    timelines, rejects, outcomes, marks = merge_pending(
+        spark, store_at(spark, current.tables_dir), feeds.loadable(), current.high_water, work)
     applied = sorted(set(fetched) - rejected_batches)
     out_dirs = {b: new_version_dir(files.root, b) for b in applied}
     writes = {}
     for b in applied:
         for name, (timeline, cols) in timelines.items():
             rows = merge.payloads_as_of(timeline, b) if name == "payloads" else merge.as_of(timeline, b)
-            writes[f"{b}/{name}"] = partial(_write_counted, spark, rows.select(*cols),
+            writes[f"{b}/{name}"] = partial(write_counted, rows.select(*cols),
                                             table_path(out_dirs[b], name))
         writes[f"{b}/payload_rejects"] = partial(
             _write, rejects.where(F.col("batch") == b), f"{out_dirs[b]}/payload_rejects.parquet")
-    written = _in_parallel(writes)
+    written = in_parallel(writes)
     for b in sorted(fetched):
         if b in rejected_batches:
             current = replace(current, batch=b, status="rejected", payloads_accepted=None,
@@ -191,18 +193,19 @@ def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str |
         else:
             accepted, rejected = outcomes.get(b, (0, 0))
             current = Version(b, "applied", out_dirs[b], max(current.high_water, marks.get(b, 0)),
-                              accepted, rejected, fetched[b], {t: written[f"{b}/{t}"] for t in TABLES}, keys)
+                              accepted, rejected, fetched[b], {t: written[f"{b}/{t}"] for t in TABLES}, keys,
+                              current.corrections)
         writer.commit(current)
     files.remove_own_folder(work)
     return batch_versions(files)
 
 
 def batch_versions(files: StoreFiles) -> list[Version]:
-    """The committed version of every batch, in ascending order."""
-    return [v for v in committed_versions(files) if v.batch is not None]
+    """The version that each batch committed, in ascending order; corrections are left out."""
+    return [v for v in committed_versions(files) if v.status in ("applied", "rejected")]
 
 
-def _merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water: int, work: str):
+def merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water: int, work: str):
     """Merge every loadable pending batch at once and write the per-table timelines under
     ``work`` (written tables cut the lineage and survive lost executors).
 
@@ -212,7 +215,7 @@ def _merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water:
     def path(name: str) -> str:
         return f"{work}/{name}"
 
-    _in_parallel({
+    in_parallel({
         "launch_history": lambda: _write(merge.launch_history(store, feeds),
                                          path("launch_history")),
         "rockets": lambda: _write(merge.two_key_timeline(merge.conflict_history(
@@ -222,13 +225,13 @@ def _merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water:
             *flatten.DATE_COLUMNS, "_from", "_to"), path("launch_dates")),
     })
     history = spark.read.parquet(path("launch_history"))
-    _in_parallel({
+    in_parallel({
         "classified": lambda: _write(merge.classify_payload_records(history, feeds), path("classified")),
         "launch_cores": lambda: _write(merge.cores_timeline(history, store, high_water),
                                        path("launch_cores")),
     })
     classified = spark.read.parquet(path("classified"))
-    _in_parallel({
+    in_parallel({
         "payloads": lambda: _write(merge.payloads_timeline(store, history, classified).select(
             *flatten.PAYLOAD_COLUMNS, "_from", "_to", "_clear_from"), path("payloads")),
         "payload_rejects": lambda: _write(classified.where(F.col("_reason").isNotNull()).select(
@@ -264,6 +267,15 @@ def batch_summary(spark: SparkSession, versions: list[Version]) -> DataFrame:
         "payloads_fetched bigint, payloads_accepted bigint, payloads_rejected bigint").orderBy("batch")
 
 
+def with_child_counts(spark: SparkSession, tables_dir: str, launches: DataFrame) -> DataFrame:
+    """``launches`` (with ``id``) and how many ``cores`` and linked ``payloads`` rows each has."""
+    for table, name in (("launch_cores", "cores"), ("payloads", "payloads")):
+        counts = (read_table(spark, tables_dir, table).where(F.col("launch_id").isNotNull())
+                  .groupBy(F.col("launch_id").alias("id")).agg(F.count(F.lit(1)).alias(name)))
+        launches = launches.join(counts, "id", "left").fillna(0, [name])
+    return launches
+
+
 def load_feeds(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Load every feed batch of ``tables_dir`` onto its stored tables, and report per batch what was
     fetched, applied and rejected.

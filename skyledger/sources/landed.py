@@ -26,13 +26,14 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, Str
 from skyledger.functions.json_values import parse_json_value
 from skyledger.schemas import (FEED_NAMES, REQUIRED_LAUNCH_FIELDS, REQUIRED_ROCKET_FIELDS,
                                struct_type)
+from skyledger.sources.store import StoreFiles
 
 # Columns of a feed table that describe the fetch rather than the record.
 FETCH_COLUMNS = ("seq", "batch", "fetched_at")
 
 REQUIRED = {"launches": REQUIRED_LAUNCH_FIELDS, "rockets": REQUIRED_ROCKET_FIELDS}
 
-#: Line numbers set aside for each batch of files.
+#: Line numbers set aside for each batch.
 BATCH_LINES = 2 ** 40
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -132,39 +133,77 @@ def auto_update_flags(lines: DataFrame) -> DataFrame:
     return launches.where(F.col("_obj").isNotNull()).select("line_id", flag.cast("int").alias("auto_update"))
 
 
+def numbered_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """``file``, ``position`` (from 1, in the order of the file) and ``value`` of every line.
+
+    ``lines`` is read as text. A large file is read in several pieces at once; how many lines the
+    pieces before it hold is known from a count per piece, so positions do not depend on the cut."""
+    lines = lines.select(*keep, "value", F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.file_block_start").alias("_piece"),
+                         F.monotonically_increasing_id().alias("_at"))
+    before = Window.partitionBy("file").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (lines.groupBy("file", "_piece").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))))
+    return lines.join(pieces, ["file", "_piece"]).select(
+        *keep, "file", (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("position"), "value")
+
+
 def read_json_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """The JSON files under ``<folder>/<feed>/batch=<number>/`` as landed lines.
 
-    A file holds one list of records or one record per line. Records are numbered by batch, path
-    and position. A file that starts like a list but is none becomes a single, unreadable line.
+    Files named ``*.jsonl`` hold one record per line and are read in pieces. Any other file is read
+    whole; it holds one list of records or one record per line, and one that starts like a list but
+    is none becomes a single, unreadable line. Within a batch, records are numbered from 0 by path and
+    position. A feed without a folder, or with nothing in it, has no records.
     """
+    if not StoreFiles(spark, folder).holds_files(f"{folder}/{feed}"):
+        return spark.createDataFrame([], struct_type("feed_lines"))
     text = F.col("value")
     alone = ((F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1)
              & F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>").isNotNull())
     bodies = (F.when(~text.rlike(r"^\s*\["), F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""))
               .when(alone, F.from_json(text, "array<string>")).otherwise(F.array(text)))
-    files = (spark.read.text(f"{folder}/{feed}", wholetext=True)
-             .select(F.col("batch").cast("long").alias("batch"), F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-                     bodies.alias("bodies")))
+    source = (F.col("batch").cast("long").alias("batch"),
+              F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"))
+    read = lambda names, **how: spark.read.text(f"{folder}/{feed}", pathGlobFilter=names, **how)
+    whole = read("*[^l]", wholetext=True)
+    lines = read("*l", lineSep="\n")
+    records, sizes = [], []
+    if "batch" in whole.columns:
+        files = whole.select(*source, F.col("_metadata.file_path").alias("file"), bodies.alias("bodies"))
+        records.append(files.select("batch", "fetched_at", "file", F.posexplode("bodies").alias("_pos", "body")))
+        sizes.append(files.select("batch", "file", F.size("bodies").cast("long").alias("_size")))
+    if "batch" in lines.columns:
+        kept = lines.withColumn("fetched_at", source[1])
+        found = numbered_lines(kept, "batch", "fetched_at").select(
+            source[0], "fetched_at", "file", (F.col("position") - 1).alias("_pos"), F.col("value").alias("body"))
+        records.append(found.where(F.trim("body") != ""))
+        sizes.append(found.groupBy("batch", "file").agg((F.max("_pos") + 1).alias("_size")))
     before = Window.partitionBy("batch").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("batch", "file", F.coalesce(F.sum(F.size("bodies")).over(before), F.lit(0)).alias("_before"))
-    records = files.select("batch", "file", "fetched_at", F.posexplode("bodies").alias("_pos", "body"))
-    return records.join(offsets, ["batch", "file"]).select(
-        (F.col("batch") * F.lit(BATCH_LINES) + F.col("_before") + F.col("_pos")).alias("line_id"),
-        F.lit(feed).alias("feed"), "batch", "file", "fetched_at", "body")
+    offsets = reduce(DataFrame.unionByName, sizes).select(
+        "batch", "file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    return reduce(DataFrame.unionByName, records).join(offsets, ["batch", "file"]).select(
+        (F.col("_before") + F.col("_pos")).alias("line_id"), F.lit(feed).alias("feed"), "batch", "file",
+        "fetched_at", "body")
+
+
+def apply_order() -> Column:
+    """The place of a landed line in the merge: by batch, then by line id."""
+    line = F.col("line_id")
+    return (F.col("batch") * F.lit(BATCH_LINES) + F.when((line >= 0) & (line < BATCH_LINES), line)
+            .otherwise(F.raise_error(F.lit("line id out of range"))))
 
 
 def typed_records(classified: DataFrame, feed: str, statuses: tuple[str, ...] = ("ok",)) -> DataFrame:
     """Lines of one feed with the given statuses as typed feed records, in the feed table's schema.
 
-    The line id is the record's apply order (``seq``). Keys that are absent read as NULL, apart
+    ``seq`` is the place of the line in the merge (``apply_order``). Keys that are absent read as NULL, apart
     from ``auto_update``, which is on unless a record says otherwise.
     """
     schema = struct_type(FEED_NAMES[feed])
     record = StructType([f for f in schema.fields if f.name not in FETCH_COLUMNS])
     ok = classified.where((F.col("feed") == feed) & F.col("status").isin(*statuses))
-    parsed = ok.select(F.col("line_id").alias("seq"), "batch", "fetched_at",
+    parsed = ok.select(apply_order().alias("seq"), "batch", "fetched_at",
                        F.from_json(trimmed_body(F.col("body")), record,
                                    {"allowSingleQuotes": "false"}).alias("r"),
                        F.variant_get(body_object(F.col("body")), "$.auto_update", "variant")

@@ -41,6 +41,7 @@ class Version:
 
     ``fetched`` counts the records of the batch per feed, ``rows`` the rows of each table;
     ``records`` names the table with the keys of the records that the batch was made of.
+    ``corrections`` says what has been put right after the fact (``skyledger.plans.corrections``).
     """
     batch: int | None
     status: str
@@ -51,6 +52,7 @@ class Version:
     fetched: dict[str, int] = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
     records: str | None = None
+    corrections: dict = field(default_factory=dict)
 
 
 class StoreFiles:
@@ -104,6 +106,17 @@ class StoreFiles:
         found = [str(s.getPath().getName()) for s in self.fs.listStatus(self._path(p))]
         return sorted(n for n in found if not n.startswith("."))
 
+    def holds_files(self, p: str) -> bool:
+        """Whether a folder has any file with content, at any depth; False if it is absent."""
+        if not self.exists(p):
+            return False
+        found = self.fs.listFiles(self._path(p), True)
+        while found.hasNext():
+            status = found.next()
+            if status.getLen() > 0 and not str(status.getPath().getName()).startswith((".", "_")):
+                return True
+        return False
+
     def remove_own_folder(self, p: str) -> None:
         """Delete a scratch folder that the caller created earlier in the same run."""
         self.fs.delete(self._path(p), True)

@@ -80,6 +80,7 @@ def run(stored: dict[str, pd.DataFrame], flat: dict[str, pd.DataFrame]) -> dict:
         feed_cores[c["seq"]].append(c)
 
     stored_launch_ids = {r["id"] for r in launches.rows.values()}
+    present = set(stored_launch_ids)
     replaced, evicted = set(), set()
     evictions, changes, rejects = [], [], []
 
@@ -114,7 +115,7 @@ def run(stored: dict[str, pd.DataFrame], flat: dict[str, pd.DataFrame]) -> dict:
                     del cores[k]
                 for p in payloads:
                     if p["launch_id"] == old["id"]:
-                        p["launch_id"] = None
+                        p["_lost"], p["launch_id"] = p["launch_id"], None
             for k in [k for k, c in cores.items() if c["launch_id"] == row["id"]]:
                 del cores[k]
             for c in sorted(feed_cores.get(r["seq"], []), key=lambda x: x["core_pos"]):
@@ -155,4 +156,7 @@ def run(stored: dict[str, pd.DataFrame], flat: dict[str, pd.DataFrame]) -> dict:
         "evictions": evictions,
         "changes": changes,
         "unlinked": unlinked,
+        "sources": [(r["id"], r["name"], r.get("_seq")) for r in launches.rows.values()],
+        "lost": [(q["id"], q["_lost"], q["_lost"] if q["_lost"] in present else None)
+                 for q in payloads if q["launch_id"] is None and "_lost" in q],
     }

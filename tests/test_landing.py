@@ -9,8 +9,10 @@ import pandas as pd
 import pytest
 
 from skyledger.plans import landing
-from skyledger.schemas import FEED_NAMES, SCHEMAS
+from skyledger.schemas import FEED_NAMES, SCHEMAS, struct_type
+from skyledger.sources import read_table
 from skyledger.sources.landed import read_json_files
+from skyledger.sources.store import latest_tables
 from tests.oracle import assert_same_rows
 
 KIND_OK = {
@@ -137,7 +139,58 @@ def test_json_files_hold_lists_or_lines(spark, tmp_path):
         folder = tmp_path / "rockets" / f"batch={batch}"
         folder.mkdir(parents=True)
         (folder / "feed.json").write_text(text, encoding="utf-8")
-    rows = read_json_files(spark, str(tmp_path), "rockets").orderBy("line_id").collect()
+    rows = read_json_files(spark, str(tmp_path), "rockets").orderBy("batch", "line_id").collect()
     assert [r.batch for r in rows] == [1, 1, 2, 2, 3]
     assert rows[0].body.replace(" ", "") == '{"name":"a","n":5.0}' and " \u00e4 " in rows[1].body
     assert [r.body for r in rows[2:]] == ['{"name": "b"}', '{"name": "c"}', texts[3]]
+
+
+def _line(record):
+    return json.dumps({"flight_number": 1, "upcoming": False, **record})
+
+
+def test_landed_lines_merge_batch_by_batch(spark, tmp_path):
+    # Made-up lines: the later batch has the lower line ids, and one payload is early.
+    lines = [(1, "launches", 2, _line({"id": "a", "name": "new"})), (2, "launches", 1, _line({"id": "a", "name": "old"})),
+             (3, "payloads", 1, '{"id": "p", "launch": "b"}'), (4, "launches", 2, _line({"id": "b", "name": "b"})),
+             (5, "payloads", 2, '{"id": "q", "launch": "b"}'), (6, "payloads", 2, '{"id": "r", "launch": ""}'),
+             (7, "ships", 1, "{}"), (8, "rockets", 1, '{"id": "r"}')]
+    tables = str(tmp_path)
+    spark.createDataFrame([(i, feed, batch, "f", None, body) for i, feed, batch, body in lines],
+                          struct_type("feed_lines")).write.parquet(f"{tables}/feed_lines.parquet")
+    root = f"{tables}/store"
+    got = {r.line_id: (r.outcome, r.reason) for r in landing.load_landed_lines(spark, tables, root).collect()}
+    assert got == {1: ("loaded", None), 2: ("loaded", None), 3: ("skipped", "missing launch"), 4: ("loaded", None),
+                   5: ("loaded", None), 6: ("skipped", "no launch"), 7: ("quarantined", "unknown_feed"),
+                   8: ("quarantined", "missing_required")}
+    names = {r.id: r.name for r in read_table(spark, latest_tables(spark, root), "launches").collect()}
+    assert names == {"a": "new", "b": "b"}
+
+
+def test_first_load_with_absent_and_empty_feeds(spark, tmp_path):
+    # Made-up files: no rocket feed at all, and a payload folder without a file.
+    (tmp_path / "files" / "payloads").mkdir(parents=True)
+    assert landing.first_load(spark, str(tmp_path / "files"), str(tmp_path / "none")).count() == 0
+    folder = tmp_path / "files" / "launches" / "batch=1"
+    folder.mkdir(parents=True)
+    (folder / "a.jsonl").write_text(_line({"id": "a", "name": " \u00e4 ", "cores": [None, {"core": "c"}]}) + "\n\n"
+                                    + _line({"id": "b", "name": "b", "auto_update": None}) + "\n")
+    (folder / "b.json").write_text("[" + _line({"id": "b", "name": "b", "auto_update": False}) + "]")
+    got = landing.first_load(spark, str(tmp_path / "files"), str(tmp_path / "store")).collect()
+    assert sorted((r.id, r.name, r.auto_update, r.cores, r.payloads) for r in got) == \
+        [("a", " \u00e4 ", 1, 2, 0), ("b", "b", 0, 0, 0)]
+
+
+def test_a_large_file_keeps_its_order_in_pieces(spark, tmp_path):
+    path = tmp_path / "dump.jsonl"
+    path.write_text("".join(_line({"id": str(k), "name": "\u00e4" * (k % 50), "cores": [None] * (k % 3)}) + "\n"
+                            for k in range(5000)), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (before, "20000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = landing.read_launch_dump(spark, str(path)).orderBy("position").collect()
+            assert [(r.position, r.id, r.cores) for r in rows] == [(k + 1, str(k), k % 3) for k in range(5000)]
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

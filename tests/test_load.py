@@ -92,7 +92,7 @@ def test_one_writer_at_a_time(spark, tmp_path):
     assert [v.tables_dir for v in committed_versions(files)] == ["successor"]
 
 
-@pytest.mark.parametrize("stop_at", ["_merge_pending", "_in_parallel", "commit"])
+@pytest.mark.parametrize("stop_at", ["merge_pending", "in_parallel", "commit"])
 def test_load_goes_on_after_a_crash(spark, small_dir, monkeypatch, stop_at):
     root = fresh_dir(spark, "test-store")
     owner = StoreWriter if stop_at == "commit" else load
@@ -100,7 +100,7 @@ def test_load_goes_on_after_a_crash(spark, small_dir, monkeypatch, stop_at):
 
     def crash(*args, **kwargs):
         calls.append(1)
-        if len(calls) == 4 or stop_at == "_merge_pending":
+        if len(calls) == 4 or stop_at == "merge_pending":
             raise KeyboardInterrupt
         return original(*args, **kwargs)
 
