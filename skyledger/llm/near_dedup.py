@@ -218,6 +218,24 @@ def _joined(links: DataFrame) -> DataFrame:
     return links.select(F.col("b").alias("g"), F.explode(F.array("a", "b")).alias("row"))
 
 
+def _gathered(links: DataFrame) -> DataFrame:
+    """(row, class) for all ends of links: the least row among the neighbours of a common neighbour.
+
+    One pass brings nearly all copies together. Rows of one class are always connected, but not all
+    connected rows have one class yet."""
+    members = _joined(links).distinct()
+    least = members.groupBy("g").agg(F.min("row").alias("least"))
+    return members.join(least, "g").groupBy("row").agg(F.min("least").alias("class"))
+
+
+def _named(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links between rows as links between their classes, without those inside a class."""
+    for end in ("a", "b"):
+        links = (links.join(classes.toDF(end, "class"), end, "left")
+                 .withColumn(end, F.coalesce("class", end)).drop("class"))
+    return links.select("a", "b").where("a != b").distinct()
+
+
 def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      into: str = "near") -> DataFrame:
     """``docs`` with a struct column ``into``: class_id, class_size, kept.
@@ -246,9 +264,10 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     tried = shelf.where("row != first").select(F.col("row").alias("a"), F.col("first").alias("b")) \
         .distinct()
-    classes = connected_components(_joined(_links(tried, bags)), "g", "row")
+    links = _links(tried, bags).checkpoint()
+    classes = _gathered(links).checkpoint()
     shelf = (shelf.join(classes, "row", "left")
-             .select("band", "row", F.coalesce("component", "row").alias("class")))
+             .select("band", "row", F.coalesce("class", "row").alias("class")))
     mixed = shelf.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")) \
         .where("least != most").select("band")
     shelf = shelf.join(mixed, "band").checkpoint()
@@ -259,16 +278,12 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .select(F.col("row").alias("a"), F.col("pivot.row").alias("b"), "class",
                       F.col("pivot.class").alias("class_b")).distinct().checkpoint())
     known = shelf.select("row", "class").distinct()
-    named = lambda links: (links.join(known.toDF("a", "class_a"), "a")
-                           .join(known.toDF("b", "class_b"), "b")
-                           .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-    near = named(_links(spokes.where("class != class_b").select("a", "b"), bags)).checkpoint()
-    merged = connected_components(_joined(near), "g", "row")
+    near = _links(spokes.where("class != class_b").select("a", "b"), bags).checkpoint()
+    merged = _gathered(_named(near, classes))
     now = (known.join(merged.toDF("class", "final"), "class", "left")
            .select("row", F.coalesce("final", "class").alias("class")))
-    rest = _apart(now, spokes.select("a", "b"), bags)
-    late = named(_links(rest, bags))
-    merged = connected_components(_joined(near.union(late)), "g", "row")
+    late = _links(_apart(now, spokes.select("a", "b"), bags), bags)
+    merged = connected_components(_joined(_named(links.union(near).union(late), classes)), "g", "row")
 
     labels = (alike.select("key1", "key2", "leader")
               .join(classes.toDF("leader", "class"), "leader", "left")
