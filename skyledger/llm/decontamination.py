@@ -22,7 +22,7 @@ from skyledger.llm.tables import corpus_table, free_name, numbered
 
 #: Edits allowed for each character of an item.
 ERROR_RATE = 0.08
-#: Shorter items are easily mistaken for others: they have to stand in a text as whole words, unchanged.
+#: Shorter items are easily found inside other words: what matches them has to stand alone.
 LEAST_CHARS = 32
 #: Characters of items searched in one pass.
 BLOCK_CHARS = 4_000_000
@@ -62,11 +62,25 @@ def stands_alone(text: str, start: int, end: int) -> bool:
                    for at in (start, end))
 
 
+def short_matches(item: str, budget: int, text: str, place: int) -> Iterator[tuple[int, int]]:
+    """(distance, end) of what stands alone near ``place`` and is the item, or has a few edits."""
+    end = place + len(item)
+    if place >= 0 and text[place:end] == item and stands_alone(text, place, end):
+        yield 0, end
+    elif budget:
+        start = max(0, place - budget)
+        distance, length = best_distance(item, text[start:end + budget])
+        # Read backwards from its end, the same match shows where it begins.
+        _, back = best_distance(item[::-1], text[start:start + length][::-1])
+        if distance <= budget and stands_alone(text, start + length - back, start + length):
+            yield distance, start + length
+
+
 def leak_finder(items: list[tuple[int, str]], error_rate: float = ERROR_RATE
                 ) -> Callable[[str], list[tuple[int, int, int]]]:
     """A function from a plain text to the (item, distance, end) it holds, each item once."""
     automaton = ahocorasick.Automaton()
-    budgets = [int(error_rate * len(text)) if len(text) >= LEAST_CHARS else 0 for _, text in items]
+    budgets = [int(error_rate * len(text)) for _, text in items]
     for number, (_, text) in enumerate(items):
         pieces = budgets[number] + 1
         cuts = [len(text) * i // pieces for i in range(pieces + 1)]
@@ -85,8 +99,8 @@ def leak_finder(items: list[tuple[int, str]], error_rate: float = ERROR_RATE
         for number, places in begins.items():
             item, budget = items[number][1], budgets[number]
             if len(item) < LEAST_CHARS:
-                ends = [place + len(item) for place in places if stands_alone(text, place, place + len(item))]
-                found += [(items[number][0], 0, min(ends))] if ends else []
+                matches = [m for place in places for m in short_matches(item, budget, text, place)]
+                found += [(items[number][0], *min(matches))] if matches else []
                 continue
             exact = text.find(item)
             if exact >= 0:
@@ -114,8 +128,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Case and the kind of white space do not count. ``distance`` is the number of edits, at most
     0.08 per character of the item, and ``end`` where the best match ends in the document's
-    plain text. Items under 32 characters match only whole words without edits. Null or empty items and null or empty documents match nothing; repeated rows are
-    reported each. Empty tables give an empty result.
+    plain text. Matches of items under 32 characters count only if they begin and end with a word.
+    Null or empty items and null or empty documents match nothing; repeated rows are reported each.
+    Empty tables give an empty result.
     """
     kinds = [f"`{name}` {df.schema[name].dataType.simpleString()}"
              for df, name in ((docs, id_col), (benchmark, item_col))]

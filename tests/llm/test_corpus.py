@@ -140,6 +140,15 @@ def test_compact_windows_cover_every_subsequence():
                 assert np.sum((left <= i) & (centre == least) & (right >= j - 1)) == 1
 
 
+@pytest.mark.parametrize("text, distance", [
+    ("Q: What is the capital of France? A", 0), ("what is the capitol of france? a", 1), ("what is the capital of spain?", None),
+    ("somewhat is the capital of france?", None)])
+def test_short_items_with_a_typo(text, distance):
+    find = decontamination.leak_finder([(7, "what is the capital of france?"), (8, "is")])
+    assert [(i, d) for i, d, _ in find(decontamination.plain(text)) if i == 7] == \
+        ([] if distance is None else [(7, distance)])
+
+
 def test_leaks(spark, docs):
     item = " ".join(LONG[50:80])
     typo = item.replace("a", "o", 1)
@@ -252,6 +261,22 @@ def test_licenses(spark):
     assert {(r.id, r.paragraph, r.family) for r in found} == {(50, 1, "MIT"), (53, 0, "Apache-2.0")}
 
 
+def test_relatives_of_a_license(spark):
+    gnu = ("you can redistribute it and/or modify it under the terms of the GNU {} General Public License as "
+           "published by the Free Software Foundation, either version {} of the License, or (at your option) "
+           "any later version.")
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = [(gnu.format("", 3), "GPL-3.0"), (gnu.format("", 2), "unknown"), (gnu.format("Lesser", 3), "unknown"),
+               (gnu.format("Affero", 3), "unknown"), (cc.format(""), "CC-BY"), (cc.format("-NonCommercial"), "CC-BY-NC"),
+               (cc.format("-ShareAlike"), "unknown"), (cc.format("-NoDerivatives"), "unknown"),
+               ("Released under the MIT License.", "MIT"),
+               ("This software is not released under the MIT License.", "unknown")]
+    rows = [(i, text.replace("  ", " ")) for i, (text, _) in enumerate(notices)]
+    rows += [(100 + k, " ".join(words(20, k))) for k in range(60)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.family for r in found} == {i: family for i, (_, family) in enumerate(notices)}
+
+
 def test_wrapped_licenses(spark):
     """Notices wrapped as in licence files and source headers."""
     mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
