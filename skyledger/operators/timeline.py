@@ -40,15 +40,17 @@ def previous_time(df: DataFrame, key: str, ts: str, out: str = "prev_ts",
     return linked.unionByName(rest)
 
 
-def span_gap_totals(df: DataFrame, key: str, ts: str) -> DataFrame:
+def span_gap_totals(df: DataFrame, key: str, ts: str, copies: str | None = None) -> DataFrame:
     """One row: the summed gaps between consecutive dated rows of each key, and their number.
 
     The gaps of one key add up to ``max(ts) - min(ts)`` and number ``count(ts) - 1``, so this is two
     aggregations with map-side combining and no window: a hot key costs nothing extra. Rows whose
-    key is NULL form one group of their own. Columns: ``gap_seconds`` (decimal), ``gaps``.
+    key is NULL form one group of their own. With ``copies`` each row stands for that many equal
+    ones. Columns: ``gap_seconds`` (decimal), ``gaps``.
     """
+    events = F.sum(copies) if copies else F.count(ts)
     per_key = (df.where(F.col(ts).isNotNull()).groupBy(key)
-               .agg((F.max(ts) - F.min(ts)).alias("span"), (F.count(ts) - 1).alias("n")))
+               .agg((F.max(ts) - F.min(ts)).alias("span"), (events - 1).alias("n")))
     return per_key.agg(F.coalesce(F.sum(F.col("span").cast("decimal(38,0)")),
                                   F.lit(0).cast("decimal(38,0)")).alias("gap_seconds"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("gaps"))
@@ -87,3 +89,12 @@ def running_total(df: DataFrame, key: str, order: list[str], value: str | list[s
         joined = joined.withColumn(o, F.col(f"_within{i}") + F.col(f"_before{i}"))
     return joined.drop("_bucket", "_k", "_b", *[f"_within{i}" for i in range(len(values))],
                        *[f"_before{i}" for i in range(len(values))])
+
+
+def totals_before(df: DataFrame, key: str, ts: str, values: list[str]) -> DataFrame:
+    """One row per non-null ``key`` and ``ts`` of ``df``: the sums of ``values`` over the rows of the
+    same key with a lesser ``ts``. Rows at the same time never count for each other."""
+    per_time = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+                .groupBy(key, ts).agg(*[F.sum(v).alias(v) for v in values]))
+    upto = running_total(per_time, key, [ts], values, [f"_upto_{v}" for v in values], bucket_col=ts)
+    return upto.select(key, ts, *[(F.col(f"_upto_{v}") - F.col(v)).alias(v) for v in values])
