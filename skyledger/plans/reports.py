@@ -81,10 +81,11 @@ def core_flight_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cores.join(launches, "launch_id", "inner")
 
 
-def mean_gap_days(flights: DataFrame) -> DataFrame:
+def mean_gap_days(flights: DataFrame, copies: str | None = None) -> DataFrame:
     """One row: mean days between consecutive dated flights of the same core, rounded half up to
-    2 decimals on the exact ratio; NULL when there is no gap."""
-    totals = span_gap_totals(flights, "core_id", "date_unix")
+    2 decimals on the exact ratio; NULL when there is no gap. With ``copies`` each row stands for
+    that many flights."""
+    totals = span_gap_totals(flights, "core_id", "date_unix", copies)
     return totals.select(
         ratio_half_up("gap_seconds", f"(gaps * {DAY})", 2).alias("average_days_between_flights"))
 
