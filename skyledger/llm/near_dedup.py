@@ -271,7 +271,9 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     mixed = shelf.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")) \
         .where("least != most").select("band")
     shelf = shelf.join(mixed, "band").checkpoint()
-    mass = _shared_mass(bags.join(shelf.select("row").distinct(), "row"))
+    # Few texts are left by now; the steps that follow read only their shingles.
+    bags = bags.join(shelf.select("row").distinct(), "row").checkpoint()
+    mass = _shared_mass(bags)
     shelf = shelf.join(mass, "row").where(F.col("shared") >= SIMILARITY * F.col("size")).checkpoint()
     pivots = shelf.groupBy("band").agg(F.max(F.struct("usual", "row", "class")).alias("pivot"))
     spokes = (shelf.join(pivots, "band").where("row != pivot.row")
