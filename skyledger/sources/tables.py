@@ -7,8 +7,6 @@ the scan still prunes columns and takes pushed-down filters.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import SCHEMAS, struct_type
@@ -27,6 +25,12 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
     return [read_table(spark, tables_dir, n) for n in names]
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isFile()
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table read as a file stream: files added under it later arrive as new micro-batches.
@@ -35,7 +39,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     it, since file streams need a pattern or a folder rather than a file path.
     """
     path = table_path(tables_dir, name)
-    if not os.path.isdir(path) and "://" not in path:
+    if _is_file(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

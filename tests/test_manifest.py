@@ -26,3 +26,8 @@ def test_restart_loses_and_repeats_nothing(spark, small_dir, tmp_path):
     got = manifest.payload_manifest(spark, root)
     assert got.where("waited").count() > 0
     assert_same_rows(got, duck(small_dir, manifest.STREAM_PAYLOAD_MANIFEST_SQL))
+
+
+def test_tables_named_by_a_uri(spark, small_dir):
+    got = manifest.stream_payload_manifest(spark, f"file://{small_dir}")
+    assert_same_rows(got, duck(small_dir, manifest.STREAM_PAYLOAD_MANIFEST_SQL))
