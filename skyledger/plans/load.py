@@ -107,6 +107,23 @@ def _initial_version(spark: SparkSession, tables_dir: str | None, store_root: st
     return Version(None, "initial", tables_dir, top, rows=rows)
 
 
+def _without_records(spark: SparkSession, rows: DataFrame, known: list[str]) -> DataFrame:
+    """Envelopes that none of the tables of record keys at the ``known`` paths has."""
+    for path in known:
+        keys = spark.read.parquet(path).select("feed", "batch", F.col("seq").alias("_seq"))
+        rows = rows.join(keys.withColumnsRenamed({"feed": "_feed", "batch": "_batch"}),
+                         (F.col("feed") == F.col("_feed")) & (F.col("batch") == F.col("_batch"))
+                         & F.col("seq").eqNullSafe(F.col("_seq")), "left_anti")
+    return rows
+
+
+def without_applied(spark: SparkSession, rows: DataFrame, store_root: str) -> DataFrame:
+    """Envelopes of records that no committed batch was made of."""
+    batches = {r.batch for r in rows.select("batch").distinct().collect()}
+    known = {v.records for v in batch_versions(StoreFiles(spark, store_root)) if v.batch in batches}
+    return _without_records(spark, rows, sorted(known))
+
+
 def _set_late_aside(spark: SparkSession, writer: StoreWriter, feeds: Feeds,
                     fetched: dict[int, dict[str, int]]) -> None:
     """Write records that came after their batch was committed to a table of late records.
@@ -124,12 +141,7 @@ def _set_late_aside(spark: SparkSession, writer: StoreWriter, feeds: Feeds,
     if not grown:
         return
     known = sorted({v.records for v in done if v.batch in grown}) + [path for path, _ in late]
-    rows = envelopes(feeds).where(F.col("batch").isin(*grown))
-    for path in known:
-        keys = spark.read.parquet(path).select("feed", "batch", F.col("seq").alias("_seq"))
-        rows = rows.join(keys.withColumnsRenamed({"feed": "_feed", "batch": "_batch"}),
-                         (F.col("feed") == F.col("_feed")) & (F.col("batch") == F.col("_batch"))
-                         & F.col("seq").eqNullSafe(F.col("_seq")), "left_anti")
+    rows = _without_records(spark, envelopes(feeds).where(F.col("batch").isin(*grown)), known)
     path = f"{files.root}/late-{uuid.uuid4().hex[:12]}"
     _write(rows, path)
     writer.commit_late(path, grown)

@@ -4,7 +4,7 @@ Every job has two layers: a function that starts the streaming query on given so
 a state folder (checkpoint plus outputs), and a function of ``(spark, tables_dir)`` that runs it to
 the end of the available input (``availableNow``) under a fresh folder in the shared scratch root
 and returns the final result. Restarting a query on the same state folder resumes from its
-checkpoint; outputs go through an ``EpochLog``, so a replayed micro-batch is never counted twice.
+checkpoint, and a micro-batch that Spark repeats after a failure is never counted twice.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from skyledger.session import fresh_dir
 from skyledger.sources import stream_table
 from skyledger.sources.landed import classify_lines, typed_records
 from skyledger.sources.store import StoreFiles, Version, latest_version
-from skyledger.streaming.epochs import EpochLog, keep_newest, sum_per_group
+from skyledger.streaming.outputs import add_rows, newest_rows, written_rows
 
 LATE_AFTER_SECONDS = 48 * 3600
 #: Below every batch number.
@@ -58,22 +58,20 @@ def start_latest_launches(spark: SparkSession, launch_stream: DataFrame, state_r
                           available_now: bool = True) -> StreamingQuery:
     """Keep the record with the greatest seq per non-null launch id, and its version count.
 
-    A streaming aggregation holds one state row per id; each micro-batch emits only the ids it
-    changed, which the epoch log appends as an upsert (newest epoch wins per id on read)."""
-    log = EpochLog(spark, state_root)
+    A streaming aggregation holds one state row per id; each micro-batch adds a row for every id it
+    changed, and the newest row of an id counts."""
     current = F.max_by(F.struct("seq", "batch", "name", "date_unix", "upcoming", "success"), "seq")
     agg = (launch_stream.where(F.col("id").isNotNull()).groupBy("id")
            .agg(current.alias("c"), F.count(F.lit(1)).alias("versions")))
 
-    def handle(batch_df: DataFrame, epoch: int) -> None:
-        log.write_epoch(epoch, {"latest": batch_df.select("id", "c.*", "versions")})
-        log.maybe_compact(epoch, {"latest": (LATEST_SCHEMA, keep_newest("id"))})
+    def handle(batch_df: DataFrame, micro_batch: int) -> None:
+        add_rows(batch_df.select("id", "c.*", "versions"), state_root, "latest", micro_batch)
 
     return _start(agg, state_root, handle, mode="update", available_now=available_now)
 
 
 def latest_launches_table(spark: SparkSession, state_root: str) -> DataFrame:
-    return EpochLog(spark, state_root).read_keyed("latest", LATEST_SCHEMA, "id")
+    return newest_rows(spark, state_root, "latest", LATEST_SCHEMA, "id")
 
 
 def stream_latest_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,22 +92,20 @@ def start_failure_rate_by_year(spark: SparkSession, launch_stream: DataFrame, st
 
     A launch that is upcoming or has no outcome keeps a row without one, so that it takes back what
     an earlier record said. Each micro-batch writes only the launches it changed."""
-    log = EpochLog(spark, state_root)
     year, _, _ = date_parts(F.col("date_utc"), F.col("date_precision"))
     outcome = F.when(F.col("upcoming") == F.lit(False), F.col("success"))
     newest = (launch_stream.where(F.col("id").isNotNull())
               .select("id", "seq", F.struct(year.alias("year"), outcome.alias("success")).alias("outcome"))
               .groupBy("id").agg(F.max_by("outcome", "seq").alias("outcome")))
 
-    def handle(batch_df: DataFrame, epoch: int) -> None:
-        log.write_epoch(epoch, {"outcomes": batch_df.select("id", "outcome.*")})
-        log.maybe_compact(epoch, {"outcomes": (OUTCOME_SCHEMA, keep_newest("id"))})
+    def handle(batch_df: DataFrame, micro_batch: int) -> None:
+        add_rows(batch_df.select("id", "outcome.*"), state_root, "outcomes", micro_batch)
 
     return _start(newest, state_root, handle, mode="update", available_now=available_now)
 
 
 def failure_rate_table(spark: SparkSession, state_root: str) -> DataFrame:
-    outcomes = EpochLog(spark, state_root).read_keyed("outcomes", OUTCOME_SCHEMA, "id")
+    outcomes = newest_rows(spark, state_root, "outcomes", OUTCOME_SCHEMA, "id")
     per_year = outcomes.where(F.col("success").isNotNull()).groupBy("year").agg(
         F.count_if(~F.col("success")).alias("failures"), F.count_if("success").alias("successes"),
         F.count(F.lit(1)).alias("total"))
@@ -129,23 +125,20 @@ def stream_failure_rate_by_year(spark: SparkSession, tables_dir: str) -> DataFra
 def start_manufacturer_counts(spark: SparkSession, payload_stream: DataFrame, state_root: str,
                               available_now: bool = True) -> StreamingQuery:
     """Running count of normalized manufacturer entries over every payload record."""
-    log = EpochLog(spark, state_root)
     tokens = (payload_stream.select(F.explode("manufacturers").alias("m"))
               .where(F.col("m").isNotNull() & ~is_blank(F.col("m")))
               .select(normalize_token(F.col("m")).alias("manufacturer")))
     counts = tokens.groupBy("manufacturer").agg(F.count(F.lit(1)).alias("payload_count"))
 
-    def handle(batch_df: DataFrame, epoch: int) -> None:
-        log.write_epoch(epoch, {"counts": batch_df})
-        log.maybe_compact(epoch, {"counts": ("manufacturer string, payload_count bigint",
-                                             keep_newest("manufacturer"))})
+    def handle(batch_df: DataFrame, micro_batch: int) -> None:
+        add_rows(batch_df, state_root, "counts", micro_batch)
 
     return _start(counts, state_root, handle, mode="update", available_now=available_now)
 
 
 def manufacturer_counts_table(spark: SparkSession, state_root: str) -> DataFrame:
-    return EpochLog(spark, state_root).read_keyed(
-        "counts", "manufacturer string, payload_count bigint", "manufacturer")
+    return newest_rows(spark, state_root, "counts", "manufacturer string, payload_count bigint",
+                       "manufacturer")
 
 
 def stream_manufacturer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,50 +178,54 @@ def start_daily_fetch_counts(spark: SparkSession, launch_stream: DataFrame, payl
     launch or payload record of an earlier batch, minus 48 hours; a record fetched before its
     batch's watermark is late. Records are held until both feeds have gone past their batch, when
     that watermark is final, so the counts never depend on how files were grouped into
-    micro-batches. Late records go to a side table."""
-    log = EpochLog(spark, state_root)
+    micro-batches. Late records go to a side table. Each micro-batch hands on what is still held and
+    the latest fetch times so far, which it writes last: readers go by the last one that is complete."""
     records = (launch_stream.select(F.lit("launches").alias("feed"), "seq", "batch", "fetched_at")
                .unionByName(payload_stream.select(F.lit("payloads").alias("feed"), "seq", "batch", "fetched_at")))
 
-    def handle(batch_df: DataFrame, epoch: int) -> None:
-        if log.committed(epoch):
-            return
+    def handle(batch_df: DataFrame, micro_batch: int) -> None:
         batch_df.persist()
-        before = log.read("batch_max", BATCH_MAX_SCHEMA).drop("_epoch")
-        arrived = batch_df.groupBy("feed", "batch").agg(F.max("fetched_at").alias("max_fetched"))
-        seen = before.unionByName(arrived)
-        judged, complete = _complete_below(before), _complete_below(seen)
-        held = log.read("held", HELD_SCHEMA).drop("_epoch").where(F.col("batch") >= judged)
-        kept, late = _judge(held.unionByName(batch_df).where(F.col("batch") < complete), seen)
-        log.write_epoch(epoch, {"batch_max": arrived, "counts": kept, "late": late,
-                                "held": batch_df.where(F.col("batch") >= complete)})
+        held, before = _held_after(spark, state_root, micro_batch - 1)
+        seen = (before.unionByName(batch_df.groupBy("feed", "batch").agg(F.max("fetched_at").alias("max_fetched")))
+                .groupBy("feed", "batch").agg(F.max("max_fetched").alias("max_fetched")))
+        complete = _complete_below(seen)
+        held = held.unionByName(batch_df)
+        kept, late = _judge(held.where(F.col("batch") < complete), seen)
+        add_rows(kept, state_root, "counts", micro_batch)
+        add_rows(late, state_root, "late", micro_batch)
+        add_rows(held.where(F.col("batch") >= complete), state_root, "held", micro_batch)
+        add_rows(seen.coalesce(1), state_root, "batch_max", micro_batch)
         batch_df.unpersist()
-        log.maybe_compact(epoch, {
-            "batch_max": (BATCH_MAX_SCHEMA, lambda rows: rows.groupBy("feed", "batch").agg(
-                F.max("max_fetched").alias("max_fetched"))),
-            "counts": (DAILY_SCHEMA, sum_per_group(["feed", "day"], ["records"])),
-            "held": (HELD_SCHEMA, lambda rows: rows.where(F.col("batch") >= complete).drop("_epoch")),
-            "late": (LATE_SCHEMA, None)})
 
     return _start(records, state_root, handle, available_now=available_now)
 
 
-def _judge_held(log: EpochLog) -> tuple[DataFrame, DataFrame]:
-    """The records still held, judged by what has arrived so far."""
-    batch_max = log.read("batch_max", BATCH_MAX_SCHEMA).drop("_epoch")
-    held = log.read("held", HELD_SCHEMA).drop("_epoch").where(F.col("batch") >= _complete_below(batch_max))
-    return _judge(held, batch_max)
+def _held_after(spark: SparkSession, state_root: str, micro_batch: int) -> tuple[DataFrame, DataFrame]:
+    """The records held after a micro-batch, and the latest fetch time per feed and batch by then."""
+    held, seen = (written_rows(spark, state_root, table, schema)
+                  .where(F.col("micro_batch") == micro_batch).drop("micro_batch")
+                  for table, schema in (("held", HELD_SCHEMA), ("batch_max", BATCH_MAX_SCHEMA)))
+    return held, seen
+
+
+def _last_complete(spark: SparkSession, state_root: str) -> int:
+    rows = written_rows(spark, state_root, "batch_max", BATCH_MAX_SCHEMA)
+    return rows.agg(F.coalesce(F.max("micro_batch"), F.lit(-1))).first()[0]
 
 
 def daily_fetch_counts_table(spark: SparkSession, state_root: str) -> DataFrame:
-    log = EpochLog(spark, state_root)
-    counts = log.read("counts", DAILY_SCHEMA).drop("_epoch").unionByName(_judge_held(log)[0])
+    """Daily counts so far; records still held are judged by what has arrived."""
+    last = _last_complete(spark, state_root)
+    counts = written_rows(spark, state_root, "counts", DAILY_SCHEMA).where(F.col("micro_batch") <= last) \
+        .drop("micro_batch").unionByName(_judge(*_held_after(spark, state_root, last))[0])
     return counts.groupBy("feed", "day").agg(F.sum("records").cast("long").alias("records"))
 
 
 def late_records_table(spark: SparkSession, state_root: str) -> DataFrame:
-    log = EpochLog(spark, state_root)
-    return log.read("late", LATE_SCHEMA).drop("_epoch").unionByName(_judge_held(log)[1])
+    """Records that came too late to be counted."""
+    last = _last_complete(spark, state_root)
+    return written_rows(spark, state_root, "late", LATE_SCHEMA).where(F.col("micro_batch") <= last) \
+        .drop("micro_batch").unionByName(_judge(*_held_after(spark, state_root, last))[1])
 
 
 def stream_daily_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,35 +239,34 @@ def stream_daily_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 # Landed lines with a quarantine ------------------------------------------------------------------
 
 def start_feed_lines_quarantine(spark: SparkSession, line_stream: DataFrame, state_root: str,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True) -> list[StreamingQuery]:
     """Classify landed lines as they arrive; usable lines become typed feed records and every
-    other line goes to the quarantine with its status."""
-    log = EpochLog(spark, state_root)
-
-    def handle(batch_df: DataFrame, epoch: int) -> None:
-        if log.committed(epoch):
-            return
-        classified = classify_lines(batch_df).persist()
-        outputs = {"quarantine": classified.where(F.col("status") != "ok").select(
-            "line_id", "feed", "batch", "file", "status", "body")}
-        for feed, table in (("rockets", "rocket_feed"), ("launches", "launch_feed"), ("payloads", "payload_feed")):
-            outputs[table] = typed_records(classified, feed)
-        log.write_epoch(epoch, outputs)
-        classified.unpersist()
-        log.maybe_compact(epoch, {"quarantine": (QUARANTINE_SCHEMA, None)})
-
-    return _start(line_stream, state_root, handle, available_now=available_now)
+    other line goes to the quarantine with its status.
+
+    The quarantine and each feed table have a streaming query of their own with Spark's file sink,
+    which commits every micro-batch once."""
+    classified = classify_lines(line_stream)
+    outputs = {"quarantine": classified.where(F.col("status") != "ok").select(
+        "line_id", "feed", "batch", "file", "status", "body")}
+    outputs.update({table: typed_records(classified, feed) for feed, table in FEED_NAMES.items()})
+    queries = []
+    for table, rows in outputs.items():
+        writer = (rows.writeStream.format("parquet").option("path", f"{state_root}/{table}")
+                  .option("checkpointLocation", f"{state_root}/checkpoint/{table}"))
+        queries.append((writer.trigger(availableNow=True) if available_now else writer).start())
+    return queries
 
 
 def quarantine_table(spark: SparkSession, state_root: str) -> DataFrame:
-    rows = EpochLog(spark, state_root).read("quarantine", QUARANTINE_SCHEMA)
-    return rows.select("line_id", "feed", "batch", "file", "status")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{state_root}/quarantine") \
+        .select("line_id", "feed", "batch", "file", "status")
 
 
 def stream_feed_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every unusable landed line, diverted to the quarantine as the lines stream in."""
     root = fresh_dir(spark, "stream-quarantine")
-    _run_to_end(start_feed_lines_quarantine(spark, stream_table(spark, tables_dir, "feed_lines"), root))
+    for query in start_feed_lines_quarantine(spark, stream_table(spark, tables_dir, "feed_lines"), root):
+        _run_to_end(query)
     return quarantine_table(spark, root)
 
 
@@ -301,11 +297,10 @@ def _last_committed(spark: SparkSession, store_root: str) -> int:
     return NO_BATCH if version is None or version.batch is None else version.batch
 
 
-def _apply_complete(spark: SparkSession, log: EpochLog, tables_dir: str | None, store_root: str,
+def _apply_complete(spark: SparkSession, staged: DataFrame, tables_dir: str | None, store_root: str,
                     end_of_input: bool) -> list[Version]:
-    # Batches already committed are never applied again; the filter reaches the staging scan.
-    staged = log.read("staged", load.ENVELOPE).drop("_epoch").where(
-        F.col("batch") > _last_committed(spark, store_root))
+    staged = staged.select("feed", "batch", "seq", "record").distinct() \
+        .where(F.col("batch") > _last_committed(spark, store_root))
     ready = staged.join(complete_batches(staged, end_of_input), "batch", "left_semi")
     return load.run_load_feeds(spark, staged_feeds(ready), tables_dir, store_root)
 
@@ -315,35 +310,37 @@ def start_load_feeds(spark: SparkSession, streams: dict[str, DataFrame], tables_
     """Stage feed records as they arrive and apply every complete batch, in ascending order, to
     the versioned store under ``state_root/store`` (the tables of ``tables_dir`` are the start).
 
-    Records that arrive after their batch was committed go to a table of late records."""
-    log = EpochLog(spark, f"{state_root}/staging")
+    Each micro-batch hands the records of incomplete batches on to the next one. Records that arrive
+    after their batch was committed go to a table of late records."""
     store_root = f"{state_root}/store"
 
-    def handle(batch_df: DataFrame, epoch: int) -> None:
-        if not log.committed(epoch):
-            last = _last_committed(spark, store_root)
-            log.write_epoch(epoch, {"staged": batch_df.where(F.col("batch") > last),
-                                    "late": batch_df.where(F.col("batch") <= last)})
-        _apply_complete(spark, log, tables_dir, store_root, end_of_input=False)
-        applied = _last_committed(spark, store_root)
-        log.maybe_compact(epoch, {
-            "staged": (load.ENVELOPE, lambda rows: rows.where(F.col("batch") > applied).drop("_epoch")),
-            "late": (load.ENVELOPE, None)})
+    def handle(batch_df: DataFrame, micro_batch: int) -> None:
+        last = _last_committed(spark, store_root)
+        held = _staged(spark, state_root).where(F.col("micro_batch") == micro_batch - 1).drop("micro_batch")
+        add_rows(held.unionByName(batch_df).where(F.col("batch") > last), state_root, "staged", micro_batch)
+        # A repeated micro-batch may find its own records applied already: these are not late.
+        add_rows(load.without_applied(spark, batch_df.where(F.col("batch") <= last), store_root),
+                 state_root, "late", micro_batch)
+        staged = _staged(spark, state_root).where(F.col("micro_batch") == micro_batch)
+        _apply_complete(spark, staged, tables_dir, store_root, end_of_input=False)
 
     return _start(load.envelopes(Feeds(*[streams[t] for t in FEED_TABLES])), state_root, handle,
                   available_now=available_now)
 
 
+def _staged(spark: SparkSession, state_root: str) -> DataFrame:
+    return written_rows(spark, state_root, "staged", load.ENVELOPE)
+
+
 def late_feed_records(spark: SparkSession, state_root: str) -> DataFrame:
     """Feed records that arrived after their batch was committed, so that no table holds them."""
-    return EpochLog(spark, f"{state_root}/staging").read("late", load.ENVELOPE).drop("_epoch")
+    return written_rows(spark, state_root, "late", load.ENVELOPE).drop("micro_batch")
 
 
 def finish_load(spark: SparkSession, tables_dir: str | None, state_root: str) -> DataFrame:
     """Apply the batches still held once the input has ended, and report per batch."""
-    log = EpochLog(spark, f"{state_root}/staging")
-    return load.batch_summary(spark, _apply_complete(spark, log, tables_dir, f"{state_root}/store",
-                                                     end_of_input=True))
+    return load.batch_summary(spark, _apply_complete(spark, _staged(spark, state_root), tables_dir,
+                                                     f"{state_root}/store", end_of_input=True))
 
 
 def stream_load_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

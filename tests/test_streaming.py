@@ -37,9 +37,10 @@ def run_in_two_parts(spark, small_dir, tmp_path, tables, start):
         for t in tables:
             land(small_dir, landing_dir, t, part)
         streams = [stream_table(spark, landing_dir, t, max_files_per_trigger=1) for t in tables]
-        q = start(spark, *streams, root)
-        q.awaitTermination()
-        assert q.exception() is None
+        started = start(spark, *streams, root)
+        for q in started if isinstance(started, list) else [started]:
+            q.awaitTermination()
+            assert q.exception() is None
     return root
 
 
@@ -176,24 +177,40 @@ def test_records_of_a_committed_batch_are_kept_aside(spark, small_dir, tmp_path)
         read_table(spark, small_dir, "launch_feed").where("batch = 1").count()
 
 
-def test_compaction_keeps_results(spark, small_dir, tmp_path):
-    # Compact after every micro-batch: reads must then go through snapshots and still agree.
-    from skyledger.streaming import epochs
-    landing_dir = str(tmp_path / "landing")
-    land(small_dir, landing_dir, "payload_feed", (1, 2, 3, 4, 5))
-    root = fresh_dir(spark, "test-stream")
-    original = epochs.EpochLog.maybe_compact
-    epochs.EpochLog.maybe_compact = lambda self, epoch, outputs, every=1: original(self, epoch, outputs, 1)
-    try:
-        q = jobs.start_manufacturer_counts(
-            spark, stream_table(spark, landing_dir, "payload_feed", max_files_per_trigger=1), root)
-        q.awaitTermination()
-    finally:
-        epochs.EpochLog.maybe_compact = original
-    got = jobs.manufacturer_counts_table(spark, root)
-    want = duck(small_dir, jobs.STREAM_MANUFACTURER_COUNTS_SQL)
-    assert_same_rows(got, want)
-    assert os.path.isdir(os.path.join(root, "_snapshots", "counts"))
+def forget_last_commit(root: str) -> None:
+    """Leave a query's state as a crash does that comes after the outputs and before the commit."""
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+@pytest.mark.parametrize("tables,start,table", [
+    (["payload_feed"], jobs.start_manufacturer_counts, jobs.manufacturer_counts_table),
+    (["launch_feed"], jobs.start_latest_launches, jobs.latest_launches_table),
+    (["launch_feed", "payload_feed"], jobs.start_daily_fetch_counts, jobs.daily_fetch_counts_table),
+], ids=["manufacturers", "latest", "daily"])
+def test_a_repeated_micro_batch_changes_nothing(spark, small_dir, tmp_path, tables, start, table):
+    root = run_in_two_parts(spark, small_dir, tmp_path, tables, start)
+    before = sorted(map(str, table(spark, root).collect()))
+    forget_last_commit(root)
+    streams = [stream_table(spark, str(tmp_path / "landing"), t, max_files_per_trigger=1) for t in tables]
+    start(spark, *streams, root).awaitTermination()
+    assert before and sorted(map(str, table(spark, root).collect())) == before
+
+
+def test_a_repeated_micro_batch_of_the_load_has_no_late_records(spark, small_dir, tmp_path):
+    landing_dir, root = str(tmp_path / "landing"), fresh_dir(spark, "test-stream-load")
+    for t in FEED_TABLES:
+        land(small_dir, landing_dir, t, (1, 2))
+    for run in range(2):
+        streams = {t: stream_table(spark, landing_dir, t) for t in FEED_TABLES}
+        jobs.start_load_feeds(spark, streams, small_dir, root).awaitTermination()
+        if run == 0:
+            forget_last_commit(root)
+    assert [r.batch for r in jobs.finish_load(spark, small_dir, root).collect()] == [1, 2]
+    assert jobs.late_feed_records(spark, root).count() == 0
 
 
 @pytest.mark.parametrize("job,sql", [
