@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import checkpointed
+
 
 def connected_components(memberships: DataFrame, group: str, item: str,
                          max_rounds: int = 100) -> DataFrame:
@@ -22,17 +24,17 @@ def connected_components(memberships: DataFrame, group: str, item: str,
     Items are compared in their natural order (code-point order for strings). Raises if the
     labels have not settled after ``max_rounds`` rounds.
     """
-    links = memberships.where(F.col(group).isNotNull() & F.col(item).isNotNull()) \
-        .select(F.col(group).alias("g"), F.col(item).alias("v")).distinct().checkpoint()
-    labels = links.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
+    links = checkpointed(memberships.where(F.col(group).isNotNull() & F.col(item).isNotNull())
+                         .select(F.col(group).alias("g"), F.col(item).alias("v")).distinct())
+    labels = checkpointed(links.select("v").distinct().withColumn("label", F.col("v")))
     for _ in range(max_rounds):
         group_min = links.join(labels, "v").groupBy("g").agg(F.min("label").alias("gl"))
         item_min = links.join(group_min, "g").groupBy("v").agg(F.min("gl").alias("il"))
         hooked = labels.join(item_min, "v", "left").select(
             "v", F.least("label", F.coalesce("il", "label")).alias("label"))
         parent = hooked.select(F.col("v").alias("label"), F.col("label").alias("pl"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "v", F.least("label", F.coalesce("pl", "label")).alias("label")).checkpoint()
+        jumped = checkpointed(hooked.join(parent, "label", "left").select(
+            "v", F.least("label", F.coalesce("pl", "label")).alias("label")))
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "v") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped

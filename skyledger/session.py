@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "skyledger", master: str | None = None,
@@ -48,3 +48,13 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared scratch root, for one run of one job."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
+    """``df`` from the shared checkpoint folder, with no more partitions than its rows call for.
+
+    Adaptive execution merges the small partitions that a shuffle leaves, but not those of a
+    checkpoint. A job of many steps would start, and write shuffle files for, every one of them again
+    in each step."""
+    df = df.checkpoint()
+    return df.coalesce(max(1, -(-df.count() // rows_per_task)))
