@@ -30,12 +30,14 @@ from pyspark.sql import functions as F
 from skyledger.llm import words as wd
 from skyledger.llm.tables import corpus_table, free_name, numbered
 from skyledger.operators.graph import connected_components
-from skyledger.session import scratch_root
+from skyledger.session import checkpointed, scratch_root
 
 SIMILARITY = 0.8
 #: Shingles in which two texts of that similarity differ, as a share of their joint size.
 SPREAD = (1 - SIMILARITY) / (1 + SIMILARITY)
 BANDS, ROWS = 24, 4
+#: Texts whose shingles one task reads.
+BAGS_PER_TASK = 5000
 
 
 def bag_signatures(text: np.ndarray, hashes: np.ndarray, counts: np.ndarray, n_texts: int,
@@ -173,11 +175,12 @@ def _apart(classes: DataFrame, tried: DataFrame, bags: DataFrame) -> DataFrame:
     ordered = (codes.join(codes.groupBy("code").count(), "code").groupBy("row")
                .agg(F.sort_array(F.collect_list(F.struct("count", "code"))).alias("codes"))
                .select(F.col("row").alias("a"), F.col("codes.code").alias("codes")))
-    found = (tried.join(ordered, "a").join(bags.select(F.col("row").alias("b"), "bag"), "b")
-             .select("a", "b", "codes", "bag")
-             .mapInArrow(_differences, "row long, pivot long, code int, place long, differ long, "
-                                       "size long, far boolean")
-             .join(classes, "row").checkpoint())
+    found = checkpointed(
+        tried.join(ordered, "a").join(bags.select(F.col("row").alias("b"), "bag"), "b")
+        .select("a", "b", "codes", "bag")
+        .mapInArrow(_differences, "row long, pivot long, code int, place long, differ long, "
+                                  "size long, far boolean")
+        .join(classes, "row"))
     other = found.select("pivot", "code", *(F.col(c).alias(f"{c}_b") for c in (
         "row", "class", "place", "differ", "size", "far")))
     shared = (F.col("differ") + F.col("differ_b") - SPREAD * (F.col("size") + F.col("size_b"))) / 2
@@ -251,36 +254,36 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     number = free_name(docs, "row")
     rows = numbered(docs, number)
     texts = rows.select(F.col(number).alias("row"), F.col(text_col).cast("string").alias("text"))
-    sketches = texts.mapInArrow(
-        _sketches, "row long, key1 long, key2 long, bands array<long>").checkpoint()
-    alike = (sketches.groupBy("key1", "key2")
-             .agg(F.min("row").alias("leader"), F.first("bands").alias("bands")).checkpoint())
+    sketches = checkpointed(texts.mapInArrow(
+        _sketches, "row long, key1 long, key2 long, bands array<long>"))
+    alike = checkpointed(sketches.groupBy("key1", "key2")
+                         .agg(F.min("row").alias("leader"), F.first("bands").alias("bands")), 20_000)
     shelf = alike.select(F.col("leader").alias("row"), F.explode("bands").alias("band"))
     shared = shelf.groupBy("band").agg(F.min("row").alias("first"), F.count("*").alias("n")) \
         .where("n > 1").drop("n")
-    shelf = shelf.join(shared, "band").checkpoint()
-    bags = (texts.join(shelf.select("row").distinct(), "row").select("row", "text")
-            .mapInArrow(_bags, "row long, bag binary").checkpoint())
+    shelf = checkpointed(shelf.join(shared, "band"))
+    bags = checkpointed(texts.join(shelf.select("row").distinct(), "row").select("row", "text")
+                        .mapInArrow(_bags, "row long, bag binary"), BAGS_PER_TASK)
 
     tried = shelf.where("row != first").select(F.col("row").alias("a"), F.col("first").alias("b")) \
         .distinct()
-    links = _links(tried, bags).checkpoint()
-    classes = _gathered(links).checkpoint()
+    links = checkpointed(_links(tried, bags))
+    classes = checkpointed(_gathered(links))
     shelf = (shelf.join(classes, "row", "left")
              .select("band", "row", F.coalesce("class", "row").alias("class")))
     mixed = shelf.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")) \
         .where("least != most").select("band")
-    shelf = shelf.join(mixed, "band").checkpoint()
+    shelf = checkpointed(shelf.join(mixed, "band"))
     # Few texts are left by now; the steps that follow read only their shingles.
-    bags = bags.join(shelf.select("row").distinct(), "row").checkpoint()
+    bags = checkpointed(bags.join(shelf.select("row").distinct(), "row"), BAGS_PER_TASK)
     mass = _shared_mass(bags)
-    shelf = shelf.join(mass, "row").where(F.col("shared") >= SIMILARITY * F.col("size")).checkpoint()
+    shelf = checkpointed(shelf.join(mass, "row").where(F.col("shared") >= SIMILARITY * F.col("size")))
     pivots = shelf.groupBy("band").agg(F.max(F.struct("usual", "row", "class")).alias("pivot"))
-    spokes = (shelf.join(pivots, "band").where("row != pivot.row")
-              .select(F.col("row").alias("a"), F.col("pivot.row").alias("b"), "class",
-                      F.col("pivot.class").alias("class_b")).distinct().checkpoint())
+    spokes = checkpointed(shelf.join(pivots, "band").where("row != pivot.row")
+                          .select(F.col("row").alias("a"), F.col("pivot.row").alias("b"), "class",
+                                  F.col("pivot.class").alias("class_b")).distinct())
     known = shelf.select("row", "class").distinct()
-    near = _links(spokes.where("class != class_b").select("a", "b"), bags).checkpoint()
+    near = checkpointed(_links(spokes.where("class != class_b").select("a", "b"), bags))
     merged = _gathered(_named(near, classes))
     now = (known.join(merged.toDF("class", "final"), "class", "left")
            .select("row", F.coalesce("final", "class").alias("class")))
