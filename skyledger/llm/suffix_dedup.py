@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import words as wd
-from skyledger.llm.tables import corpus_table, free_name, numbered
+from skyledger.llm.tables import corpus_table, free_name, join_counted, numbered
 from skyledger.session import scratch_root
 
 #: Bytes of a string that may not occur twice, and of the grams that serve as anchors.
@@ -197,18 +197,19 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(row, text) to (row, start, end): spans of bytes made of repeated strings; they overlap."""
     anchors = texts.mapInArrow(_anchors, "row long, gram long, whole long, first long, last long")
-    shared = anchors.groupBy("gram").count().where("count > 1").select("gram")
-    anchors = anchors.join(shared, "gram").checkpoint()
+    shared = anchors.groupBy("gram").count().where("count > 1").checkpoint()
+    anchors = join_counted(anchors, shared, ["gram"], "count", ["row", "first"]).drop("count").checkpoint()
     around = (anchors.groupBy("gram", "whole")
               .agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
               .checkpoint())
-    copied = (anchors.join(around.where("n > 1").select("gram", "whole"), ["gram", "whole"])
+    copies = around.where("n > 1").select("gram", "whole", "n")
+    copied = (join_counted(anchors, copies, ["gram", "whole"], "n", ["row", "first"])
               .select("row", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")))
     edges = (around.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
-             .where("kinds > 1 AND least = 1").select("gram", "kinds"))
+             .where("kinds > 1 AND least = 1").select("gram", "kinds").checkpoint())
     part = F.substr(F.col("text").cast("binary"), F.col("first") + 1,
                     F.col("last") - F.col("first") + LENGTH)
-    pieces = (around.join(edges, "gram").select("gram", "kinds", "n", "one.*").join(texts, "row")
+    pieces = (join_counted(around, edges, ["gram"], "kinds", ["whole"]).select("gram", "kinds", "n", "one.*").join(texts, "row")
               .select("gram", "kinds", F.struct("row", "first", "n", part.alias("bytes"))
                       .alias("piece")).checkpoint())
     few = (pieces.where(F.col("kinds") <= MOST_SORTED).groupBy("gram")
