@@ -11,8 +11,8 @@ pad, year and the flight and landing history of the launch's cores.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.json_values import json_array_length
 from skyledger.operators.timeline import running_total
-from skyledger.session import scratch_root
+from skyledger.session import fresh_dir, scratch_root
 from skyledger.sources import read_table
 
 def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
@@ -39,6 +39,17 @@ def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipelin
     return Pipeline(stages=stages)
 
 
+def _fitted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """The trained pipeline, with its regression read back from the shared scratch folder.
+
+    A freshly trained regression holds its training summary, and with it the session, which cannot be
+    sent to tasks once a row count was observed in it. A stored model has no summary."""
+    *features, regression = pipeline.fit(rows).stages
+    path = fresh_dir(rows.sparkSession, "model")
+    regression.save(path)
+    return PipelineModel([*features, LogisticRegressionModel.load(path)])
+
+
 def _probability() -> F.Column:
     """The predicted probability of the positive class."""
     return vector_to_array(F.col("probability"))[1]
@@ -62,7 +73,7 @@ def landing_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _landing_model(labelled: DataFrame):
-    return _pipeline(["launch_success", "year"], ["failures"], "label").fit(labelled)
+    return _fitted(_pipeline(["launch_success", "year"], ["failures"], "label"), labelled)
 
 
 def landing_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +169,7 @@ def launch_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     scratch_root(spark)
     rows = launch_features(spark, tables_dir).checkpoint()
     trained = rows.where((F.col("upcoming") == 0) & F.col("label").isin(0.0, 1.0))
-    model = _pipeline(OUTCOME_CATEGORICAL, OUTCOME_NUMERIC, "label").fit(trained)
+    model = _fitted(_pipeline(OUTCOME_CATEGORICAL, OUTCOME_NUMERIC, "label"), trained)
     scored = model.transform(rows.where(F.col("upcoming") == 1))
     return scored.select("launch_id", "name", "date_unix", _probability().alias("p_success"))
 
@@ -174,7 +185,7 @@ def launch_outcome_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.count_if(F.col("held_out") & (F.col("label") == 0)).alias("failures")).first()
     auc = None
     if counts.train and 0 < counts.failures < counts.test:
-        model = _pipeline(OUTCOME_CATEGORICAL, OUTCOME_NUMERIC, "label").fit(train)
+        model = _fitted(_pipeline(OUTCOME_CATEGORICAL, OUTCOME_NUMERIC, "label"), train)
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability", numBins=0).evaluate(
             model.transform(test))
     return spark.createDataFrame(

@@ -6,6 +6,8 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from skyledger.plans import core_reports, models
 
@@ -72,6 +74,15 @@ def test_launch_outcome_model_scores_every_upcoming_launch(spark, small_dir):
     assert scored["p_success"].between(0, 1).all()
 
 
+def test_models_score_in_a_session_that_has_observed_a_table(spark, small_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    assert models.launch_outcome_quality(spark, small_dir).first().training_rows > 0
+    assert models.landing_success_model(spark, small_dir).count() == models.landing_attempts(
+        spark, small_dir).where("label IS NULL").count()
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_core_clusters_match_duckdb_sql(spark, request, which):
     from tests.oracle import assert_same_rows, duck
