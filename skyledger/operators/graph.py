@@ -24,6 +24,8 @@ def connected_components(memberships: DataFrame, group: str, item: str,
     Items are compared in their natural order (code-point order for strings). Raises if the
     labels have not settled after ``max_rounds`` rounds.
     """
+    if dict(memberships.dtypes)[item] == "string":
+        return _text_components(memberships, group, item, max_rounds)
     links = checkpointed(memberships.where(F.col(group).isNotNull() & F.col(item).isNotNull())
                          .select(F.col(group).alias("g"), F.col(item).alias("v")).distinct())
     labels = checkpointed(links.select("v").distinct().withColumn("label", F.col("v")))
@@ -41,3 +43,19 @@ def connected_components(memberships: DataFrame, group: str, item: str,
         if changed == 0:
             return labels.select(F.col("v").alias(item), F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+
+def _text_components(memberships: DataFrame, group: str, item: str, max_rounds: int) -> DataFrame:
+    """As ``connected_components``, for items that are text.
+
+    Every round moves all memberships twice, so items go by short numbers, and a group by the least
+    number in it. Groups that share that item are connected anyway."""
+    known = memberships.where(F.col(group).isNotNull() & F.col(item).isNotNull()) \
+        .select(F.col(group).alias("g"), F.col(item).alias("name"))
+    names = checkpointed(known.select("name").distinct().withColumn("v", F.monotonically_increasing_id()))
+    links = known.join(names, "name").select("g", "v")
+    hubs = links.groupBy("g").agg(F.min("v").alias("hub"))
+    found = connected_components(links.join(hubs, "g").select("hub", "v"), "hub", "v", max_rounds)
+    named = checkpointed(names.join(found, "v").select("name", F.col("component").alias("c")))
+    least = named.groupBy("c").agg(F.min("name").alias("component"))
+    return named.join(least, "c").select(F.col("name").alias(item), "component")

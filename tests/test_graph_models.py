@@ -56,6 +56,18 @@ def test_made_up_long_chain(spark):
     assert got["z"] == "z" and {v for k, v in got.items() if k != "z"} == {"c00"}
 
 
+def test_rounds_carry_numbers_instead_of_text(spark, monkeypatch):
+    from skyledger.operators import graph
+    kept, checkpointed = [], graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda df: kept.append(df.dtypes) or checkpointed(df))
+    rows = [("g1", "b"), ("g1", "c"), ("g2", "c"), ("g2", "a"), ("g2", "a"), ("g3", "z"), (None, "b"), ("g3", None)]
+    df = spark.createDataFrame(rows, "launch_id string, core_id string")
+    got = graph.connected_components(df, "launch_id", "core_id").collect()
+    assert sorted((r.core_id, r.component) for r in got) == [("a", "a"), ("b", "a"), ("c", "a"), ("z", "z")]
+    # The names are read before the first round and given back after the last.
+    assert all(kind == "bigint" for columns in kept[1:-1] for _, kind in columns)
+
+
 def test_landing_model_quality(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     quality = models.landing_model_holdout_auc(spark, tables).first()
