@@ -23,7 +23,11 @@ def row_changes(before: DataFrame, after: DataFrame, columns: list[str]) -> Data
     A changed row gives its old value with -1 and its new value with 1; a row replaced by an equal one
     gives nothing. Nulls equal nulls. Rows are counted, never listed, so a value that repeats in
     much of the table costs one partial row per input partition."""
-    sides = [df.select(*[_comparable(c) for c in columns], F.lit(n).cast("long").alias("copies"))
-             for df, n in ((before, -1), (after, 1))]
-    return (sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("copies").alias("copies"))
-            .where(F.col("copies") != 0))
+    sides = [df.select(*columns, F.lit(n).cast("long").alias("copies")) for df, n in ((before, -1), (after, 1))]
+    count = lambda rows: (rows.groupBy(*columns).agg(F.sum("copies").alias("copies"))
+                          .where(F.col("copies") != 0))
+    differing = count(sides[0].unionByName(sides[1]))
+    if not any(c.endswith("_json") for c in columns):
+        return differing
+    # Most rows stay as they were, to the letter; only the others need their JSON text parsed.
+    return count(differing.select(*[_comparable(c) for c in columns], "copies"))

@@ -24,6 +24,14 @@ def test_rows_are_compared_by_value_and_number(spark):
     assert got == {("b", None): -1, (None, "[]"): 2, ("d", "1,2"): -1, ("d", "1"): 1}
 
 
+def test_json_text_of_unchanged_rows_is_not_parsed(spark, capsys):
+    rows = spark.createDataFrame([("a", "[1, 2]")], "id string, list_json string")
+    row_changes(rows, rows, ["id", "list_json"]).explain()
+    plan = capsys.readouterr().out
+    parsed, compared = plan.lower().find("json("), plan.find("Union")
+    assert 0 < parsed < compared and "json(" not in plan[compared:].lower()
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def published(spark, data_dir, request):
     tables, root = f"{data_dir}/{request.param}", fresh_dir(spark, "test-store")
