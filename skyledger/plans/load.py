@@ -51,7 +51,8 @@ def _feeds(spark: SparkSession, feeds_dir: str) -> Feeds:
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
+    # Every batch writes whole tables, most of them text, so the denser compression pays.
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
 
 
 def envelopes(feeds: Feeds) -> DataFrame:

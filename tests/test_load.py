@@ -45,6 +45,11 @@ def test_final_tables_equal_the_one_shot_merge(spark, small_dir, loaded, table,
     assert _rows(read_table(spark, current, table)) == _rows(job(spark, small_dir))
 
 
+def test_tables_are_stored_densely(spark, loaded):
+    current = latest_tables(spark, loaded[0])
+    assert all(f.endswith(".zstd.parquet") for t in load.TABLES for f in read_table(spark, current, t).inputFiles())
+
+
 def test_cores_equal_up_to_new_ids(spark, small_dir, loaded):
     current = latest_tables(spark, loaded[0])
     got = read_table(spark, current, "launch_cores")
