@@ -1,9 +1,10 @@
 """Licence notices in documents by a trained paragraph classifier.
 
-A notice is a line, or a paragraph of wrapped lines up to the next line without words. A multinomial
-logistic regression over hashed one- and two-word n-grams tells licence families apart. It learns from short notices of each family, from parts of them with
-words left out, and from paragraphs of the corpus as the "none" class. The least probability that
-counts is calibrated on paragraphs the model has not seen. A prediction is confirmed by comparison
+A notice is a line, or a paragraph of wrapped lines up to the next line without words. A naive Bayes
+model over hashed one- and two-word n-grams tells licence families apart. It learns from short notices
+of each family, from parts of them with words left out, and from all ordinary paragraphs of the corpus
+as the "none" class, which it only has to count. The least probability that counts is calibrated on all
+of them, too. A prediction is confirmed by comparison
 with the family's notices; paragraphs that look like a licence but match no notice well are
 "unknown". So are other versions and relatives of a licence, which share nearly all its words, and
 notices that deny one.
@@ -11,7 +12,7 @@ notices that deny one.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,9 +52,9 @@ RELATIVES = {
 #: A denial that goes with a licence.
 DENIED = r"\b(not|never|no longer) (being )?(released|licensed|distributed|available|covered|published)\b"
 FEATURES = 1 << 12
-#: Paragraphs of the corpus that the model learns from; as many again calibrate it.
-SAMPLE = 2000
-#: Share of unseen ordinary paragraphs that may reach the least probability.
+#: All ordinary paragraphs together weigh as much as so many notices, or less if there are fewer.
+ORDINARY = 2000
+#: Share of ordinary paragraphs that may reach the least probability.
 FALSE_ALARMS = 0.001
 #: Share of a notice's n-grams that a paragraph must hold to confirm the family.
 CONFIRMED = 0.7
@@ -106,9 +107,10 @@ def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession) -> DataFrame:
-    """Every notice, and versions of it that lack each third, fourth or fifth word."""
+    """Every notice, and versions of it that lack each third, fourth or fifth word. An empty text stands
+    for a corpus without ordinary paragraphs."""
     notices = spark.createDataFrame([(float(i), text) for i, family in enumerate(FAMILIES)
-                                     for text in NOTICES[family]], "label double, content string")
+                                     for text in NOTICES[family] or ("",)], "label double, content string")
     gap = F.explode(F.array(*(F.struct(F.lit(n).alias("n"), F.lit(k).alias("k"))
                               for n in (3, 4, 5) for k in range(n))))
     thinned = notices.withColumn("gap", gap).withColumn("content", F.array_join(F.filter(
@@ -122,32 +124,25 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``paragraph`` is the number of the (first) line, from 0. A wrapped notice is reported once, unless
     one of its lines is enough to tell the family. ``overlap`` is the share of the best fitting
     notice's n-grams that the paragraph holds; below 0.7 the family is ``unknown``, as for relatives of
-    a licence that has a family here. The model
-    learns from about 2000 paragraphs of the corpus, whatever its size. Null and empty texts have
-    no paragraphs; repeated rows are reported each; an empty table gives an empty result.
+    a licence that has a family here. Null and empty texts have no paragraphs; repeated rows are reported
+    each; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     text = F.col(text_col).cast("string")
     total = docs.agg(F.sum(1 + F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))))) \
         .first()[0] or 0
-    share = min(1.0, 2 * SAMPLE / max(1, total))
-    chance = F.pmod(F.xxhash64("id", "paragraph"), F.lit(1 << 30)) / (1 << 30)
-    ordinary = paragraphs(docs, id_col, text_col).withColumn("chance", chance) \
-        .where((F.col("chance") < share) & ~F.col("content").rlike(CUES)) \
-        .select(F.lit(0.0).alias("label"), "content", "chance").repartition(2).cache()
+    ordinary = paragraphs(docs, id_col, text_col).where(~F.col("content").rlike(CUES)) \
+        .select(F.lit(0.0).alias("label"), "content", F.lit(min(1.0, ORDINARY / max(1, total))).alias("weight"))
     counts = HashingTF(numFeatures=FEATURES, binary=True, inputCol="ngrams", outputCol="features")
     hashed = lambda df: counts.transform(df.withColumn("ngrams", ngrams(F.col("content"))))
-    train = hashed(ordinary.where(F.col("chance") < share / 2).drop("chance")
-                   .unionAll(_examples(spark))).select("label", "features").coalesce(2).cache()
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(train)
-    train.unpersist()
+    train = hashed(ordinary.unionAll(_examples(spark).withColumn("weight", F.lit(1.0))))
+    model = NaiveBayes(weightCol="weight").fit(train.select("label", "features", "weight"))
     if model.numClasses < len(FAMILIES):
         raise ValueError("the model needs an example of every family")
     scored = lambda df: model.transform(hashed(df)).withColumn("p", vector_to_array("probability"))
     licensed = 1 - F.col("p")[0]
-    cut = scored(ordinary.where(F.col("chance") >= share / 2)) \
-        .agg(F.percentile(licensed, F.lit(1 - FALSE_ALARMS))).first()[0]
-    ordinary.unpersist()
+    # An exact percentile keeps every different value; rounded, there are few at any size of the corpus.
+    cut = scored(ordinary).agg(F.percentile(F.round(licensed, 4), F.lit(1 - FALSE_ALARMS))).first()[0]
     cut = max(0.5, cut or 0)
     flat = F.replace(text, F.lit("\n"), F.lit(" "))
     lines = candidates(docs.where(flat.rlike(CUES)), id_col, text_col)

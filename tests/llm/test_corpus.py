@@ -261,6 +261,17 @@ def test_licenses(spark):
     assert {(r.id, r.paragraph, r.family) for r in found} == {(50, 1, "MIT"), (53, 0, "Apache-2.0")}
 
 
+def test_licenses_are_learnt_from_every_paragraph(spark):
+    """However many paragraphs there are, it does not matter which documents they are in."""
+    rows = [(k, "\n".join(" ".join(words(8, 100 * k + i)) for i in range(60))) for k in range(100)]
+    rows += [(500, "Released under the MIT License.")]
+    found = [licenses.find_licenses(spark.createDataFrame([(k + more, text) for k, text in rows],
+                                                          "doc_id long, text string")).collect()
+             for more in (0, 1000)]
+    assert [r.family for r in found[0]] == ["MIT"]
+    assert [r.probability for r in found[1]] == pytest.approx([r.probability for r in found[0]], rel=1e-12)
+
+
 def test_relatives_of_a_license(spark):
     gnu = ("you can redistribute it and/or modify it under the terms of the GNU {} General Public License as "
            "published by the Free Software Foundation, either version {} of the License, or (at your option) "
