@@ -1,7 +1,8 @@
 """What each load changed: published row changes, and reports kept current from them.
 
 ``write_changes`` compares every new version of the stored tables with the one before and writes
-the rows that came and went, so that copies of the tables can follow without a full reload.
+the rows that came and went, so that copies of the tables can follow without a full reload. Of a
+loaded batch it compares only the rows that the batch touched; of a correction, whole tables.
 ``write_reports`` brings the four standing reports up to date from these changes. It keeps what
 every row adds to a report as signed counts per version: version 0 adds all its rows, each later
 version only its changes, and a report of a version is the sum up to there.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import pct_half_up
 from skyledger.functions.json_values import json_tokens
 from skyledger.operators.changes import row_changes
-from skyledger.plans.load import TABLES, in_parallel, run_load
+from skyledger.plans.load import TABLES, in_parallel, run_load, touched_rows
 from skyledger.plans.reports import completed, mean_gap_days
 from skyledger.schemas import struct_type
 from skyledger.session import fresh_dir
@@ -33,8 +34,9 @@ def _compared(table: str) -> list[str]:
 
 
 def _write_change(spark: SparkSession, before: Version, after: Version, table: str, path: str) -> tuple[int, int]:
-    changes = row_changes(read_table(spark, before.tables_dir, table),
-                          read_table(spark, after.tables_dir, table), _compared(table))
+    old, new = touched_rows(spark, after, table) if after.history else (
+        read_table(spark, v.tables_dir, table) for v in (before, after))
+    changes = row_changes(old, new, _compared(table))
     seen = Observation()
     changes.observe(seen, F.sum(F.greatest("copies", F.lit(0))).alias("added"),
                     F.sum(F.greatest(-F.col("copies"), F.lit(0))).alias("removed")

@@ -125,7 +125,7 @@ class LoadedStore:
         written = load.in_parallel(writes)
         self.current = replace(
             current, status="corrected", tables_dir=out, high_water=max(current.high_water, *marks.values(), 0),
-            rows={t: written[t] for t in load.TABLES}, corrections=asdict(fixes))
+            rows={t: written[t] for t in load.TABLES}, corrections=asdict(fixes), history=None)
         writer.commit(self.current)
         self.files.remove_own_folder(work)
         return self.current

@@ -10,8 +10,8 @@ batch was committed go to a table of late records.
 
 All pending batches are merged in one set-based pass whose result records, for every row
 version, the batches during which it is in the table; each batch's version is a filter of that
-result. The pass is written to a work folder first, so lineage stays short and a lost executor
-recomputes from stored files only.
+result. The pass is written to a history folder first, so lineage stays short and a lost executor
+recomputes from stored files only. The folder stays, as it also tells what each batch changed.
 """
 
 from __future__ import annotations
@@ -159,8 +159,8 @@ def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str |
     """As ``run_load``, for feed records given as DataFrames (every batch in them is complete).
 
     The merge of all pending batches is computed once, as per-row ``[from, to)`` batch ranges
-    (see ``skyledger.operators.merge``), and written to a work folder under the store root; each
-    batch's version is then a filter of those work tables. Versions are written concurrently but
+    (see ``skyledger.operators.merge``), and written to a history folder under the store root; each
+    batch's version is then a filter of those tables. Versions are written concurrently but
     committed strictly in batch order, so a run stopped at any point resumes after its last
     committed batch and never exposes a later batch without the earlier ones.
     """
@@ -184,17 +184,16 @@ def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str |
         return batch_versions(files)
     rejected_batches = {r.batch for r in bad_batches(feeds.rocket_feed, feeds.launch_feed).collect()}
     token = uuid.uuid4().hex
-    work, keys = f"{files.root}/work-{token}", f"{files.root}/records-{token}"
+    history, keys = f"{files.root}/history-{token}", f"{files.root}/records-{token}"
     _write(envelopes(feeds).select("feed", "batch", "seq"), keys)
     timelines, rejects, outcomes, marks = merge_pending(
-        spark, store_at(spark, current.tables_dir), feeds.loadable(), current.high_water, work)
+        spark, store_at(spark, current.tables_dir), feeds.loadable(), current.high_water, history)
     applied = sorted(set(fetched) - rejected_batches)
     out_dirs = {b: new_version_dir(files.root, b) for b in applied}
     writes = {}
     for b in applied:
         for name, (timeline, cols) in timelines.items():
-            rows = merge.payloads_as_of(timeline, b) if name == "payloads" else merge.as_of(timeline, b)
-            writes[f"{b}/{name}"] = partial(write_counted, rows.select(*cols),
+            writes[f"{b}/{name}"] = partial(write_counted, _rows_after(name, timeline, b).select(*cols),
                                             table_path(out_dirs[b], name))
         writes[f"{b}/payload_rejects"] = partial(
             _write, rejects.where(F.col("batch") == b), f"{out_dirs[b]}/payload_rejects.parquet")
@@ -207,12 +206,25 @@ def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str |
             accepted, rejected = outcomes.get(b, (0, 0))
             current = Version(b, "applied", out_dirs[b], max(current.high_water, marks.get(b, 0)),
                               accepted, rejected, fetched[b], {t: written[f"{b}/{t}"] for t in TABLES}, keys,
-                              current.corrections)
+                              current.corrections, history)
         writer.commit(current)
-    files.remove_own_folder(work)
     return batch_versions(files)
 
 
+def _rows_after(table: str, timeline: DataFrame, batch: int) -> DataFrame:
+    return merge.payloads_as_of(timeline, batch) if table == "payloads" else merge.as_of(timeline, batch)
+
+
+def touched_rows(spark: SparkSession, version: Version, table: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that a batch removed or altered, as they were before it, and those that it
+    added or altered, as they are after it. Rows that it left alone are in neither."""
+    timeline, columns = _timelines(spark, version.history)[table]
+    there = [F.col("_from"), F.col("_to"), *([F.col("_clear_from")] if table == "payloads" else [])]
+    touched = timeline.where(F.array_contains(F.array(*there), F.lit(version.batch).cast("long")))
+    before, after = (_rows_after(table, touched, b).select(*columns) for b in (version.batch - 1, version.batch))
+    return before, after
+
+
 def batch_versions(files: StoreFiles) -> list[Version]:
     """The version that each batch committed, in ascending order; corrections are left out."""
     return [v for v in committed_versions(files) if v.status in ("applied", "rejected")]
@@ -252,13 +264,7 @@ def merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water: i
             F.col("id").alias("payload_id"), "launch_id", F.col("_reason").alias("reason")),
             path("payload_rejects")),
     })
-    timelines = {
-        "rockets": (spark.read.parquet(path("rockets")), flatten.ROCKET_COLUMNS),
-        "launches": (merge.two_key_timeline(history), flatten.LAUNCH_COLUMNS),
-        "launch_dates": (spark.read.parquet(path("launch_dates")), flatten.DATE_COLUMNS),
-        "launch_cores": (spark.read.parquet(path("launch_cores")), ("id", *flatten.CORE_COLUMNS)),
-        "payloads": (spark.read.parquet(path("payloads")), flatten.PAYLOAD_COLUMNS),
-    }
+    timelines = _timelines(spark, work)
     outcomes = {r._batch: (r.accepted, r.rejected) for r in classified.groupBy("_batch").agg(
         F.count_if(F.col("_reason").isNull()).alias("accepted"),
         F.count_if(F.col("_reason").isNotNull()).alias("rejected")).collect()}
@@ -271,6 +277,18 @@ def merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water: i
     return timelines, spark.read.parquet(path("payload_rejects")), outcomes, marks
 
 
+def _timelines(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """The timelines that ``merge_pending`` wrote, with the columns of their tables."""
+    rows = lambda name: spark.read.parquet(f"{folder}/{name}")
+    return {
+        "rockets": (rows("rockets"), flatten.ROCKET_COLUMNS),
+        "launches": (merge.two_key_timeline(rows("launch_history")), flatten.LAUNCH_COLUMNS),
+        "launch_dates": (rows("launch_dates"), flatten.DATE_COLUMNS),
+        "launch_cores": (rows("launch_cores"), ("id", *flatten.CORE_COLUMNS)),
+        "payloads": (rows("payloads"), flatten.PAYLOAD_COLUMNS),
+    }
+
+
 def batch_summary(spark: SparkSession, versions: list[Version]) -> DataFrame:
     """Per batch: status, records fetched per feed (every record counted) and payload outcomes."""
     return spark.createDataFrame(

@@ -5,6 +5,7 @@ Layout under a store root::
     <root>/_log/<number>.json                 the commit log: one small entry per event
     <root>/v-<batch>-<token>/<table>.parquet  tables written for one batch
     <root>/v-<batch>-<token>/payload_rejects.parquet
+    <root>/history-<token>/<table>            every row of a load with the batches it was there for
     <root>/records-<token>                    keys of the feed records that a load applied
     <root>/late-<token>                       records that came after their batch was committed
 
@@ -40,7 +41,8 @@ class Version:
     """A committed version: the batch it applied (none for the initial tables) and its tables.
 
     ``fetched`` counts the records of the batch per feed, ``rows`` the rows of each table;
-    ``records`` names the table with the keys of the records that the batch was made of.
+    ``records`` names the table with the keys of the records that the batch was made of, ``history``
+    the folder that tells which rows the batch touched.
     ``corrections`` says what has been put right after the fact (``skyledger.plans.corrections``).
     """
     batch: int | None
@@ -53,6 +55,7 @@ class Version:
     rows: dict[str, int] = field(default_factory=dict)
     records: str | None = None
     corrections: dict = field(default_factory=dict)
+    history: str | None = None
 
 
 class StoreFiles:

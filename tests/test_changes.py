@@ -46,6 +46,16 @@ def _values(df, columns) -> Counter:
     return Counter(rows_of(df.toPandas(), columns))
 
 
+def test_only_rows_that_a_batch_touched_are_compared(spark, published):
+    for version in published[0]:
+        if version.status == "applied":
+            before, after = load.touched_rows(spark, version, "launches")
+            assert after.count() <= version.fetched["launches"]
+            assert after.count() - before.count() == version.rows["launches"] - max(
+                (v for v in published[0] if v.batch is None or v.batch < version.batch),
+                key=lambda v: v.batch or 0).rows["launches"]
+
+
 def test_changes_turn_one_version_into_the_next(spark, published):
     versions, counts, changes_dir, _, _ = published
     assert len(counts) == (len(versions) - 1) * len(load.TABLES)
