@@ -144,7 +144,8 @@ def numbered_lines(lines: DataFrame, *keep: str) -> DataFrame:
     before = Window.partitionBy("file").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     pieces = (lines.groupBy("file", "_piece").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
               .withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))))
-    return lines.join(pieces, ["file", "_piece"]).select(
+    # One row per piece: sent to every task, it spares the lines a shuffle that would put whole pieces in one.
+    return lines.join(F.broadcast(pieces), ["file", "_piece"]).select(
         *keep, "file", (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("position"), "value")
 
 
