@@ -35,6 +35,10 @@ from skyledger.sources.tables import table_path
 REQUIRED = {"rocket_feed": REQUIRED_ROCKET_FIELDS, "launch_feed": REQUIRED_LAUNCH_FIELDS, "payload_feed": ()}
 
 
+#: The tables that a correction of payloads alone leaves as they are.
+OTHER_TABLES = tuple(t for t in load.TABLES if t != "payloads")
+
+
 @dataclass(frozen=True)
 class Corrections:
     """What a version holds beyond plain loads: batches withdrawn and backfilled, payloads retried,
@@ -110,17 +114,26 @@ class LoadedStore:
         writer = StoreWriter(self.files)
         out = new_version_dir(self.files.root, current.batch)
         work = f"{out}-work"
-        timelines, rejects, _, marks = load.merge_pending(
-            spark, self.initial, self.accepted(fixes), current.high_water, work)
-        history = spark.read.parquet(f"{work}/launch_history")
-        payloads, lost, retried = corrected_payloads(
-            self.initial, history, spark.read.parquet(f"{work}/classified"), fixes)
-        tables = {name: merge.as_of(timeline, current.batch).select(*columns)
-                  for name, (timeline, columns) in timelines.items() if name != "payloads"}
+        read = lambda name: spark.read.parquet(f"{work}/{name}")
+        feeds, before = self.accepted(fixes), corrections_of(current)
+        marks = {}
+        if (fixes.withdrawn, fixes.backfilled) == (before.withdrawn, before.backfilled):
+            # The same records apply, so only payloads change; when a launch was there is all they ask.
+            load.write_table(merge.launch_spans(self.initial, feeds), f"{work}/launch_history")
+            load.write_table(merge.classify_payload_records(read("launch_history"), feeds), f"{work}/classified")
+            tables = {name: load.read_table(spark, current.tables_dir, name) for name in OTHER_TABLES}
+        else:
+            marks = load.merge_launches(spark, self.initial, feeds, current.high_water, work)
+            tables = {name: merge.as_of(timeline, current.batch).select(*columns)
+                      for name, (timeline, columns) in load.timelines(spark, work, OTHER_TABLES).items()}
+        history, classified = read("launch_history"), read("classified")
+        rows, retried = retried_payloads(self.initial, history, classified, fixes)
+        load.write_table(rows, f"{work}/payload_versions")
+        payloads, lost = linked_payloads(read("payload_versions"), history, fixes)
         writes = {name: partial(load.write_counted, rows, table_path(out, name))
                   for name, rows in {**tables, "payloads": payloads}.items()}
-        for name, rows in (("payload_rejects", rejects), ("quarantine", self.quarantine(fixes)),
-                           ("lost_links", lost), ("retried_payloads", retried)):
+        for name, rows in (("payload_rejects", load.skipped_records(classified)),
+                           ("quarantine", self.quarantine(fixes)), ("lost_links", lost), ("retried_payloads", retried)):
             writes[name] = partial(load.write_counted, rows, table_path(out, name))
         written = load.in_parallel(writes)
         self.current = replace(
@@ -131,13 +144,13 @@ class LoadedStore:
         return self.current
 
 
-def corrected_payloads(store: Store, history: DataFrame, classified: DataFrame,
-                       fixes: Corrections) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Payload rows after the merge and the corrections; the links that the merge cleared
-    (payload_id, lost_launch_id, launch_id); and what a retry makes of skipped records
-    (seq, payload_id, launch_id, outcome)."""
+def retried_payloads(store: Store, history: DataFrame, classified: DataFrame,
+                     fixes: Corrections) -> tuple[DataFrame, DataFrame]:
+    """Payload rows after the merge, and after a retry if there is one, with ``_written`` for the link
+    that they were stored with; and what a retry makes of skipped records (seq, payload_id, launch_id,
+    outcome)."""
     rows = merge.payload_versions(store, history, classified)
-    present = merge.survivors(history).select(F.col("id").alias("_present"))
+    present = _present(history)
     waiting = (classified.where(F.col("_reason") == "missing launch")
                .join(present, F.col("launch_id") == F.col("_present"), "left"))
     rivals = (classified.where(F.col("_reason").isNull()).select("id", "_seq")
@@ -152,14 +165,24 @@ def corrected_payloads(store: Store, history: DataFrame, classified: DataFrame,
         arrived = judged.where("outcome = 'loaded'").withColumn("_written", F.col("launch_id"))
         ids = arrived.where("id IS NOT NULL").select("id")
         rows = rows.join(ids, "id", "left_anti").select(*columns).unionByName(arrived.select(*columns))
+    return rows.select(*columns), retried
+
+
+def linked_payloads(rows: DataFrame, history: DataFrame, fixes: Corrections) -> tuple[DataFrame, DataFrame]:
+    """The payloads table, with links restored if asked for; and the links that the merge cleared
+    (payload_id, lost_launch_id, launch_id)."""
     cleared = F.col("launch_id").isNull() & F.col("_written").isNotNull()
-    lost = rows.where(cleared).join(present, F.col("_written") == F.col("_present"), "left")
+    lost = rows.where(cleared).join(_present(history), F.col("_written") == F.col("_present"), "left")
     links = lost.select(F.col("id").alias("payload_id"), F.col("_written").alias("lost_launch_id"),
                         F.col("_present").alias("launch_id"))
     if fixes.links_restored:
         lost = lost.withColumn("launch_id", F.col("_present"))
-        rows = rows.where(~cleared).select(*columns).unionByName(lost.select(*columns))
-    return rows.select(*flatten.PAYLOAD_COLUMNS), links, retried
+        rows = rows.where(~cleared).select(*rows.columns).unionByName(lost.select(*rows.columns))
+    return rows.select(*flatten.PAYLOAD_COLUMNS), links
+
+
+def _present(history: DataFrame) -> DataFrame:
+    return merge.survivors(history).select(F.col("id").alias("_present"))
 
 
 def backfill(store: LoadedStore) -> Version:

@@ -17,7 +17,7 @@ recomputes from stored files only. The folder stays, as it also tells what each
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
@@ -50,7 +50,7 @@ def _feeds(spark: SparkSession, feeds_dir: str) -> Feeds:
     return Feeds(*[read_table(spark, feeds_dir, t) for t in FEED_TABLES])
 
 
-def _write(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str) -> None:
     # Every batch writes whole tables, most of them text, so the denser compression pays.
     df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
 
@@ -88,7 +88,7 @@ def _count(spark: SparkSession, path: str) -> int:
 def write_counted(df: DataFrame, path: str) -> int:
     """Write a table and return its number of rows, counted while they are written."""
     seen = Observation()
-    _write(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
     return seen.get["rows"]
 
 
@@ -144,7 +144,7 @@ def _set_late_aside(spark: SparkSession, writer: StoreWriter, feeds: Feeds,
     known = sorted({v.records for v in done if v.batch in grown}) + [path for path, _ in late]
     rows = _without_records(spark, envelopes(feeds).where(F.col("batch").isin(*grown)), known)
     path = f"{files.root}/late-{uuid.uuid4().hex[:12]}"
-    _write(rows, path)
+    write_table(rows, path)
     writer.commit_late(path, grown)
 
 
@@ -183,20 +183,23 @@ def run_load_feeds(spark: SparkSession, feeds: Feeds, initial_tables_dir: str |
     if not fetched:
         return batch_versions(files)
     rejected_batches = {r.batch for r in bad_batches(feeds.rocket_feed, feeds.launch_feed).collect()}
+    # The numbers of the rejected batches are known, so no record has to be shuffled to leave them out.
+    loadable = Feeds(*[f.where(~F.col("batch").isin(*rejected_batches))
+                       for f in (feeds.rocket_feed, feeds.launch_feed, feeds.payload_feed)])
     token = uuid.uuid4().hex
     history, keys = f"{files.root}/history-{token}", f"{files.root}/records-{token}"
-    _write(envelopes(feeds).select("feed", "batch", "seq"), keys)
-    timelines, rejects, outcomes, marks = merge_pending(
-        spark, store_at(spark, current.tables_dir), feeds.loadable(), current.high_water, history)
+    write_table(envelopes(feeds).select("feed", "batch", "seq"), keys)
+    merged, rejects, outcomes, marks = merge_pending(
+        spark, store_at(spark, current.tables_dir), loadable, current.high_water, history)
     applied = sorted(set(fetched) - rejected_batches)
     out_dirs = {b: new_version_dir(files.root, b) for b in applied}
     writes = {}
     for b in applied:
-        for name, (timeline, cols) in timelines.items():
+        for name, (timeline, cols) in merged.items():
             writes[f"{b}/{name}"] = partial(write_counted, _rows_after(name, timeline, b).select(*cols),
                                             table_path(out_dirs[b], name))
         writes[f"{b}/payload_rejects"] = partial(
-            _write, rejects.where(F.col("batch") == b), f"{out_dirs[b]}/payload_rejects.parquet")
+            write_table, rejects.where(F.col("batch") == b), f"{out_dirs[b]}/payload_rejects.parquet")
     written = in_parallel(writes)
     for b in sorted(fetched):
         if b in rejected_batches:
@@ -218,7 +221,7 @@ def _rows_after(table: str, timeline: DataFrame, batch: int) -> DataFrame:
 def touched_rows(spark: SparkSession, version: Version, table: str) -> tuple[DataFrame, DataFrame]:
     """The rows of a table that a batch removed or altered, as they were before it, and those that it
     added or altered, as they are after it. Rows that it left alone are in neither."""
-    timeline, columns = _timelines(spark, version.history)[table]
+    timeline, columns = timelines(spark, version.history, [table])[table]
     there = [F.col("_from"), F.col("_to"), *([F.col("_clear_from")] if table == "payloads" else [])]
     touched = timeline.where(F.array_contains(F.array(*there), F.lit(version.batch).cast("long")))
     before, after = (_rows_after(table, touched, b).select(*columns) for b in (version.batch - 1, version.batch))
@@ -230,63 +233,74 @@ def batch_versions(files: StoreFiles) -> list[Version]:
     return [v for v in committed_versions(files) if v.status in ("applied", "rejected")]
 
 
-def merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water: int, work: str):
-    """Merge every loadable pending batch at once and write the per-table timelines under
-    ``work`` (written tables cut the lineage and survive lost executors).
+def merge_launches(spark: SparkSession, store: Store, feeds: Feeds, high_water: int,
+                   work: str) -> dict[int, int]:
+    """Merge rockets, launches with their dates and cores, and say which payload records apply.
 
-    Returns ``{table: (timeline, columns)}``, the payload rejects, ``{batch: (payloads accepted,
-    rejected)}`` and ``{batch: highest core id issued up to that batch}``.
-    """
+    The timelines and the classified payload records are written under ``work`` (written tables cut
+    the lineage and survive lost executors). Returns ``{batch: highest core id issued up to that batch}``."""
     def path(name: str) -> str:
         return f"{work}/{name}"
 
     in_parallel({
-        "launch_history": lambda: _write(merge.launch_history(store, feeds),
+        "launch_history": lambda: write_table(merge.launch_history(store, feeds),
                                          path("launch_history")),
-        "rockets": lambda: _write(merge.two_key_timeline(merge.conflict_history(
+        "rockets": lambda: write_table(merge.two_key_timeline(merge.conflict_history(
             merge.rocket_candidates(store, feeds))).select(*flatten.ROCKET_COLUMNS, "_from", "_to"),
             path("rockets")),
-        "launch_dates": lambda: _write(merge.launch_dates_timeline(store, feeds).select(
+        "launch_dates": lambda: write_table(merge.launch_dates_timeline(store, feeds).select(
             *flatten.DATE_COLUMNS, "_from", "_to"), path("launch_dates")),
     })
     history = spark.read.parquet(path("launch_history"))
     in_parallel({
-        "classified": lambda: _write(merge.classify_payload_records(history, feeds), path("classified")),
-        "launch_cores": lambda: _write(merge.cores_timeline(history, store, high_water),
+        "classified": lambda: write_table(merge.classify_payload_records(history, feeds), path("classified")),
+        "launch_cores": lambda: write_table(merge.cores_timeline(history, store, high_water),
                                        path("launch_cores")),
     })
-    classified = spark.read.parquet(path("classified"))
-    in_parallel({
-        "payloads": lambda: _write(merge.payloads_timeline(store, history, classified).select(
-            *flatten.PAYLOAD_COLUMNS, "_from", "_to", "_clear_from"), path("payloads")),
-        "payload_rejects": lambda: _write(classified.where(F.col("_reason").isNotNull()).select(
-            F.col("_seq").alias("seq"), F.col("_batch").alias("batch"),
-            F.col("id").alias("payload_id"), "launch_id", F.col("_reason").alias("reason")),
-            path("payload_rejects")),
-    })
-    timelines = _timelines(spark, work)
-    outcomes = {r._batch: (r.accepted, r.rejected) for r in classified.groupBy("_batch").agg(
-        F.count_if(F.col("_reason").isNull()).alias("accepted"),
-        F.count_if(F.col("_reason").isNotNull()).alias("rejected")).collect()}
-    issued = {r._from: r.top for r in timelines["launch_cores"][0].where(F.col("_from") > 0)
+    issued = {r._from: r.top for r in spark.read.parquet(path("launch_cores")).where(F.col("_from") > 0)
               .groupBy("_from").agg(F.max("id").alias("top")).collect()}
     marks, running = {}, high_water
     for b in sorted(issued):
         running = max(running, issued[b])
         marks[b] = running
-    return timelines, spark.read.parquet(path("payload_rejects")), outcomes, marks
-
-
-def _timelines(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
-    """The timelines that ``merge_pending`` wrote, with the columns of their tables."""
-    rows = lambda name: spark.read.parquet(f"{folder}/{name}")
-    return {
-        "rockets": (rows("rockets"), flatten.ROCKET_COLUMNS),
-        "launches": (merge.two_key_timeline(rows("launch_history")), flatten.LAUNCH_COLUMNS),
-        "launch_dates": (rows("launch_dates"), flatten.DATE_COLUMNS),
-        "launch_cores": (rows("launch_cores"), ("id", *flatten.CORE_COLUMNS)),
-        "payloads": (rows("payloads"), flatten.PAYLOAD_COLUMNS),
-    }
+    return marks
+
+
+def skipped_records(classified: DataFrame) -> DataFrame:
+    """The payload records that do not apply, with the reason."""
+    return classified.where(F.col("_reason").isNotNull()).select(
+        F.col("_seq").alias("seq"), F.col("_batch").alias("batch"),
+        F.col("id").alias("payload_id"), "launch_id", F.col("_reason").alias("reason"))
+
+
+def merge_pending(spark: SparkSession, store: Store, feeds: Feeds, high_water: int, work: str):
+    """Merge every loadable pending batch at once and write the per-table timelines under ``work``.
+
+    Returns ``{table: (timeline, columns)}``, the payload rejects, ``{batch: (payloads accepted,
+    rejected)}`` and ``{batch: highest core id issued up to that batch}``.
+    """
+    marks = merge_launches(spark, store, feeds, high_water, work)
+    history, classified = (spark.read.parquet(f"{work}/{name}") for name in ("launch_history", "classified"))
+    in_parallel({
+        "payloads": lambda: write_table(merge.payloads_timeline(store, history, classified).select(
+            *flatten.PAYLOAD_COLUMNS, "_from", "_to", "_clear_from"), f"{work}/payloads"),
+        "payload_rejects": lambda: write_table(skipped_records(classified), f"{work}/payload_rejects"),
+    })
+    outcomes = {r._batch: (r.accepted, r.rejected) for r in classified.groupBy("_batch").agg(
+        F.count_if(F.col("_reason").isNull()).alias("accepted"),
+        F.count_if(F.col("_reason").isNotNull()).alias("rejected")).collect()}
+    return timelines(spark, work, TABLES), spark.read.parquet(f"{work}/payload_rejects"), outcomes, marks
+
+
+def timelines(spark: SparkSession, folder: str, tables: Iterable[str]
+              ) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """The timelines that a merge wrote, with the columns of their tables."""
+    columns = {"rockets": flatten.ROCKET_COLUMNS, "launches": flatten.LAUNCH_COLUMNS,
+               "launch_dates": flatten.DATE_COLUMNS, "launch_cores": ("id", *flatten.CORE_COLUMNS),
+               "payloads": flatten.PAYLOAD_COLUMNS}
+    rows = lambda name: merge.two_key_timeline(spark.read.parquet(f"{folder}/launch_history")) \
+        if name == "launches" else spark.read.parquet(f"{folder}/{name}")
+    return {name: (rows(name), columns[name]) for name in tables}
 
 
 def batch_summary(spark: SparkSession, versions: list[Version]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pandas as pd
 import pytest
 
@@ -129,3 +131,16 @@ def test_links_and_late_launches(spark, case):
     count = len(committed_versions(store.files))
     assert corrections.retry_skipped_payloads(spark, tables, root).count() == len(outcomes)
     assert len(committed_versions(LoadedStore(spark, tables, root).files)) == count
+
+
+def test_corrected_payloads_leave_the_other_tables_alone(spark, case):
+    """Core ids included, which a new merge of all records would give out again."""
+    tables, root = case[:2]
+    store = LoadedStore(spark, tables, root)
+    before = store.current
+    fixes = corrections.corrections_of(before)
+    after = store.correct(replace(fixes, retried=not fixes.retried))
+    assert after.tables_dir != before.tables_dir
+    for name in corrections.OTHER_TABLES:
+        assert table(spark, after, name) == table(spark, before, name), name
+    assert after.high_water == before.high_water
