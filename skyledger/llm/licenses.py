@@ -67,9 +67,10 @@ CUES = r"(?i)licen[cs]|permission|permitted|redistribut|copyright|creative commo
 def ngrams(text: Column) -> Column:
     """Distinct words and pairs of neighbouring words, in lower case."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.\-]+|[.](?=\s|$)"), lambda w: w != "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.concat(words, pairs))
+    pairs = lambda w: F.zip_with(w, F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))),
+                                 lambda a, b: F.concat_ws(" ", a, b))
+    # As the element of an array, the words are split once, however often they are named.
+    return F.transform(F.array(words), lambda w: F.array_distinct(F.concat(w, pairs(w))))[0]
 
 
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

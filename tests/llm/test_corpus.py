@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import (decontamination, exact_dedup, licenses, line_dedup, mixing, near_dedup,
                            passages, suffix_dedup, toxicity, url_filter)
@@ -314,3 +315,10 @@ modification, are permitted provided that the following conditions are met:"""
     licenses.find_licenses])
 def test_empty_table(docs, operator):
     assert operator(docs.where("false")).count() == 0
+
+
+def test_words_for_the_licence_model_are_split_once(spark):
+    rows = spark.createDataFrame([("The MIT License. the",)], "t string") \
+        .select(licenses.ngrams(F.col("t")).alias("grams"))
+    assert sorted(rows.first()[0]) == ["license", "license the", "mit", "mit license", "the", "the mit"]
+    assert rows._jdf.queryExecution().analyzed().toString().count("split(lower(") == 1
