@@ -12,6 +12,9 @@ notices that deny one.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -62,11 +65,31 @@ CONFIRMED = 0.7
 IN_FULL = 0.9
 #: Every notice has one of these; paragraphs without any need no classifier.
 CUES = r"(?i)licen[cs]|permission|permitted|redistribut|copyright|creative commons|\bcc[ -]by\b"
+#: In lower case, every cue has one of these, which are found faster.
+CUE_PARTS = ("licen", "permi", "redistribut", "copyright", "creative commons", "cc by", "cc-by")
+
+
+def has_cue(text: Column) -> Column:
+    """Whether a text matches ``CUES``."""
+    likely = F.exists(F.array(F.lower(text)), lambda t: reduce(or_, [F.contains(t, F.lit(p)) for p in CUE_PARTS]))
+    return likely & text.rlike(CUES)
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.\-]+|[.](?=\s|$)"), lambda w: w != "")
+
+
+def terms(text: Column) -> Column:
+    """Hashes that stand for the ``ngrams`` of a text, which the model need not read as text."""
+    words = F.transform(_words(text), lambda w: F.xxhash64(w))
+    both = lambda h: F.greatest(F.size(h) - 1, F.lit(0))
+    pairs = lambda h: F.zip_with(F.slice(h, 1, both(h)), F.slice(h, 2, both(h)), lambda a, b: F.xxhash64(a, b))
+    return F.transform(F.array(words), lambda h: F.concat(h, pairs(h)))[0]
 
 
 def ngrams(text: Column) -> Column:
     """Distinct words and pairs of neighbouring words, in lower case."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.\-]+|[.](?=\s|$)"), lambda w: w != "")
+    words = _words(text)
     pairs = lambda w: F.zip_with(w, F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))),
                                  lambda a, b: F.concat_ws(" ", a, b))
     # As the element of an array, the words are split once, however often they are named.
@@ -132,10 +155,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.col(text_col).cast("string")
     total = docs.agg(F.sum(1 + F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))))) \
         .first()[0] or 0
-    ordinary = paragraphs(docs, id_col, text_col).where(~F.col("content").rlike(CUES)) \
+    ordinary = paragraphs(docs, id_col, text_col).where(~has_cue(F.col("content"))) \
         .select(F.lit(0.0).alias("label"), "content", F.lit(min(1.0, ORDINARY / max(1, total))).alias("weight"))
-    counts = HashingTF(numFeatures=FEATURES, binary=True, inputCol="ngrams", outputCol="features")
-    hashed = lambda df: counts.transform(df.withColumn("ngrams", ngrams(F.col("content"))))
+    counts = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
+    hashed = lambda df: counts.transform(df.withColumn("terms", terms(F.col("content"))))
     train = hashed(ordinary.unionAll(_examples(spark).withColumn("weight", F.lit(1.0))))
     model = NaiveBayes(weightCol="weight").fit(train.select("label", "features", "weight"))
     if model.numClasses < len(FAMILIES):
@@ -146,7 +169,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     cut = scored(ordinary).agg(F.percentile(F.round(licensed, 4), F.lit(1 - FALSE_ALARMS))).first()[0]
     cut = max(0.5, cut or 0)
     flat = F.replace(text, F.lit("\n"), F.lit(" "))
-    lines = candidates(docs.where(flat.rlike(CUES)), id_col, text_col)
+    lines = candidates(docs.where(has_cue(flat)), id_col, text_col)
     notices = spark.createDataFrame([(f, t) for f in FAMILIES for t in NOTICES[f]], "family string, t string")
     grams = {family: [] for family in FAMILIES}
     for family, found in notices.select("family", ngrams(F.col("t"))).collect():
@@ -166,7 +189,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                               F.col("family"))).over(block)
     told = F.when(F.col("wrapped"), (F.col("family") != "unknown") & ~F.array_contains("by_line", F.col("family"))) \
         .otherwise((F.col("family") != "unknown") | (F.size("by_block") == 0))
-    return (scored(lines).withColumn("best", best).withColumn("overlaps", overlaps)
+    return (scored(lines.withColumn("ngrams", ngrams(F.col("content")))).withColumn("best", best).withColumn("overlaps", overlaps)
             .where((licensed > cut) | (F.col("wrapped") & (F.array_max("overlaps") >= IN_FULL)))
             # The other words of a long paragraph can mislead the model; the notice in it cannot.
             .withColumn("best", F.when(F.col("wrapped") & (F.col("overlaps")[F.col("best").cast("int")] < CONFIRMED),

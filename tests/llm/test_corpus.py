@@ -322,3 +322,19 @@ def test_words_for_the_licence_model_are_split_once(spark):
         .select(licenses.ngrams(F.col("t")).alias("grams"))
     assert sorted(rows.first()[0]) == ["license", "license the", "mit", "mit license", "the", "the mit"]
     assert rows._jdf.queryExecution().analyzed().toString().count("split(lower(") == 1
+
+
+def test_the_licence_model_reads_hashes_of_words_and_pairs(spark):
+    """One hash for each word and each pair of neighbours, equal where the words are."""
+    texts = ["The MIT License. the", "mit license", "", ", one", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string") \
+        .select(licenses.terms(F.col("t")).alias("terms"), licenses.ngrams(F.col("t")).alias("grams")).collect()
+    assert [None if r.terms is None else len(r.terms) for r in rows] == [7, 3, 0, 1, None]
+    assert all(len(set(r.terms)) == len(r.grams) for r in rows[:4])
+    assert set(rows[1].terms) < set(rows[0].terms)
+
+
+def test_cues_are_found_in_any_case(spark):
+    texts = ["The LICENCE", "licensed", "Permitted", "permit", "a CC-BY work", "acc by", "cc by", "Creative  Commons", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(licenses.has_cue(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [True, True, True, False, True, False, True, False, False, None]
